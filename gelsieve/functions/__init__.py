@@ -1 +1,5 @@
-"""Column expressions. Everything here is built from Spark SQL functions and runs in the JVM."""
+"""Column expressions over named columns. All are built-in Spark SQL and run in the JVM.
+
+The widely used ones are written as SQL text: every ``Column`` operator costs several calls into
+the JVM, which adds seconds to a wide plan, whereas a whole text is parsed in one.
+"""

@@ -2,61 +2,90 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gelsieve.functions.literals import double, quoted, text
+
 # A plain decimal number. A bare cast would also take "1d", "0x1p3", "NaN" and "inf".
 NUMBER_PATTERN = (
     r"\A[ \t\r\n]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+[ \t\r\n]*+\z"
 )
 
 # From this size on, a double no longer tells neighbouring integers apart.
-ID_LIMIT = float(2**53)
+ID_LIMIT = 2**53
 
 # What people type into a sheet to say that there is no value.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "None", "NaN", "nan")
 
-INFINITY = float("inf")
+_MARKERS = ", ".join(map(text, MISSING_MARKERS))
+
+
+def finite(column: str) -> Column:
+    """A numeric column as a double; null if it is NaN or infinite. NaN orders above infinity."""
+    value = f"double({quoted(column)})"
+    return F.expr(f"if(abs({value}) < {double(math.inf)}, {value}, NULL)")
 
 
-def finite(value: Column) -> Column:
-    """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < INFINITY, value)
+def _number(column: str, above: float, below: float) -> str:
+    cell = f"string({quoted(column)})"
+    value = f"try_cast({cell} AS DOUBLE)"
+    fits = f"{value} > {double(above)} AND {value} < {double(below)}"
+    if above == -below:
+        fits = f"abs({value}) < {double(below)}"
+    return f"if({cell} RLIKE r'{NUMBER_PATTERN}' AND {fits}, {value}, NULL)"
 
 
-def to_number(cell: Column, limit: float = INFINITY) -> Column:
-    """The cell as a double; null unless it is a decimal number smaller in size than ``limit``."""
-    text = cell.cast("string")
-    value = text.try_cast("double")
-    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(value) < limit), value)
+def to_number(column: str) -> Column:
+    """The cell as a double; null unless it is a finite decimal number."""
+    return F.expr(_number(column, -math.inf, math.inf))
 
 
-def to_id(cell: Column) -> Column:
+def to_id(column: str) -> Column:
     """The cell as a material ID: a number cut toward zero, so "7", "7.0" and "7.9" agree."""
-    return to_number(cell, ID_LIMIT).cast("long")
+    return F.expr(f"bigint({_number(column, -ID_LIMIT, ID_LIMIT)})")
 
 
-def to_label(cell: Column) -> Column:
-    """1 if the sample gelled, 0 if it did not, and null for anything else."""
-    value = to_id(cell)
-    return F.when(value.isin(0, 1), value).cast("int")
+def to_label(column: str) -> Column:
+    """The cell cut toward zero if that gives 1 (it gelled) or 0 (it did not); otherwise null."""
+    return F.expr(f"int({_number(column, -1, 2)})")
 
 
-def filled(cell: Column) -> Column:
-    """The unchanged text of a sheet cell, or null if it marks a missing value."""
-    return F.when(~cell.isin(*MISSING_MARKERS), cell)
+def is_filled(column: str) -> Column:
+    """Whether a sheet cell holds a value; null for a null cell."""
+    return F.expr(f"{quoted(column)} NOT IN ({_MARKERS})")
 
 
-def any_filled(cells: Column) -> Column:
+def any_filled(cells: str) -> Column:
     """Whether an array of sheet cells holds a value. Unlike ``exists``, this compiles to code."""
-    return F.size(F.array_except(cells, F.lit([None, *MISSING_MARKERS]))) > 0
+    first, rest = f"get({quoted(cells)}, 0)", f"array_except({quoted(cells)}, array(NULL, {_MARKERS}))"
+    return F.expr(f"if({first} NOT IN ({_MARKERS}), true, size({rest}) > 0)")
+
+
+def filled_cell(cells: str, position: str) -> Column:
+    """The unchanged text at a position of an array of cells, or null if it is missing."""
+    cell = f"get({quoted(cells)}, {quoted(position)})"
+    return F.expr(f"if({cell} IN ({_MARKERS}), NULL, {cell})")
+
+
+def named_cells(cells: str, places: str) -> Column:
+    """The filled cells at some map entries of name and position, as ``column_name`` and ``cell``."""
+    return F.expr(f"""
+        filter(
+            transform(
+                {quoted(places)},
+                at -> named_struct('column_name', at.key, 'cell', get({quoted(cells)}, at.value))),
+            found -> found.cell NOT IN ({_MARKERS}))""")
 
 
-def clean_header(cell: Column) -> Column:
+def clean_header(column: str) -> Column:
     """A header trimmed, with each run of Unicode white space made one space; null if blank."""
-    return F.nullif(F.trim(F.regexp_replace(cell, r"\p{IsWhite_Space}+", " ")), F.lit(""))
+    spaced = F.regexp_replace(quoted(column), r"\p{IsWhite_Space}+", " ")
+    return F.nullif(F.trim(spaced), F.lit(""))
 
 
-def sheet_kind(file_path: Column) -> Column:
+def sheet_kind(file_path: str = "file_path") -> Column:
     """The first folder of a sheet's path."""
-    return F.substring_index(file_path, "/", 1)
+    return F.substring_index(quoted(file_path), "/", 1)

@@ -7,72 +7,63 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gelsieve.functions.literals import double, quoted
 from gelsieve.schema import SETTING_FAULTS
 
-_LIMB = 2**62
 
-
-def sample_fault(keys: Sequence[Column], ratio: Column, solids: Column) -> Column:
+def sample_fault(keys: Sequence[str], ratio: str, solids: str) -> Column:
     """The first reason why a sample cannot be used, or null. Takes parsed IDs and settings."""
-    no_key = F.lit(False)
-    for key in keys:
-        no_key |= key.isNull()
-    return (
-        F.when(no_key, "bad_key")
-        .when(ratio.isNull(), "bad_ratio")
-        .when(solids.isNull(), "bad_solids")
-        .when(~solids.between(0, 100), "solids_range")
-    )
+    return F.expr(f"""
+        CASE WHEN {" OR ".join(f"{quoted(key)} IS NULL" for key in keys)} THEN 'bad_key'
+             WHEN {quoted(ratio)} IS NULL THEN 'bad_ratio'
+             WHEN {quoted(solids)} IS NULL THEN 'bad_solids'
+             WHEN {quoted(solids)} < 0 OR {quoted(solids)} > 100 THEN 'solids_range' END""")
 
 
 def first_setting_fault() -> Column:
     """The fault that fails a file, given its ``n_<fault>`` counts; null if none does."""
-    return F.coalesce(*(F.when(F.col(f"n_{fault}") > 0, fault) for fault in SETTING_FAULTS))
+    cases = " ".join(f"WHEN n_{fault} > 0 THEN '{fault}'" for fault in SETTING_FAULTS)
+    return F.expr(f"CASE {cases} END")
 
 
-def round_setting(value: Column, decimals: int) -> Column:
+def round_setting(column: str, decimals: int) -> Column:
     """Scale, round half to even and scale back, all in doubles.
 
     Stored IDs depend on this exact rule. ``round`` and ``bround`` work on the decimal text and
     disagree with it: 0.545 must give 0.55 and 0.5015 must give 0.501.
     """
-    scale = float(10**decimals)
-    return F.rint(value * scale) / scale
+    scale = double(10**decimals)
+    return F.expr(f"rint({quoted(column)} * {scale}) / {scale}")
 
 
-def fixed_point(rounded: Column, decimals: int) -> Column:
-    """Print a value from `round_setting` as C's ``%.<decimals>f`` does, negative zero included.
+def formulation_key(keys: Sequence[str], ratio: tuple[str, int], solids: tuple[str, int]) -> Column:
+    """Material IDs and rounded settings, as in ``1|10|100|0.500|10.00``; null if a part is.
 
-    Integer arithmetic is several times faster than ``format_string``.
+    Each setting is a column from `round_setting` with its number of decimals. They print as in C,
+    so a tiny negative ratio gives ``-0.000``.
     """
-    size = F.abs(rounded)
-    negative = (rounded < 0) | ((rounded == 0) & (F.pow(rounded, -1) < 0))
-    parts = [F.when(negative, "-").otherwise(""), _whole_digits(size)]
-    if decimals:
-        fraction = F.rint((size % 1) * 10**decimals).try_cast("long")
-        parts += [F.lit("."), F.lpad(F.coalesce(fraction, F.lit(0)).cast("string"), decimals, "0")]
-    return F.when(rounded.isNotNull(), F.concat(*parts))
-
-
-def _whole_digits(size: Column) -> Column:
-    """Digits before the point: all exact up to 2e37, the leading seventeen beyond that."""
-    high = (size / _LIMB).cast("long").cast("decimal(19,0)")
-    low = (size % _LIMB).cast("long")
-    return (
-        F.when(size < _LIMB, size.cast("long").cast("string"))
-        .when(size < float(_LIMB**2), (high * _LIMB + low).cast("string"))
-        .otherwise(F.format_string("%.0f", size))
-    )
-
-
-def formulation_key(keys: Sequence[Column], ratio_text: Column, solids_text: Column) -> Column:
-    """Material IDs and printed settings, as in ``1|10|100|0.500|10.00``; null if a part is."""
-    parts = []
-    for part in (*(key.cast("string") for key in keys), ratio_text):
-        parts += [part, F.lit("|")]
-    return F.concat(*parts, solids_text)
-
-
-def formulation_id(key: Column, digits: int) -> Column:
+    (ratio_column, ratio_decimals), (solids_column, solids_decimals) = ratio, solids
+    columns = [quoted(column) for column in (*keys, ratio_column, solids_column)]
+    layout = "%d|" * len(keys) + f"%s|%.{solids_decimals}f"
+    parts = [*columns[:-2], _fixed_point(columns[-2], ratio_decimals), columns[-1]]
+    is_whole = " AND ".join(f"{column} IS NOT NULL" for column in columns)
+    return F.expr(f"if({is_whole}, format_string('{layout}', {', '.join(parts)}), NULL)")
+
+
+def _fixed_point(value: str, decimals: int) -> str:
+    """Print a value of any size. Past its 15th digit, Java writes zeros where C writes the digits.
+
+    Those are recovered with integer arithmetic as far as a decimal reaches, which is 2e37.
+    """
+    limb = 2**62
+    whole = f"cast(bigint({value} / {limb}) AS DECIMAL(19, 0)) * {limb} + bigint({value} % {limb})"
+    fraction = f"rint(abs({value} % 1) * 1e{decimals}D) / 1e{decimals}D"
+    return f"""
+        if(abs({value}) < 1e{15 - decimals}D OR abs({value}) >= {double(limb**2)},
+           format_string('%.{decimals}f', {value}),
+           concat(string({whole}), substring(format_string('%.{decimals}f', {fraction}), 2)))"""
+
+
+def formulation_id(key: str, digits: int) -> Column:
     """The leading hex digits of the key's MD5. Two keys can share one, so group by the key."""
-    return F.substring(F.md5(key), 1, digits)
+    return F.expr(f"substring(md5({quoted(key)}), 1, {digits:d})")

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import add, and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gelsieve.functions.literals import double, quoted
+
 
 def weighted_score(weights: Mapping[str, float]) -> Column:
     """Weight times column, added in the given order and in raw units; null if a column is."""
-    return reduce(add, (F.col(name) * weight for name, weight in weights.items()), F.lit(0.0))
+    terms = (f"{quoted(name)} * {double(weight)}" for name, weight in weights.items())
+    return F.expr(" + ".join([double(0), *terms]))
 
 
 def is_complete(targets: Iterable[str]) -> Column:
     """Whether a sample has a value for every target property."""
-    return reduce(and_, (F.col(name).isNotNull() for name in targets), F.lit(True))
+    return F.expr(" AND ".join(["true", *(f"{quoted(name)} IS NOT NULL" for name in targets)]))
 
 
 def best_scored(score: Column, *tie_breakers: Column | str) -> Column:

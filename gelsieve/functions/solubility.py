@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add, and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gelsieve.functions.literals import double
 from gelsieve.schema import DISTANCES, Material
 
 PLAIN_WEIGHTS = (1.0, 1.0, 1.0)
@@ -17,16 +16,19 @@ PLAIN_WEIGHTS = (1.0, 1.0, 1.0)
 HANSEN_WEIGHTS = (4.0, 1.0, 1.0)
 
 
+def _squares(first: Material, second: Material) -> list[str]:
+    return [f"({a} - {b}) * ({a} - {b})" for a, b in zip(first.coordinates, second.coordinates)]
+
+
 def squared_gaps(first: Material, second: Material) -> list[Column]:
     """The squared difference between two materials of a row, on each axis."""
-    gaps = (F.col(a) - F.col(b) for a, b in zip(first.coordinates, second.coordinates))
-    return [gap * gap for gap in gaps]
+    return [F.expr(square) for square in _squares(first, second)]
 
 
 def distance(first: Material, second: Material, weights: Sequence[float] = PLAIN_WEIGHTS) -> Column:
     """Euclidean distance between two materials of a row; null if a coordinate is missing."""
-    terms = (square * weight for square, weight in zip(squared_gaps(first, second), weights))
-    return F.sqrt(reduce(add, terms))
+    terms = (f"{square} * {double(w)}" for square, w in zip(_squares(first, second), weights))
+    return F.expr(f"sqrt({' + '.join(terms)})")
 
 
 def pairwise_distances(weights: Sequence[float] = PLAIN_WEIGHTS) -> dict[str, Column]:
@@ -36,4 +38,4 @@ def pairwise_distances(weights: Sequence[float] = PLAIN_WEIGHTS) -> dict[str, Co
 
 def has_coordinates(material: Material) -> Column:
     """Whether all three coordinates of a row's material are known."""
-    return reduce(and_, (F.col(name).isNotNull() for name in material.coordinates))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in material.coordinates))

@@ -51,8 +51,7 @@ def fit_axis_weights(samples: DataFrame, libraries: Libraries) -> DataFrame:
         .where((positives > 0) & (negatives > 0))
         .select(
             "b_name",
-            (positives + negatives).alias("n_rows"),
-            "n_positive",
+            F.struct((positives + negatives).alias("n_rows"), positives).alias("sizes"),
             F.array(F.log(positives / negatives), *flat).alias("weights"),
             F.array(F.lit(0.0), *flat).alias("step"),
             F.lit(float("inf")).alias("loss"),
@@ -68,7 +67,7 @@ def fit_axis_weights(samples: DataFrame, libraries: Libraries) -> DataFrame:
         families = checkpointed(_take_steps(measured.agg(*slopes), families))
         if families.where(is_moving).isEmpty():
             coefficients = dict(zip(COEFFICIENTS, _trial()))
-            return families.select("b_name", "n_rows", "n_positive", *named(coefficients))
+            return families.select("b_name", "sizes.*", *named(coefficients))
     raise ArithmeticError(f"Some families did not converge in {MAX_STEPS} steps")
 
 

@@ -40,7 +40,7 @@ def backtest(table: DataFrame, learner: Learner, settings: Settings) -> DataFram
         positives, negatives = positives + found.n_positive, negatives + found.n_negative
 
     def judge(start: date, split: Split) -> tuple:
-        made_next = split.predictions(split.fit(learner)).where(period == start)
+        made_next = split.predictions(split.fit(learner), period == start)
         counts = score_counts(made_next, ["period_start"], PROBABILITY)
         found = classification_metrics(counts, ["period_start"]).first()
         n_test = found.n_positive + found.n_negative
@@ -121,8 +121,7 @@ def feature_coverage(
         return value.isNotNull() if lowest is None else ~value.between(lowest, highest)
 
     def is_unseen(column: str) -> Column:
-        no_slot = F.isnull(slot_column(column)) if column in vocabulary.columns else F.lit(True)
-        return F.col(column).isNotNull() & no_slot
+        return F.col(column).isNotNull() & ~vocabulary.is_known(column)
 
     def names_where(conditions: Iterable[tuple[str, Column]]) -> Column:
         in_order = sorted(conditions, key=lambda entry: entry[0])

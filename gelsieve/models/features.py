@@ -11,8 +11,9 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from gelsieve.errors import InputError
 from gelsieve.functions.cells import finite, to_number
+from gelsieve.functions.literals import quoted
 from gelsieve.operators.extras import EXTRA_CELLS, extra_cell
-from gelsieve.operators.frames import quoted, require_columns
+from gelsieve.operators.frames import require_columns
 from gelsieve.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, STRUCTURE_SUFFIX
 from gelsieve.settings import DEFAULTS, Settings
 
@@ -46,22 +47,20 @@ class Features:
 
     def extract(self, rows: DataFrame) -> DataFrame:
         """Add the working columns, as finite doubles and text. An absent feature is missing."""
-        types = dict(rows.dtypes)
-
-        def source(name: str) -> tuple[Column, str]:
-            if name not in _STANDARD and EXTRA_CELLS in types:
-                return extra_cell(name), "string"
-            if name in types:
-                return F.col(quoted(name)), types[name]
-            return F.lit(None), "void"
-
-        def number(name: str) -> Column:
-            value, data_type = source(name)
-            return to_number(value) if data_type == "string" else finite(value.cast("double"))
-
-        values = {column: number(name) for name, column in self.number_columns.items()}
-        values |= {col: source(name)[0].cast("string") for name, col in self.category_columns.items()}
-        return rows.withColumns(values)
+        present = set(rows.columns)
+
+        def source(name: str) -> Column:
+            if name not in _STANDARD and EXTRA_CELLS in present:
+                return extra_cell(name)
+            return F.expr(quoted(name) if name in present else "NULL")
+
+        columns = self.number_columns | self.category_columns
+        found = rows.withColumns({column: source(name) for name, column in columns.items()})
+        types = dict(found.dtypes)
+        typed = {column: F.expr(f"string({column})") for column in self.category_columns.values()}
+        for column in self.number_columns.values():
+            typed[column] = to_number(column) if types[column] == "string" else finite(column)
+        return found.withColumns(typed)
 
 
 STANDARD_FEATURES = Features()

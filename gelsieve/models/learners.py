@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
@@ -17,7 +17,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from gelsieve.models.logistic import fit_ridge_logistic
-from gelsieve.models.preprocessing import INPUTS
+from gelsieve.models.preprocessing import INPUTS, Preprocessing
 from gelsieve.settings import Settings
 
 CLASSIFICATION = "classification"
@@ -29,6 +29,14 @@ CLASS_WEIGHT = "class_weight"
 DEEPEST = 30
 
 
+class TrainingData(NamedTuple):
+    """Training rows: input vectors at degree one, and features still to be expanded at two."""
+
+    rows: DataFrame
+    preprocessing: Preprocessing
+    n_rows: int
+
+
 @dataclass(frozen=True, eq=False)
 class Learner:
     """An MLlib estimator with its parameters.
@@ -49,17 +57,15 @@ class Learner:
     def parameters(self, settings: Settings) -> dict[str, Any]:
         return {**self.full, **(self.quick if settings.model_size == "quick" else {})}
 
-    def fit(
-        self, training: DataFrame, target: str, shape: tuple[int, int], settings: Settings
-    ) -> Model:
-        """Fit one target on input vectors; ``shape`` is their number and their length."""
+    def fit(self, training: TrainingData, target: str, settings: Settings) -> Model:
+        """Fit a model of one target."""
         parameters = self.parameters(settings)
         if self.estimator is LogisticRegression:
-            return fit_ridge_logistic(training, *shape, parameters["maxIter"])
+            return fit_ridge_logistic(*training, parameters["maxIter"])
         estimator = self.estimator(featuresCol=INPUTS, labelCol=target, **parameters)
         if estimator.hasParam("seed"):
             estimator.setSeed(settings.seed)
-        return estimator.fit(training)
+        return estimator.fit(training.rows)
 
 
 _NINE_IN_TEN = {"subsamplingRate": 0.9, "featureSubsetStrategy": "0.9"}

@@ -8,7 +8,7 @@ inputs go to L-BFGS after all. Both give an ordinary MLlib model.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,34 +19,38 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gelsieve.models.preprocessing import INPUTS
+from gelsieve.models.preprocessing import INPUTS, Preprocessing
 
 # At this width the curvature matrix takes 18 MB.
 MAX_NEWTON_INPUTS = 1_500
 
 # A step that promises less than this gain in loss per row is the last one.
-TOLERANCE = 1e-7
+TOLERANCE = 1e-6
+
+# Rows are expanded in blocks that stay in the processor's cache.
+ROWS_PER_BLOCK = 1_024
 
 
 def fit_ridge_logistic(
-    training: DataFrame,
+    rows: DataFrame,
+    preprocessing: Preprocessing,
     n_rows: int,
-    n_inputs: int,
     max_iterations: int,
     max_newton_inputs: int = MAX_NEWTON_INPUTS,
 ) -> LogisticRegressionModel:
     """Minimise summed log loss plus half the squared coefficients; the intercept is free."""
+    n_inputs = preprocessing.size
     if n_inputs > max_newton_inputs:
         return LogisticRegression(
             featuresCol=INPUTS, regParam=1 / n_rows, standardization=False, maxIter=max_iterations
-        ).fit(training)
+        ).fit(preprocessing.with_inputs(rows))
 
-    design = training.select(vector_to_array(F.col(INPUTS)).alias("inputs"), "label")
+    design, expand = preprocessing.for_numpy(rows, "label")
     penalised = np.append(np.ones(n_inputs), 0.0)
     weights, step, lowest_loss = np.zeros(n_inputs + 1), np.zeros(n_inputs + 1), np.inf
     for _ in range(max_iterations):
         trial = weights + step
-        loss, gradient, curvature = _loss_and_slopes(design, trial)
+        loss, gradient, curvature = _loss_and_slopes(design, expand, trial)
         loss += trial @ (penalised * trial) / 2
         if not loss <= lowest_loss:
             step = step / 2
@@ -58,21 +62,24 @@ def fit_ridge_logistic(
     return _as_mllib_model(weights + step)
 
 
-def _loss_and_slopes(design: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """Summed log loss, gradient and curvature at the weights, of which the last is the intercept."""
+def _loss_and_slopes(
+    design: DataFrame, expand: Callable[[pa.RecordBatch], np.ndarray], weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """Summed log loss, gradient and curvature at the weights. The intercept comes last."""
     width = len(weights)
 
     def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((width + 2, width))
         for batch in batches:
-            inputs = np.ones((len(batch), width))
-            inputs[:, :-1] = batch["inputs"].flatten().to_numpy().reshape(len(batch), width - 1)
-            labels, log_odds = batch["label"].to_numpy(), inputs @ weights
-            log_total = np.logaddexp(0, log_odds)
-            sums[0, 0] += np.sum(log_total - labels * log_odds)
-            sums[1] += (np.exp(log_odds - log_total) - labels) @ inputs
-            inputs *= np.exp(log_odds / 2 - log_total)[:, None]
-            sums[2:] += inputs.T @ inputs
+            for start in range(0, len(batch), ROWS_PER_BLOCK):
+                block = batch.slice(start, ROWS_PER_BLOCK)
+                inputs = np.vstack([expand(block).T, np.ones(len(block))])
+                labels, log_odds = block["label"].to_numpy(), weights @ inputs
+                log_total = np.logaddexp(0, log_odds)
+                sums[0, 0] += np.sum(log_total - labels * log_odds)
+                sums[1] += inputs @ (np.exp(log_odds - log_total) - labels)
+                inputs *= np.exp(log_odds / 2 - log_total)
+                sums[2:] += inputs @ inputs.T
         lines = pa.ListArray.from_arrays(np.arange(width + 3) * width, sums.ravel())
         yield pa.record_batch([pa.array(range(width + 2)), lines], ["line", "sums"])
 

@@ -11,17 +11,20 @@ column, the other divides by the sample deviation.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gelsieve.concurrency import concurrently
+from gelsieve.functions.literals import double, quoted
 from gelsieve.models.features import STANDARD_FEATURES, Features
 from gelsieve.models.profiles import number_profile, value_counts
 from gelsieve.models.terms import TermStats, fit_term_stats, with_terms
@@ -30,7 +33,7 @@ from gelsieve.sources import files
 from gelsieve.sources.scratch import checkpointed
 
 INPUTS = "_inputs"
-_NUMBERS = "_numbers"
+_TERMS = "_terms"
 
 
 @dataclass(frozen=True)
@@ -54,19 +57,27 @@ def fit_numbers(
     return fitted
 
 
+def _filled(name: str, stats: NumberStats) -> str:
+    return f"coalesce({quoted(name)}, {double(stats.median)})"
+
+
 def filled_numbers(numbers: dict[str, NumberStats]) -> dict[str, Column]:
     """Each column with its gaps filled by the training median."""
-    return {name: F.coalesce(name, F.lit(stats.median)) for name, stats in numbers.items()}
+    return {name: F.expr(_filled(name, stats)) for name, stats in numbers.items()}
 
 
 def standardised_numbers(numbers: dict[str, NumberStats]) -> dict[str, Column]:
     """Each filled column less its training mean, over its training deviation if it has any."""
     return {
-        name: (value - stats.mean) / _divisor(stats.std)
-        for (name, value), stats in zip(filled_numbers(numbers).items(), numbers.values())
+        name: F.expr(f"({_filled(name, s)} - {double(s.mean)}) / {double(_divisor(s.std))}")
+        for name, s in numbers.items()
     }
 
 
+def _array(numbers: Iterable[Column | str]) -> Column:
+    return F.array(*numbers).cast("array<double>")
+
+
 def _divisor(std: float) -> float:
     """A spread too large for a double silences its input instead of turning it into NaN."""
     return math.inf if math.isnan(std) else std or 1.0
@@ -96,44 +107,78 @@ class Preprocessing:
 
     def with_inputs(self, rows: DataFrame) -> DataFrame:
         """Replace the working columns by one MLlib vector, sparse where that is smaller."""
-        encoded = self._encoded(rows)
+        encoded, numbers = self._with_numbers(self._with_slots(rows))
         sizes = {slot_column(name): c.size for name, c in self.vocabulary.columns.items()}
-        blocks = [f"{slot}_indicators" for slot in sizes]
+        indicators = [f"{slot}_indicators" for slot in sizes]
         if sizes:
-            # An unseen value takes one more slot, which the encoder drops. Declaring the number of
-            # slots spares the encoder a pass over the rows, so this also works on streams.
-            slots = (
-                F.coalesce(slot, F.lit(size)).alias(
-                    f"{slot}_known", metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+            # The encoder drops the last slot, that of unseen values. Declaring the number of slots
+            # spares it a pass over the rows, so this also works on streams.
+            counted = (
+                F.expr(slot).alias(
+                    f"{slot}_of_n", metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}}
                 )
                 for slot, size in sizes.items()
             )
-            encoded = encoded.select("*", *slots)
-            encoder = OneHotEncoder(inputCols=[f"{s}_known" for s in sizes], outputCols=blocks)
+            encoded = encoded.select("*", *counted).drop(*sizes)
+            encoder = OneHotEncoder(inputCols=[f"{s}_of_n" for s in sizes], outputCols=indicators)
             encoded = encoder.fit(encoded).transform(encoded)
-        assembler = VectorAssembler(inputCols=[_NUMBERS, *blocks], outputCol=INPUTS)
-        added = set(encoded.columns) - set(rows.columns)
-        return assembler.transform(encoded).drop(*added, *self.features.columns)
+        assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol=INPUTS)
+        working = set(self.features.columns)
+        kept = [quoted(name) for name in rows.columns if name not in working]
+        return assembler.transform(encoded).selectExpr(*kept, INPUTS)
 
     def describe(self, rows: DataFrame, *kept: str) -> DataFrame:
         """The vectors in plain columns: ``vector_size``, ``numeric_values``, ``hot_positions``."""
-        return self._encoded(rows).select(
+        encoded, numbers = self._with_numbers(self._with_slots(rows))
+        values = vector_to_array(F.col(_TERMS)) if numbers == [_TERMS] else _array(numbers)
+        return encoded.select(
             *kept,
             F.lit(self.size).alias("vector_size"),
-            vector_to_array(F.col(_NUMBERS)).alias("numeric_values"),
+            values.alias("numeric_values"),
             self.vocabulary.hot_positions(self.numeric_size).alias("hot_positions"),
         )
 
-    def _encoded(self, rows: DataFrame) -> DataFrame:
-        slotted = self.vocabulary.with_slots(rows.withColumns(self.vocabulary.filled()))
+    def for_numpy(
+        self, rows: DataFrame, *kept: str
+    ) -> tuple[DataFrame, Callable[[pa.RecordBatch], np.ndarray]]:
+        """Compact rows, and a function that expands a batch of them to degree-two vectors.
+
+        Expanding inside a Python task moves a twentieth of the data across to it.
+        """
+        compact = self._with_slots(rows).select(
+            *kept,
+            _array(filled_numbers(self.numbers).values()).alias("numbers"),
+            self.vocabulary.hot_positions(self.numeric_size).alias("hot"),
+        )
+        count, size, divisors = len(self.numbers), self.size, np.array(self._term_divisors())
+        first, second = np.triu_indices(count)
+
+        def expand(batch: pa.RecordBatch) -> np.ndarray:
+            numbers = batch["numbers"].flatten().to_numpy().reshape(len(batch), count).T
+            vectors = np.zeros((size, len(batch)))
+            terms = np.vstack([numbers, numbers[first] * numbers[second]])
+            vectors[: len(divisors)] = terms / divisors[:, None]
+            hot = batch["hot"]
+            owners = np.repeat(np.arange(len(batch)), hot.value_lengths())
+            vectors[hot.flatten().to_numpy(), owners] = 1
+            return vectors.T
+
+        return compact, expand
+
+    def _with_slots(self, rows: DataFrame) -> DataFrame:
+        return self.vocabulary.with_slots(rows.withColumns(self.vocabulary.filled()))
+
+    def _with_numbers(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows with their finished numeric inputs, and the columns that hold those."""
         if self.terms is None or not self.numbers:
-            values = F.array(*standardised_numbers(self.numbers).values()).cast("array<double>")
-            size = {"ml_attr": {"num_attrs": self.numeric_size}}
-            return slotted.select("*", array_to_vector(values).alias(_NUMBERS, metadata=size))
-        expanded = with_terms(slotted, list(filled_numbers(self.numbers).values()), "_terms")
-        scales = Vectors.dense([1 / _divisor(std) for std in self.terms.stds])
-        scaler = ElementwiseProduct(scalingVec=scales, inputCol="_terms", outputCol=_NUMBERS)
-        return scaler.transform(expanded).drop("_terms")
+            return rows.withColumns(standardised_numbers(self.numbers)), list(self.numbers)
+        expanded = with_terms(rows, list(filled_numbers(self.numbers).values()), "_raw_terms")
+        scales = Vectors.dense([1 / divisor for divisor in self._term_divisors()])
+        scaler = ElementwiseProduct(scalingVec=scales, inputCol="_raw_terms", outputCol=_TERMS)
+        return scaler.transform(expanded), [_TERMS]
+
+    def _term_divisors(self) -> list[float]:
+        return [_divisor(std) for std in self.terms.stds]
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write everything needed to apply this again without the training rows."""

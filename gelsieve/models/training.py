@@ -7,7 +7,6 @@ import threading
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
@@ -18,7 +17,7 @@ from gelsieve.errors import TooFewRowsError
 from gelsieve.functions.score import is_complete
 from gelsieve.models.features import STANDARD_FEATURES, Features
 from gelsieve.models.fitted import FittedModel, Screen, name_outputs
-from gelsieve.models.learners import CLASS_WEIGHT, CLASSIFICATION, REGRESSION, Learner
+from gelsieve.models.learners import CLASS_WEIGHT, CLASSIFICATION, REGRESSION, Learner, TrainingData
 from gelsieve.models.preprocessing import INPUTS, Preprocessing, fit_on_subsets
 from gelsieve.operators.folds import balanced_weight
 from gelsieve.operators.samples import labelled
@@ -76,11 +75,6 @@ def training_partitions(n_rows: int) -> int:
     return max(1, math.ceil(growing), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
 
 
-class _Prepared(NamedTuple):
-    preprocessing: Preprocessing
-    training: DataFrame
-
-
 class Split:
     """One training subset of stored examples. Learners fitted on it share its input vectors."""
 
@@ -99,7 +93,7 @@ class Split:
         self.n_positive = n_positive
         self.settings = settings
         self._preprocessing = preprocessing
-        self._prepared: dict[int, _Prepared] = {}
+        self._prepared: dict[int, TrainingData] = {}
         self._locks = {1: threading.Lock(), 2: threading.Lock()}
 
     @property
@@ -112,37 +106,35 @@ class Split:
         """Fit one independent model per target."""
         if not self.n_rows:
             raise TooFewRowsError(f"There are no rows to fit {learner.name} on")
-        preprocessing, training = self._prepare(learner.degree)
-        shape, targets = (self.n_rows, preprocessing.size), self.examples.targets
+        training, targets = self._prepare(learner.degree), self.examples.targets
 
         def fit_target(target: str) -> Model:
-            model = learner.fit(training, target, shape, self.settings)
-            return name_outputs(model, learner.task, target)
+            return name_outputs(learner.fit(training, target, self.settings), learner.task, target)
 
         fits = [partial(fit_target, target) for target in targets]
-        models = concurrently(training.sparkSession, fits, self.parallel_fits)
-        return FittedModel(learner.name, learner.task, preprocessing, dict(zip(targets, models)))
+        models = dict(zip(targets, concurrently(training.rows.sparkSession, fits, self.parallel_fits)))
+        return FittedModel(learner.name, learner.task, training.preprocessing, models)
 
-    def predictions(self, model: FittedModel) -> DataFrame:
-        """All examples with the model's predictions, marked ``held_out`` if it never saw them."""
+    def predictions(self, model: FittedModel, wanted: Column | None = None) -> DataFrame:
+        """All or the wanted examples with predictions, marked ``held_out`` if never trained on."""
         rows = self.examples.rows.withColumn("held_out", ~self.in_training)
-        return model.predict_inputs(model.preprocessing.with_inputs(rows))
+        chosen = rows if wanted is None else rows.where(wanted)
+        return model.predict_inputs(model.preprocessing.with_inputs(chosen))
 
-    def _prepare(self, degree: int) -> _Prepared:
+    def _prepare(self, degree: int) -> TrainingData:
         with self._locks[degree]:
             if degree not in self._prepared:
                 self._prepared[degree] = self._linear() if degree == 1 else self._quadratic()
             return self._prepared[degree]
 
-    def _linear(self) -> _Prepared:
+    def _linear(self) -> TrainingData:
         vectors = self._with_outcomes(self._preprocessing.with_inputs(self._ordered_rows()))
-        return _Prepared(self._preprocessing, checkpointed(vectors))
+        return TrainingData(checkpointed(vectors), self._preprocessing, self.n_rows)
 
-    def _quadratic(self) -> _Prepared:
-        # Terms take over ten times the space of their features, so they are made anew in each pass.
+    def _quadratic(self) -> TrainingData:
+        # Terms take over ten times the space of their features, so they are not stored.
         rows = checkpointed(self._ordered_rows())
-        preprocessing = self._preprocessing.at_degree_two(rows)
-        return _Prepared(preprocessing, self._with_outcomes(preprocessing.with_inputs(rows)))
+        return TrainingData(rows, self._preprocessing.at_degree_two(rows), self.n_rows)
 
     def _ordered_rows(self) -> DataFrame:
         """MLlib samples by partition and position, so both are made to follow from the keys."""

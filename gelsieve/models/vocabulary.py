@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gelsieve.functions.literals import text
 from gelsieve.models.profiles import GROUP, category_profile, value_counts
 from gelsieve.operators.frames import lookup_join, small_frame
 from gelsieve.operators.ordering import with_rank
 from gelsieve.sources.scratch import staged
 
-# A feature's categories travel inside the query plan up to this count and this size.
-LISTED_CATEGORIES = 256
-LISTED_BYTES = 64 * 1024
+# A feature's categories travel with the tasks up to this count and this size.
+LISTED_CATEGORIES = 2_000
+LISTED_BYTES = 256 * 1024
 
 
 @dataclass(frozen=True)
@@ -45,29 +47,41 @@ class Vocabulary:
 
     def filled(self) -> dict[str, Column]:
         """Each column with its gaps filled by the most frequent training value."""
-        return {name: F.coalesce(name, F.lit(c.mode)) for name, c in self.columns.items()}
+        return {name: F.expr(f"nvl({name}, {text(c.mode)})") for name, c in self.columns.items()}
 
     def with_slots(self, rows: DataFrame) -> DataFrame:
-        """Add `slot_column` for each column: its value's slot, or null for an unseen value."""
-        slots = {}
+        """Add `slot_column` for each column. A null or unseen value gets the slot after the last."""
         for name, categories in self.columns.items():
             if categories.listed is None:
                 own = self.table.where(F.col("column") == name).select("value", "slot")
-                rows = lookup_join(rows, own.toDF(name, slot_column(name)), name)
+                joined = lookup_join(rows, own.toDF(name, slot_column(name)), name)
+                rows = joined.fillna(categories.size, [slot_column(name)])
             else:
-                listed = F.from_json(F.lit(json.dumps(categories.listed)), "array<string>")
-                place = F.array_position(listed, F.col(name))
-                slots[slot_column(name)] = (F.nullif(place, F.lit(0)) - 1).cast("int")
-        return rows.withColumns(slots)
+                rows = self._indexers[name].transform(rows)
+        return rows
+
+    def is_known(self, column: str) -> Column:
+        """After `with_slots`: whether the column's value occurred in training."""
+        if column not in self.columns:
+            return F.lit(False)
+        return F.col(slot_column(column)) < self.columns[column].size
 
     def hot_positions(self, start: int = 0) -> Column:
         """After `with_slots`: the indicators that are set, counting all features' from ``start``."""
         positions = []
         for name, categories in self.columns.items():
-            positions.append(F.col(slot_column(name)) + start)
+            positions.append(F.when(self.is_known(name), F.col(slot_column(name)) + start))
             start += categories.size
         return F.array_compact(F.array(*positions).cast("array<int>"))
 
+    @cached_property
+    def _indexers(self) -> dict[str, StringIndexerModel]:
+        return {
+            name: StringIndexerModel.from_labels(categories.listed, name, slot_column(name), "keep")
+            for name, categories in self.columns.items()
+            if categories.listed is not None
+        }
+
 
 def slot_column(column: str) -> str:
     return f"{column}_slot"

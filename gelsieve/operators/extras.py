@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gelsieve.errors import InputError
 from gelsieve.functions.cells import to_number
+from gelsieve.functions.literals import text
 
 EXTRA_CELLS = "extra_cells"
 
@@ -18,7 +19,7 @@ MAX_EXTRA_COLUMNS = 1_000
 
 def extra_cell(name: str) -> Column:
     """A row's cell in the extra column of that name, or null."""
-    return F.try_element_at(F.map_from_entries(EXTRA_CELLS), F.lit(name))
+    return F.expr(f"try_element_at(map_from_entries({EXTRA_CELLS}), {text(name)})")
 
 
 def extra_column_types(
@@ -28,7 +29,7 @@ def extra_column_types(
     cell = F.col("cell")
     cells = rows.select(F.inline(EXTRA_CELLS)).unionByName(names, allowMissingColumns=True)
     found = cells.groupBy("column_name").agg(
-        F.bool_and(cell.isNull() | to_number(cell).isNotNull()).alias("is_numeric"),
+        F.bool_and(cell.isNull() | to_number("cell").isNotNull()).alias("is_numeric"),
         F.bool_or(cell.isNull()).alias("is_wanted"),
     )
     types = dict(found.where("is_wanted").drop("is_wanted").limit(limit + 1).collect())

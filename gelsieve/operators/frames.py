@@ -13,11 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gelsieve.errors import MissingColumnError
+from gelsieve.functions.literals import quoted
 
-
-def quoted(name: str) -> str:
-    """A column name that Spark takes literally, even with dots or backticks in it."""
-    return "`" + name.replace("`", "``") + "`"
+# Less input than this is not worth a task of its own.
+MIN_BYTES_PER_TASK = 400_000
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -64,6 +63,16 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.select("*", as_rows([columns]))
 
 
+def codegen_boundary(rows: DataFrame) -> DataFrame:
+    """End one generated function here and start another, without moving any row.
+
+    Spark fuses a whole stage into one method, and HotSpot never compiles a method of over 8,000
+    bytes. Parsing and merging a sample together exceed that and would run interpreted. Coalescing
+    to more partitions than there are changes nothing but cannot be fused.
+    """
+    return rows.coalesce(2**31 - 1)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -75,11 +84,11 @@ def lookup_join(
     join also matches on a hash of the keys, which gives it shuffles of its own.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    joined = rows.select("*", key_hash).join(
-        lookup.select("*", key_hash), ["_key_hash", *keys], how
-    )
-    return joined.drop("_key_hash")
+    # Equal values hash alike only if they have the same type.
+    types = dict(lookup.dtypes)
+    typed_keys = ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in keys)
+    left, right = (side.selectExpr("*", f"xxhash64({typed_keys}) _hash") for side in (rows, lookup))
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
 def first_per_key(
@@ -123,9 +132,13 @@ def as_rows(records: Iterable[Mapping[str, Column]]) -> Column:
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that costly per-row work follows.
+    """Share out a scan that costly per-row work follows, if it would leave cores idle.
 
-    An input that already has a partition per core, as any large one does, is not shuffled.
+    Spark reads a few megabytes in one or two tasks, however much work each row causes. An input
+    that already has a partition per core, as any large one does, is not shuffled.
     """
+    estimated_bytes = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    tasks = min(cores, int(estimated_bytes) // MIN_BYTES_PER_TASK)
+    is_short_of_tasks = tasks > 1 and scan.rdd.getNumPartitions() < tasks
+    return scan.repartition(tasks, *keys) if is_short_of_tasks else scan

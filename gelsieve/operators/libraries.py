@@ -25,12 +25,12 @@ TEXT_FIELDS = ("material_name", "smiles")
 
 def typed_entries(raw: DataFrame, descriptors: tuple[str, ...], *kept: str) -> DataFrame:
     """Library rows with a parsed ID and numeric descriptors. An absent column reads as null."""
-    return with_absent_as_null(raw, (*TEXT_FIELDS, *descriptors), "string").select(
-        *kept,
-        to_id(F.col("material_id")).alias("material_id"),
-        *(F.col(name).cast("string") for name in TEXT_FIELDS),
-        *(to_number(F.col(name)).alias(name) for name in descriptors),
-    )
+    typed = {
+        "material_id": to_id("material_id"),
+        **{name: F.expr(f"string({name})") for name in TEXT_FIELDS},
+        **{name: to_number(name) for name in descriptors},
+    }
+    return with_absent_as_null(raw, typed, "string").withColumns(typed).selectExpr(*kept, *typed)
 
 
 def _listed_entries(raw: DataFrame, material: Material, settings: Settings) -> DataFrame:

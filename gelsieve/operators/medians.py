@@ -16,14 +16,25 @@ from gelsieve.functions.statistics import midpoint, sums
 from gelsieve.operators.ordering import with_slice
 from gelsieve.sources.scratch import checkpointed
 
+# Up to this many distinct values in all, no group can overwhelm a task.
+IN_MEMORY_VALUES = 1_000_000
+
 
 def exact_medians(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
     """The ``median`` of a column for each group that has a value in it."""
-    values = rows.select(*groups, F.col(column).alias("value")).where(F.col("value").isNotNull())
-    return medians_of_counts(values.groupBy(*groups, "value").agg(F.count("*").alias("n")), groups)
+    values = rows.select(*groups, F.col(column).alias("value")).where("value IS NOT NULL")
+    counts = values.groupBy(*groups, "value").agg(F.count("*").alias("n"))
+    return sliced_medians(counts, groups)
 
 
 def medians_of_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """`sliced_medians` of stored counts, by the built-in aggregate if they are few."""
+    if counts.count() > IN_MEMORY_VALUES:
+        return sliced_medians(counts, groups)
+    return counts.groupBy(*groups).agg(F.expr("percentile(value, 0.5, n) AS median"))
+
+
+def sliced_medians(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The ``median`` per group, from one row per group and ``value`` with its frequency ``n``."""
     values = checkpointed(with_slice(counts, [*groups, "value"]))
     group = Window.partitionBy(*groups)

@@ -44,7 +44,7 @@ def cell_losses(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     cell, number, lost = F.col("cell"), F.col("number"), F.col("lost")
     cells = raw.select(as_rows({"column_name": F.lit(c), "cell": F.col(c)} for c in columns))
     by_text = (
-        with_columns_once(cells, {"number": to_number(cell)})
+        with_columns_once(cells, {"number": to_number("cell")})
         .groupBy("column_name", F.when(number.isNull(), cell).alias("lost"))
         .agg(
             F.count_if(cell.isNull()).alias("n_null"),

@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 from gelsieve.errors import BadSettingError
 from gelsieve.functions.cells import finite, to_id, to_label, to_number
 from gelsieve.functions.formulation import (
-    fixed_point,
     formulation_id,
     formulation_key,
     round_setting,
     sample_fault,
 )
+from gelsieve.functions.literals import quoted
 from gelsieve.functions.score import is_complete, weighted_score
 from gelsieve.functions.solubility import pairwise_distances
 from gelsieve.operators.frames import (
     as_rows,
+    codegen_boundary,
     lookup_join,
-    quoted,
     require_columns,
     with_absent_as_null,
     with_canonical_names,
@@ -53,31 +53,28 @@ def _judged(raw: DataFrame, settings: Settings) -> DataFrame:
     stand_ins = {**dict(zip(LIBRARY_KINDS, MATERIAL_KEYS)), "formable": "label"}
     named = with_canonical_names(with_canonical_names(raw, settings.sample_headers()), stand_ins)
     require_columns(named, REQUIRED_SAMPLE_COLUMNS, "sample")
-    parsed = {material.key: to_id(F.col(material.kind)) for material in MATERIALS}
-    parsed |= {"_ratio": to_number(F.col("ratio")), "_solids": to_number(F.col("solids"))}
-    fault = sample_fault([F.col(key) for key in MATERIAL_KEYS], F.col("_ratio"), F.col("_solids"))
+    parsed = {material.key: to_id(material.kind) for material in MATERIALS}
+    parsed |= {"_ratio": to_number("ratio"), "_solids": to_number("solids")}
+    fault = sample_fault(MATERIAL_KEYS, "_ratio", "_solids")
     return with_columns_once(named.drop(*MATERIAL_KEYS), parsed).withColumn("fault", fault)
 
 
 def with_formulation(samples: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the rounded settings, ``formulation_key`` and ``formulation_id`` to typed samples."""
-    key = formulation_key(
-        [F.col(name) for name in MATERIAL_KEYS],
-        fixed_point(F.col("ratio_r3"), settings.ratio_decimals),
-        fixed_point(F.col("solids_r2"), settings.solids_decimals),
-    )
     rounded = {
-        "ratio_r3": round_setting(F.col("ratio"), settings.ratio_decimals),
-        "solids_r2": round_setting(F.col("solids"), settings.solids_decimals),
+        "ratio_r3": round_setting("ratio", settings.ratio_decimals),
+        "solids_r2": round_setting("solids", settings.solids_decimals),
     }
+    key = formulation_key(
+        MATERIAL_KEYS, ("ratio_r3", settings.ratio_decimals), ("solids_r2", settings.solids_decimals)
+    )
     keyed = samples.withColumns(rounded).withColumn("formulation_key", key)
     return with_formulation_id(keyed, settings)
 
 
 def with_formulation_id(keyed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``formulation_id`` to rows that have a ``formulation_key``."""
-    short_id = formulation_id(F.col("formulation_key"), settings.id_digits)
-    return keyed.withColumn("formulation_id", short_id)
+    return keyed.withColumn("formulation_id", formulation_id("formulation_key", settings.id_digits))
 
 
 def parse_samples(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -88,20 +85,11 @@ def parse_samples(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     optional = ("sample_id", "crosslink_min", "formable", "type_pn")
     judged = with_absent_as_null(_judged(raw, settings), optional, "string")
     types = dict(judged.dtypes)
-
-    def cell(name: str) -> Column:
-        return F.col(name).cast("int") if types[name] == "boolean" else F.col(name)
-
-    typed = {
-        name: finite(F.col(name)) if types[name] == "double" else to_number(cell(name))
-        for name in ("crosslink_min", *settings.targets)
-        if name in types
-    }
-    typed |= {
-        "ratio": F.col("_ratio"),
-        "solids": F.col("_solids"),
-        "label": to_label(cell("formable")),
-    }
+    numeric = [name for name in ("crosslink_min", *settings.targets) if name in types]
+    for flag in (name for name in (*numeric, "formable") if types[name] == "boolean"):
+        judged = judged.withColumn(flag, F.col(quoted(flag)).cast("int"))
+    typed = {name: (finite if types[name] == "double" else to_number)(name) for name in numeric}
+    typed |= {"ratio": judged["_ratio"], "solids": judged["_solids"], "label": to_label("formable")}
     samples = judged.withColumns(typed).drop(*LIBRARY_KINDS, "formable", "_ratio", "_solids")
     return with_formulation(samples, settings)
 
@@ -156,7 +144,7 @@ def with_materials(samples: DataFrame, libraries: Libraries) -> DataFrame:
         for name in library.columns
         if name != material.key
     ]
-    joined = samples.drop(*fetched)
+    joined = codegen_boundary(samples.drop(*fetched))
     order = [quoted(name) for name in (*joined.columns, *fetched)]
     for material, library in libraries.items():
         joined = lookup_join(joined, library, material.key)

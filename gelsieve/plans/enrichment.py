@@ -124,7 +124,7 @@ def ingest_workbooks(workbooks: DataFrame, output: str, settings: Settings = DEF
 def stack_log_sheets(sheet_rows: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Save all log sheets that have the required columns as one raw log, faults and all."""
     sheets = Sheets(sheet_rows, settings, ["log"])
-    numbers = {name: to_number(F.col(name)) for name in settings.targets}
+    numbers = {name: to_number(name) for name in settings.targets}
     stacked = sheets.samples(["log"], validated=False).withColumns(numbers)
     lacking = sheets.check().where(F.col("verdict") == "missing_column")
     return publish_all(output, {RAW_LOG: stacked, REFUSED: lacking})[RAW_LOG]

@@ -7,6 +7,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gelsieve.concurrency import concurrently
+from gelsieve.operators.frames import spread
 from gelsieve.operators.libraries import Libraries, conform_library
 from gelsieve.operators.samples import accepted_samples, ml_table
 from gelsieve.schema import MATERIALS, Material
@@ -44,9 +45,13 @@ class DataFolder:
     @cached_property
     def experiment_table(self) -> DataFrame:
         """The ML table of the log."""
-        return ml_table(self.experiments, self.libraries, self.settings)
+        return self._ml_table("experiments")
 
     @cached_property
     def candidate_table(self) -> DataFrame:
         """The ML table of the candidates."""
-        return ml_table(self.candidates, self.libraries, self.settings)
+        return self._ml_table("candidates")
+
+    def _ml_table(self, name: str) -> DataFrame:
+        samples = accepted_samples(spread(self.table(name), "row_id"), self.settings)
+        return ml_table(samples, self.libraries, self.settings)

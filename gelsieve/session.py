@@ -13,6 +13,10 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # HotSpot compiles no longer method, so a stage that needs one is better off unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Cross-validation cycles through more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The formulation registry and the edit stream never expire state, so it lives off the heap.

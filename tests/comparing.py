@@ -6,7 +6,12 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from gelsieve.queries.sql import WITH_SAMPLES
 
 TABLES = (
     "monomers",
@@ -27,6 +32,11 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(table: str, data_dir: str | Path) -> pd.DataFrame:
+    """One of the tables that all SQL statements start from, such as "labelled"."""
+    return run_sql(f"{WITH_SAMPLES} SELECT * FROM {table}", data_dir).to_pandas()
+
+
 def is_close(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
@@ -49,3 +59,31 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for name in actual.column_names:
         for index, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
             assert is_close(*pair), f"{name} is {pair} in {expected.slice(index, 1).to_pylist()}"
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as plain tuples, sorted by Spark over all the given columns."""
+    chosen = rows.select(*columns) if columns else rows
+    return [tuple(row) for row in chosen.orderBy(*range(1, len(chosen.columns) + 1)).collect()]
+
+
+def pairwise_auc(labels, scores) -> float | None:
+    """AUC by its definition, comparing every positive with every negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)
+    gaps = scores[labels == 1][:, None] - scores[labels == 0]
+    return float((np.sign(gaps).mean() + 1) / 2) if gaps.size else None
+
+
+def ridge_logistic(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The exact minimum, intercept first, verified by a vanishing gradient."""
+    centre = inputs.mean(axis=0)
+    design = np.column_stack([np.ones(len(inputs)), inputs - centre])
+    penalty = np.diag([0.0] + [1.0] * inputs.shape[1])
+    weights = np.zeros(design.shape[1])
+    for _ in range(50):
+        chances = (1 + np.tanh(design @ weights / 2)) / 2
+        gradient = design.T @ (chances - labels) + penalty @ weights
+        if np.abs(gradient).max() < 1e-8:
+            return np.append(weights[0] - centre @ weights[1:], weights[1:])
+        weights -= np.linalg.solve(design.T * (chances * (1 - chances)) @ design + penalty, gradient)
+    raise AssertionError("The brute-force fit did not converge")
