@@ -42,26 +42,31 @@ def formulation_key(keys: Sequence[str], ratio: tuple[str, int], solids: tuple[s
     Each setting is a column from `round_setting` with its number of decimals. They print as in C,
     so a tiny negative ratio gives ``-0.000``.
     """
-    (ratio_column, ratio_decimals), (solids_column, solids_decimals) = ratio, solids
-    columns = [quoted(column) for column in (*keys, ratio_column, solids_column)]
-    layout = "%d|" * len(keys) + f"%s|%.{solids_decimals}f"
-    parts = [*columns[:-2], _fixed_point(columns[-2], ratio_decimals), columns[-1]]
-    is_whole = " AND ".join(f"{column} IS NOT NULL" for column in columns)
-    return F.expr(f"if({is_whole}, format_string('{layout}', {', '.join(parts)}), NULL)")
+    ids = (f"string({quoted(key)})" for key in keys)
+    parts = (*ids, f"coalesce({_short_number(*ratio)}, {_long_number(*ratio)})", _short_number(*solids))
+    return F.expr("concat(" + ", '|', ".join(parts) + ")")
 
 
-def _fixed_point(value: str, decimals: int) -> str:
-    """Print a value of any size. Past its 15th digit, Java writes zeros where C writes the digits.
+def _short_number(column: str, decimals: int) -> str:
+    """Print a value of at most 15 digits, far faster than ``format_string``; null for others."""
+    value = quoted(column)
+    sign_of_zero = f"if({value} = 0 AND pow({value}, -1) < 0, '-', '')"
+    return f"concat({sign_of_zero}, string(try_cast({value} AS DECIMAL(15, {decimals}))))"
 
-    Those are recovered with integer arithmetic as far as a decimal reaches, which is 2e37.
+
+def _long_number(column: str, decimals: int) -> str:
+    """Print a longer value; the ratio has no range.
+
+    Java fills up with zeros where C goes on with the exact digits. Integer arithmetic recovers
+    them as far as a decimal reaches, which is 2e37.
     """
-    limb = 2**62
+    value, limb = quoted(column), 2**62
     whole = f"cast(bigint({value} / {limb}) AS DECIMAL(19, 0)) * {limb} + bigint({value} % {limb})"
     fraction = f"rint(abs({value} % 1) * 1e{decimals}D) / 1e{decimals}D"
     return f"""
-        if(abs({value}) < 1e{15 - decimals}D OR abs({value}) >= {double(limb**2)},
-           format_string('%.{decimals}f', {value}),
-           concat(string({whole}), substring(format_string('%.{decimals}f', {fraction}), 2)))"""
+        if(abs({value}) < {double(limb**2)},
+           concat(string({whole}), substring(format_string('%.{decimals}f', {fraction}), 2)),
+           format_string('%.{decimals}f', {value}))"""
 
 
 def formulation_id(key: str, digits: int) -> Column:

@@ -39,7 +39,7 @@ def backtest(table: DataFrame, learner: Learner, settings: Settings) -> DataFram
             starts.append(found.period_start)
         positives, negatives = positives + found.n_positive, negatives + found.n_negative
 
-    def judge(start: date, split: Split) -> tuple:
+    def evaluate(start: date, split: Split) -> tuple:
         made_next = split.predictions(split.fit(learner), period == start)
         counts = score_counts(made_next, ["period_start"], PROBABILITY)
         found = classification_metrics(counts, ["period_start"]).first()
@@ -49,7 +49,7 @@ def backtest(table: DataFrame, learner: Learner, settings: Settings) -> DataFram
     rows = []
     if starts:
         splits = make_splits(examples, [period < start for start in starts], settings)
-        fits = [partial(judge, start, split) for start, split in zip(starts, splits)]
+        fits = [partial(evaluate, start, split) for start, split in zip(starts, splits)]
         rows = concurrently(table.sparkSession, fits, splits[-1].parallel_fits)
     schema = (
         "period_start date, n_train bigint, n_test bigint, n_positive bigint, auc double, "
@@ -63,7 +63,7 @@ def boosting_curve(
 ) -> DataFrame:
     """Log loss and held-out AUC of a boosted classifier after each boosting round.
 
-    The model is fitted once, and one pass over the rows judges all of its prefixes.
+    The model is fitted once, and one pass over the rows evaluates all of its prefixes.
     """
     shortened = replace(learner, full={**learner.full, "maxIter": rounds}, quick={})
     (split,) = make_splits(gelling_examples(table).stored(), [~held_out], settings)

@@ -15,7 +15,7 @@ from gelsieve.errors import InputError
 from gelsieve.functions.score import weighted_score
 from gelsieve.models.learners import CLASSIFICATION, REGRESSION
 from gelsieve.models.preprocessing import INPUTS, Preprocessing
-from gelsieve.operators.frames import with_absent_as_null
+from gelsieve.operators.frames import codegen_boundary, with_absent_as_null
 from gelsieve.schema import PREDICTED_LABEL, PROBABILITY, predicted
 from gelsieve.settings import DEFAULTS, Settings
 from gelsieve.sources import files
@@ -40,8 +40,8 @@ class FittedModel:
 
     def predict(self, table: DataFrame) -> DataFrame:
         """Add predictions to an ML table or stream. Features are found by name, in any order."""
-        inputs = self.preprocessing.with_inputs(self.preprocessing.features.extract(table))
-        return self.predict_inputs(inputs).drop(INPUTS)
+        rows = codegen_boundary(self.preprocessing.features.extract(table))
+        return self.predict_inputs(self.preprocessing.with_inputs(rows)).drop(INPUTS)
 
     def predict_inputs(self, inputs: DataFrame) -> DataFrame:
         """Add predictions to rows that already have their input vector.
@@ -107,7 +107,7 @@ def name_outputs(model: Model, task: str, target: str) -> Model:
 
 @dataclass(frozen=True)
 class Screen:
-    """The two models that judge a candidate: will it gel, and how well will it perform?"""
+    """The two models that assess a candidate: will it gel, and how well will it perform?"""
 
     classifier: FittedModel
     regressor: FittedModel | None

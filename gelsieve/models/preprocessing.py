@@ -27,8 +27,9 @@ from gelsieve.concurrency import concurrently
 from gelsieve.functions.literals import double, quoted
 from gelsieve.models.features import STANDARD_FEATURES, Features
 from gelsieve.models.profiles import number_profile, value_counts
-from gelsieve.models.terms import TermStats, fit_term_stats, with_terms
+from gelsieve.models.terms import TermStats, fit_term_stats, term_expander, with_terms
 from gelsieve.models.vocabulary import Categories, Vocabulary, fit_vocabularies, slot_column
+from gelsieve.operators.frames import codegen_boundary
 from gelsieve.sources import files
 from gelsieve.sources.scratch import checkpointed
 
@@ -103,7 +104,8 @@ class Preprocessing:
     def at_degree_two(self, training_rows: DataFrame) -> Preprocessing:
         """The degree-two variant, with each term's scale learned from the training rows."""
         values = list(filled_numbers(self.numbers).values())
-        return replace(self, terms=fit_term_stats(training_rows, values))
+        medians = [stats.median for stats in self.numbers.values()]
+        return replace(self, terms=fit_term_stats(training_rows, values, medians))
 
     def with_inputs(self, rows: DataFrame) -> DataFrame:
         """Replace the working columns by one MLlib vector, sparse where that is smaller."""
@@ -125,7 +127,7 @@ class Preprocessing:
         assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol=INPUTS)
         working = set(self.features.columns)
         kept = [quoted(name) for name in rows.columns if name not in working]
-        return assembler.transform(encoded).selectExpr(*kept, INPUTS)
+        return codegen_boundary(assembler.transform(encoded).selectExpr(*kept, INPUTS))
 
     def describe(self, rows: DataFrame, *kept: str) -> DataFrame:
         """The vectors in plain columns: ``vector_size``, ``numeric_values``, ``hot_positions``."""
@@ -150,14 +152,12 @@ class Preprocessing:
             _array(filled_numbers(self.numbers).values()).alias("numbers"),
             self.vocabulary.hot_positions(self.numeric_size).alias("hot"),
         )
-        count, size, divisors = len(self.numbers), self.size, np.array(self._term_divisors())
-        first, second = np.triu_indices(count)
+        size, divisors = self.size, np.array(self._term_divisors())
+        expand_terms = term_expander(len(self.numbers))
 
         def expand(batch: pa.RecordBatch) -> np.ndarray:
-            numbers = batch["numbers"].flatten().to_numpy().reshape(len(batch), count).T
             vectors = np.zeros((size, len(batch)))
-            terms = np.vstack([numbers, numbers[first] * numbers[second]])
-            vectors[: len(divisors)] = terms / divisors[:, None]
+            vectors[: len(divisors)] = expand_terms(batch["numbers"]) / divisors[:, None]
             hot = batch["hot"]
             owners = np.repeat(np.arange(len(batch)), hot.value_lengths())
             vectors[hot.flatten().to_numpy(), owners] = 1

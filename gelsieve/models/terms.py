@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import PolynomialExpansion, VectorSlicer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,13 +47,45 @@ def with_terms(rows: DataFrame, values: Sequence[Column], output: str) -> DataFr
     return ordered.transform(expanded.transform(linear)).drop("_linear", "_expanded")
 
 
-def fit_term_stats(rows: DataFrame, values: Sequence[Column]) -> TermStats:
-    """Measure every term of the given gap-free features in one pass."""
+def term_expander(count: int) -> Callable[[pa.ListArray], np.ndarray]:
+    """`with_terms` for Python tasks: from lists of ``count`` features to one matrix row per term."""
+    first, second = np.triu_indices(count)
+
+    def expand(lists: pa.ListArray) -> np.ndarray:
+        values = lists.flatten().to_numpy().reshape(len(lists), count).T.copy()
+        return np.vstack([values, values[first] * values[second]])
+
+    return expand
+
+
+def fit_term_stats(rows: DataFrame, values: Sequence[Column], typical: Sequence[float]) -> TermStats:
+    """Measure every term of the given gap-free features in one pass.
+
+    Sums are taken about the terms of a ``typical`` row, which keeps them from cancelling.
+    """
     if not values:
         return TermStats([], [])
-    summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("terms"))
-    (found,) = with_terms(rows, values, "terms").select(summary).first()
-    count, *vectors = found
-    mean, sample_variance, lowest, highest = (vector.toArray() for vector in vectors)
-    std = np.where(lowest == highest, 0.0, np.sqrt(sample_variance * (count - 1) / count))
-    return TermStats(mean.tolist(), std.tolist())
+    expand = term_expander(len(values))
+    origin = expand(pa.array([typical], pa.list_(pa.float64())))
+
+    def batch_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gaps = expand(batch["values"]) - origin
+            yield pa.record_batch(
+                {
+                    "term": np.arange(len(gaps)),
+                    "n": np.full(len(gaps), len(batch)),
+                    "total": gaps.sum(axis=1),
+                    "squares": np.einsum("ij,ij->i", gaps, gaps),
+                    "lowest": gaps.min(axis=1),
+                    "highest": gaps.max(axis=1),
+                }
+            )
+
+    schema = "term long, n long, total double, squares double, lowest double, highest double"
+    shift = F.sum("total") / F.sum("n")
+    variance = F.greatest(F.sum("squares") / F.sum("n") - shift * shift, F.lit(0.0))
+    std = F.when(F.min("lowest") == F.max("highest"), 0.0).otherwise(F.sqrt(variance))
+    sums = rows.select(F.array(*values).alias("values")).mapInArrow(batch_sums, schema)
+    _, shifts, stds = zip(*sorted(sums.groupBy("term").agg(shift, std).collect()))
+    return TermStats((origin[:, 0] + shifts).tolist(), list(stds))

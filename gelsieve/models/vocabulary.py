@@ -76,10 +76,11 @@ class Vocabulary:
 
     @cached_property
     def _indexers(self) -> dict[str, StringIndexerModel]:
+        # Copying hands the parameters to the JVM now, before several threads race to do it.
         return {
-            name: StringIndexerModel.from_labels(categories.listed, name, slot_column(name), "keep")
-            for name, categories in self.columns.items()
-            if categories.listed is not None
+            name: StringIndexerModel.from_labels(known.listed, name, slot_column(name), "keep").copy()
+            for name, known in self.columns.items()
+            if known.listed is not None
         }
 
 

@@ -34,7 +34,9 @@ def _totals(samples: DataFrame, models: Mapping[str, str], *aggregates: Column)
     """Aggregates per model, material and fold, plus those of each fold as a whole."""
     keys = {name: F.col(key) for name, key in models.items()} | {_OVERALL: F.lit(0).cast("long")}
     by_model = as_rows({"model": F.lit(name), "material_id": key} for name, key in keys.items())
-    return samples.select("*", by_model).groupBy("model", "material_id", "fold").agg(*aggregates)
+    totals = samples.select("*", by_model).groupBy("model", "material_id", "fold").agg(*aggregates)
+    # Bringing a material's folds together now spares a shuffle after they have been multiplied.
+    return totals.repartition("model", "material_id")
 
 
 def _out_of_fold(totals: DataFrame, own: Sequence[str], folds: int, *by: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gelsieve.functions.score import best_scored
 from gelsieve.functions.solubility import distance, has_coordinates, pairwise_distances
+from gelsieve.functions.statistics import sums
 from gelsieve.operators.frames import lookup_join, stack
 from gelsieve.operators.libraries import Libraries
 from gelsieve.operators.ordering import top_per_group
@@ -70,27 +71,33 @@ def within_radius(
     return joined
 
 
+def _by_polymer(polymers: DataFrame, min_tasks: int = 1) -> DataFrame:
+    """Spread polymers that are about to be multiplied. By size alone, Spark would merge them."""
+    cores = polymers.sparkSession.sparkContext.defaultParallelism
+    return polymers.repartition(max(cores, min_tasks), "b_id")
+
+
 def compatible_partners(libraries: Libraries, radius: float) -> DataFrame:
     """Per polymer: the triples whose three distances are within ``radius``, and the tightest."""
     monomers, polymers, solvents = (
         placed(libraries, m).select(m.key, *m.coordinates) for m in (MONOMER, POLYMER, SOLVENT)
     )
     pairs = within_radius(monomers, MONOMER, solvents, [SOLVENT], radius)
-    triples = within_radius(polymers, POLYMER, pairs, [MONOMER, SOLVENT], radius)
+    triples = within_radius(_by_polymer(polymers), POLYMER, pairs, [MONOMER, SOLVENT], radius)
     a_c, a_b, b_c = pairwise_distances().values()
-    tightest = F.min(F.struct(F.round("distance_sum", 6), "a_id", "c_id", "distance_sum"))
+    tightness = F.struct(F.round("distance_sum", 6), "a_id", "c_id", "distance_sum")
+    counts = ["n_triples", "n_monomers", "n_solvents"]
+    # Two distinct counts in one aggregation would triple the rows and shuffle them.
     found = (
         triples.withColumn("distance_sum", a_c + a_b + b_c)
+        .groupBy("b_id", "a_id")
+        .agg(F.count("*").alias("n_triples"), F.min(tightness).alias("tightest"))
         .groupBy("b_id")
-        .agg(
-            F.count("*").alias("n_triples"),
-            F.count_distinct("a_id").alias("n_monomers"),
-            F.count_distinct("c_id").alias("n_solvents"),
-            *(tightest[name].alias(name) for name in ("a_id", "c_id", "distance_sum")),
-        )
+        .agg(*sums("n_triples"), F.count("*").alias("n_monomers"), F.min("tightest").alias("best"))
+        .join(triples.groupBy("b_id").agg(F.count_distinct("c_id").alias("n_solvents")), "b_id")
+        .select("b_id", *counts, "best.a_id", "best.c_id", "best.distance_sum")
     )
-    every_polymer = libraries[POLYMER].select("b_id").join(found, "b_id", "left")
-    return every_polymer.fillna(0, ["n_triples", "n_monomers", "n_solvents"])
+    return libraries[POLYMER].select("b_id").join(found, "b_id", "left").fillna(0, counts)
 
 
 class Partners:
@@ -175,10 +182,8 @@ class Grid:
     def candidates(self) -> DataFrame:
         """The triples as an ML table. Polymers are spread by the work that they will cause."""
         tasks = math.ceil(self.polymers.count() * self.triples_per_polymer / TRIPLES_PER_TASK)
-        cores = self.polymers.sparkSession.sparkContext.defaultParallelism
-        polymers = self.polymers.where(has_coordinates(POLYMER))
-        spread = polymers.repartition(max(tasks, cores), "b_id")
-        triples = self.solvents.offer_to(self.monomers.offer_to(spread))
+        polymers = _by_polymer(self.polymers.where(has_coordinates(POLYMER)), tasks)
+        triples = self.solvents.offer_to(self.monomers.offer_to(polymers))
         distances = pairwise_distances(self.settings.axis_weights)
         return with_formulation(triples.withColumns(self.process | distances), self.settings)
 

@@ -12,7 +12,7 @@ from gelsieve.operators.medians import exact_medians
 from gelsieve.operators.samples import with_formulation_id, with_measured_score
 from gelsieve.schema import MATERIAL_KEYS
 from gelsieve.settings import DEFAULTS, Settings
-from gelsieve.sources.scratch import staged
+from gelsieve.sources.scratch import checkpointed, staged
 
 # The most readings of one formulation that a task sorts in memory.
 IN_MEMORY_READINGS = 20_000
@@ -119,8 +119,9 @@ def replicate_spread(
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     ]
-    measured = samples.select(key, *settings.targets)
-    sizes = samples.groupBy(key).count()
+    with_readings = samples.dropna("all", subset=list(settings.targets))
+    measured = checkpointed(with_readings.select(key, *settings.targets))
+    sizes = measured.groupBy(key).count()
     crowded = staged(sizes.where(F.col("count") > in_memory).select(key), "crowded-formulations")
 
     small = readings(lookup_join(measured, crowded, key, "left_anti").repartition(key))

@@ -1,6 +1,6 @@
 """Model metrics for any number of models and folds in one job.
 
-MLlib's evaluators judge one model per job, bin the ROC curve and weight F1 across classes.
+MLlib's evaluators handle one model per job, bin the ROC curve and weight F1 across classes.
 """
 
 from __future__ import annotations

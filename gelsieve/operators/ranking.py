@@ -6,13 +6,19 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gelsieve.functions.score import weighted_score
 from gelsieve.operators.frames import as_rows, first_per_key, lookup_join
 from gelsieve.operators.ordering import top_per_group, top_rows, with_rank
-from gelsieve.operators.samples import complete, with_formulation_id, with_measured_score
+from gelsieve.operators.samples import (
+    complete,
+    with_formulation,
+    with_formulation_id,
+    with_measured_score,
+)
+from gelsieve.schema import MATERIAL_KEYS
 from gelsieve.settings import DEFAULTS, Settings
 
 
@@ -35,9 +41,10 @@ def best_per_scenario(
         }
         for scenario, chosen in scenarios.items()
     )
-    entries = samples.select("row_id", "formulation_key", scores).where(F.col("score").isNotNull())
+    # Only the winners need their formulation printed and hashed.
+    entries = samples.select("row_id", *MATERIAL_KEYS, "ratio", "solids", scores).dropna()
     best = top_per_group(entries, ["scenario"], [F.desc("score"), "row_id"], count)
-    return with_formulation_id(best, settings).select(
+    return with_formulation(best, settings).select(
         "scenario", "rank_no", "row_id", "formulation_id", "score"
     )
 

@@ -47,7 +47,7 @@ FAULT_DESCRIPTIONS = {
 }
 
 
-def _judged(raw: DataFrame, settings: Settings) -> DataFrame:
+def _with_fault(raw: DataFrame, settings: Settings) -> DataFrame:
     """The raw columns plus the material IDs, ``_ratio``, ``_solids`` and ``fault``."""
     # An enriched table is valid input too: its parsed columns stand in for the typed cells.
     stand_ins = {**dict(zip(LIBRARY_KINDS, MATERIAL_KEYS)), "formable": "label"}
@@ -83,14 +83,14 @@ def parse_samples(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     Columns may carry canonical names or sheet headers. Unknown columns pass through.
     """
     optional = ("sample_id", "crosslink_min", "formable", "type_pn")
-    judged = with_absent_as_null(_judged(raw, settings), optional, "string")
-    types = dict(judged.dtypes)
+    checked = with_absent_as_null(_with_fault(raw, settings), optional, "string")
+    types = dict(checked.dtypes)
     numeric = [name for name in ("crosslink_min", *settings.targets) if name in types]
     for flag in (name for name in (*numeric, "formable") if types[name] == "boolean"):
-        judged = judged.withColumn(flag, F.col(quoted(flag)).cast("int"))
+        checked = checked.withColumn(flag, F.col(quoted(flag)).cast("int"))
     typed = {name: (finite if types[name] == "double" else to_number)(name) for name in numeric}
-    typed |= {"ratio": judged["_ratio"], "solids": judged["_solids"], "label": to_label("formable")}
-    samples = judged.withColumns(typed).drop(*LIBRARY_KINDS, "formable", "_ratio", "_solids")
+    typed |= {"ratio": checked["_ratio"], "solids": checked["_solids"], "label": to_label("formable")}
+    samples = checked.withColumns(typed).drop(*LIBRARY_KINDS, "formable", "_ratio", "_solids")
     return with_formulation(samples, settings)
 
 
@@ -101,13 +101,13 @@ def accepted_samples(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 def rejected_samples(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows that have a fault, unchanged, with that ``fault``."""
-    faulty = _judged(raw, settings).where(F.col("fault").isNotNull())
+    faulty = _with_fault(raw, settings).where(F.col("fault").isNotNull())
     return faulty.drop(*MATERIAL_KEYS, "_ratio", "_solids")
 
 
 def require_good_settings(raw: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Stop if a row with good material IDs has an unusable ratio or solids content."""
-    counts = dict(_judged(raw, settings).groupBy("fault").count().collect())
+    counts = dict(_with_fault(raw, settings).groupBy("fault").count().collect())
     for fault in SETTING_FAULTS:
         if fault in counts:
             raise BadSettingError(f"{fault}: {counts[fault]} rows have {FAULT_DESCRIPTIONS[fault]}")

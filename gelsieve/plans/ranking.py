@@ -111,9 +111,9 @@ def rank_log(raw_log: DataFrame, output: str, settings: Settings = DEFAULTS) ->
 
 def _scored_if_formable(table: DataFrame, screen: Screen, settings: Settings) -> DataFrame:
     """The rows that are predicted to gel, with their scores. The others skip the regressors."""
-    judged = screen.classifier.predict(table)
-    require_columns(judged, [PROBABILITY], "prediction")
-    chances = with_columns_once(judged, {"_chance": F.col(PROBABILITY)}).drop(PROBABILITY)
+    classified = screen.classifier.predict(table)
+    require_columns(classified, [PROBABILITY], "prediction")
+    chances = with_columns_once(classified, {"_chance": F.col(PROBABILITY)}).drop(PROBABILITY)
     formable = chances.where(F.col("_chance") > GEL_THRESHOLD)
     return screen.score_properties(formable.withColumnRenamed("_chance", PROBABILITY), settings)
 

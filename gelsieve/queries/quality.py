@@ -40,8 +40,8 @@ REJECTED_ROWS_SQL = WITH_SAMPLES + " UNION ALL ".join(
     f"""
     SELECT '{table}' AS origin, row_id, raw.source_file, fault,
            {each("raw.@", REQUIRED_SAMPLE_COLUMNS)}
-    FROM {table} raw JOIN {judged} USING (row_id) WHERE fault IS NOT NULL"""
-    for table, judged in (("experiments", "log_rows"), ("candidates", "candidate_rows"))
+    FROM {table} raw JOIN {checked} USING (row_id) WHERE fault IS NOT NULL"""
+    for table, checked in (("experiments", "log_rows"), ("candidates", "candidate_rows"))
 )
 
 

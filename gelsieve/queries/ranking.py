@@ -48,7 +48,7 @@ RANK_BY_TARGET_SUBSET_SQL = f"""{WITH_SAMPLES}
 
 
 def top_formulations_by_polymer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each polymer family's ten best formulations, judged on the replicates that gelled."""
+    """Each polymer family's ten best formulations, going by the replicates that gelled."""
     data = DataFolder(spark, data_dir)
     return ranking.best_formulations_per_family(data.experiments, data.library(POLYMER), count=10)
 

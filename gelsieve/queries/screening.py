@@ -1,4 +1,4 @@
-"""Judging formulations that were never made. Each query first fits the quick forests it needs."""
+"""Assessing formulations that were never made. Each query first fits the quick forests it needs."""
 
 from __future__ import annotations
 

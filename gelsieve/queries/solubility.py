@@ -82,5 +82,5 @@ def approx_distance_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = labelled(DataFolder(spark, data_dir).experiment_table).where("b_name IS NOT NULL")
     closeness = as_rows({"distance_name": F.lit(name), "score": -F.col(name)} for name in DISTANCES)
     scored = samples.select("b_name", "label", closeness)
-    estimates = approx_roc_auc(scored, ["b_name", "distance_name"], bin_width=0.01, tolerance=0.005)
+    estimates = approx_roc_auc(scored, ["b_name", "distance_name"], bin_width=0.001, tolerance=0.005)
     return estimates.withColumnRenamed("auc", "approx_auc")

@@ -96,7 +96,7 @@ class Settings:
             "header_row counts from 1": self.header_row >= 1,
             f"headers has the groups {groups}": set(self.headers) <= set(groups),
             "property names must differ": len(self.weights) == len(self.properties),
-            "decimals must lie between 0 and 9": all(0 <= count <= 9 for count in decimals),
+            "decimals must lie between 0 and 6": all(0 <= count <= 6 for count in decimals),
             "id_digits must lie between 1 and 32": 1 <= self.id_digits <= 32,
             "axis_weights takes three factors": len(self.axis_weights) == 3,
             "folds must be at least 2": self.folds >= 2,

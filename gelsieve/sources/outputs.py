@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from gelsieve.functions.literals import quoted
 from gelsieve.sources import files
 
 MARKER = "_PUBLISHED"
@@ -100,4 +101,4 @@ def read_csv_export(spark: SparkSession, output: str, schema: StructType) -> Dat
         .csv(files.escape_glob(current_version(spark, output)))
     )
     texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
-    return rows.withColumns({name: F.nullif(rows[name], F.lit("")) for name in texts})
+    return rows.withColumns({name: F.expr(f"nullif({quoted(name)}, '')") for name in texts})

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import tempfile
 import threading
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,17 +24,19 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _setup:
         if context.getCheckpointDir() is None:
-            if not named and not re.fullmatch(r"local(\[.*\])?", context.master):
-                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share.")
-            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="gelsieve-"))
+            context.setCheckpointDir(named or _local_folder(spark))
     return named or context.getCheckpointDir()
 
 
+def _local_folder(spark: SparkSession) -> str:
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return files.make_temporary_folder(spark, f"file:{tempfile.gettempdir()}", "gelsieve")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder in the shared folder that lasts until the application ends."""
-    path = files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
-    files.make_temporary_folder(spark, path)
-    return path
+    return files.make_temporary_folder(spark, shared_folder(spark), purpose)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -7,14 +7,13 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from gelsieve.operators.frames import last_per_key
 from gelsieve.sources import files, outputs
 
 CHECKPOINTS = "checkpoints"
 
-# A keyed table folds its changes into a snapshot once it has this many batches to read.
+# A keyed table folds its changes into a snapshot after every so many batches.
 SNAPSHOT_EVERY = 50
 
 _BATCH = "_batch"
@@ -88,7 +87,7 @@ class BatchTable:
     def write(self, rows: DataFrame, batch: int) -> None:
         stamped = rows.withColumn(_BATCH, F.lit(batch).cast("long"))
         outputs.publish_table(stamped, files.join(self.path, f"{batch:012d}-batch"))
-        if self.keys and len(self._live_folders()) > self.snapshot_every:
+        if self.keys and (batch + 1) % self.snapshot_every == 0:
             outputs.publish_table(self._rows(), files.join(self.path, f"{batch:012d}-snapshot"))
 
     def read(self) -> DataFrame:
@@ -103,7 +102,11 @@ class BatchTable:
 
     def _live_folders(self) -> list[str]:
         """The current version of the last snapshot and of every batch after it."""
-        markers = files.matching(self.spark, self.path, f"*/*/{outputs.MARKER}")
-        current = dict(marker.split("/")[:2] for marker in markers)
-        since = max((part for part in current if part.endswith("snapshot")), default="")
-        return [files.join(self.path, *entry) for entry in current.items() if entry[0] >= since]
+        parts = files.matching(self.spark, self.path, "*-{batch,snapshot}")
+        folders = []
+        for part in reversed(parts):
+            current = outputs.versions(self.spark, files.join(self.path, part))[-1:]
+            folders += current
+            if current and part.endswith("snapshot"):
+                break
+        return folders

@@ -27,11 +27,11 @@ def write_lab(folder: Path, measured: str) -> list[str]:
         return [tag, *(pick.randint(1, 3) for _ in range(3)), 0.5, 10, oven]
 
     ovens = [pick.randint(20, 80) for _ in range(80)]
-    logged = [[*sample("made", oven), int(oven > 50), 2 * oven] for oven in ovens]
+    logged = [[*sample("made", oven), int(oven > 50), 2 * oven, "a", 3] for oven in ovens]
     library = [["ID", "HSP_dD", "HSP_dP", "HSP_dH"], *([n, 17, n, 2 * n] for n in (1, 2, 3))]
     sheets = {
         **{f"{kind}/list.xlsx": library for kind in LIBRARY_KINDS},
-        "log/good.xlsx": [[*LOG_HEADER, "Oven", "1/0", measured], *logged],
+        "log/good.xlsx": [[*LOG_HEADER, "Oven", "1/0", measured, "Lot `no.`", "Label"], *logged],
         "log/refused.xlsx": [LOG_HEADER, ["x", 1, 1, 1, "half", 10]],
         "candidate/new.xlsx": [[*LOG_HEADER, "Oven"], sample("cold", 22), sample("hot", 78)],
     }

@@ -74,10 +74,10 @@ def test_regressors_explain_held_out_samples(result, data_dir):
 @pytest.mark.parametrize("query", [models.predict_formable_label])
 def test_a_margin_classifier_gives_labels_for_every_sample(result, data_dir):
     rows = with_truth(result, "made", data_dir)
-    judged = rows[rows.held_out & rows.label.notna()]
+    unseen = rows[rows.held_out & rows.label.notna()]
     assert set(rows.pred_formable) == {0, 1}
     assert rows.held_out[rows.label.isna()].all()
-    assert (judged.pred_formable == judged.label).mean() > 0.75
+    assert (unseen.pred_formable == unseen.label).mean() > 0.75
 
 
 @pytest.mark.parametrize("query", [models.retrain_backtest])

@@ -2,29 +2,13 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
-
 import pytest
 
-import gelsieve.queries
+from gelsieve.queries.catalog import all_queries, statement_of
 from tests.comparing import assert_same_table, run_sql
 
 
-def _statements() -> dict:
-    found = {}
-    for entry in pkgutil.iter_modules(gelsieve.queries.__path__, "gelsieve.queries."):
-        members = vars(importlib.import_module(entry.name))
-        for name, statement in members.items():
-            if name.endswith("_SQL") and not name.startswith("_"):
-                found[members[name.removesuffix("_SQL").lower()]] = statement
-    return found
-
-
-STATEMENTS = _statements()
-
-
 @pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
-@pytest.mark.parametrize("query", STATEMENTS)
+@pytest.mark.parametrize("query", [query for query in all_queries().values() if statement_of(query)])
 def test_query_matches_its_statement(query, result, data_dir):
-    assert_same_table(result, run_sql(STATEMENTS[query], data_dir))
+    assert_same_table(result, run_sql(statement_of(query), data_dir))

@@ -79,7 +79,7 @@ def test_both_logistic_solvers_find_the_same_model(small_table):
     assert newton.intercept == pytest.approx(wide.intercept, abs=0.01)
 
 
-def test_the_boosting_curve_judges_each_prefix_of_the_model(small_table):
+def test_the_boosting_curve_evaluates_each_prefix_of_the_model(small_table):
     learner = replace(learners.DEEP_BOOSTED_CLASSIFIER, full={"maxIter": 2, "maxDepth": 2}, quick={})
     curve = boosting_curve(small_table, learner, 3, fixed_fold() == 0, QUICK).orderBy("round_no").collect()
     rows = predictions(small_table, learner).select("label", "held_out", PROBABILITY).toPandas()
