@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from gelsieve.errors import InputError
 from gelsieve.operators.libraries import Libraries, conform_library
 from gelsieve.plans import enrichment, ranking, training
+from gelsieve.queries.catalog import all_queries
 from gelsieve.schema import LIBRARY_KINDS, MATERIALS
 from gelsieve.session import build_session
 from gelsieve.settings import MODEL_SIZES, Settings
@@ -32,12 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("gelsieve").setLevel(logging.INFO)
     try:
-        settings = _settings(args)
-        spark = build_session(args.master)
-        inputs = [*_library_paths(args).values(), args.samples]
-        if absent := [path for path in inputs if not files.exists(spark, path)]:
-            raise InputError(f"Not found: {', '.join(absent)}")
-        print(json.dumps(args.job(spark, args, settings), indent=2))
+        print(json.dumps(args.job(build_session(args.master), args), indent=2))
     except InputError as error:
         print(error, file=sys.stderr)
         return EXIT_BAD_INPUT
@@ -48,10 +44,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--output", required=True, help="folder for the results")
+    common.add_argument("--master", help="Spark master, unless spark-submit sets it")
+
+    shared = argparse.ArgumentParser(add_help=False, parents=[common])
     for kind in LIBRARY_KINDS:
         shared.add_argument(f"--{kind}s", dest=kind, required=True, help=f"the {kind} library")
-    shared.add_argument("--output", required=True, help="folder for the results")
     shared.add_argument(
         "--format",
         choices=("xlsx", "parquet"),
@@ -69,7 +68,6 @@ def _parser() -> argparse.ArgumentParser:
         default=None,
         help="train or rank without saving the enriched samples",
     )
-    shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
 
     parser = argparse.ArgumentParser(prog="gelsieve", description=__doc__)
     jobs = parser.add_subparsers(required=True, metavar="job")
@@ -91,6 +89,11 @@ def _parser() -> argparse.ArgumentParser:
     rank.add_argument("--classifier", required=True, help="folder of the saved classifier")
     rank.add_argument("--regressor", help="folder of the saved regressor; without it scores are 0")
     rank.set_defaults(job=_rank)
+
+    query = jobs.add_parser("query", parents=[common], help="save the result of a ready-made query")
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    query.add_argument("--data", required=True, help="folder of Parquet tables")
+    query.set_defaults(job=_query)
     return parser
 
 
@@ -103,42 +106,57 @@ def _settings(args: argparse.Namespace) -> Settings:
     return replace(stored, **{name: value for name, value in flags.items() if value is not None})
 
 
-def _library_paths(args: argparse.Namespace) -> dict[str, str]:
-    return {kind: vars(args)[kind] for kind in LIBRARY_KINDS}
+def _existing(spark: SparkSession, path: str) -> str:
+    if not files.exists(spark, path):
+        raise InputError(f"Not found: {path}")
+    return path
+
+
+def _library_paths(spark: SparkSession, args: argparse.Namespace) -> dict[str, str]:
+    return {kind: _existing(spark, vars(args)[kind]) for kind in LIBRARY_KINDS}
 
 
 def _library_tables(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> Libraries:
-    paths = _library_paths(args)
+    paths = _library_paths(spark, args)
     return {m: conform_library(spark.read.parquet(paths[m.kind]), m, settings) for m in MATERIALS}
 
 
-def _enrich(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> dict[str, Any]:
+def _enrich(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
+    settings, samples = _settings(args), _existing(spark, args.samples)
     if args.format == "xlsx":
-        workbooks = read_workbook_folders(spark, {**_library_paths(args), "log": args.samples})
+        workbooks = read_workbook_folders(spark, {**_library_paths(spark, args), "log": samples})
         enriched = enrichment.enrich_log_workbooks(workbooks, args.output, settings)
     else:
-        log, libraries = spark.read.parquet(args.samples), _library_tables(spark, args, settings)
+        log, libraries = spark.read.parquet(samples), _library_tables(spark, args, settings)
         enriched = enrichment.enrich_table(log, libraries, args.output, settings)
     path = outputs.current_version(spark, files.join(args.output, enrichment.ENRICHED))
     return {"path": path, "n_rows": enriched.count()}
 
 
-def _train(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> dict[str, Any]:
+def _train(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
+    settings, samples = _settings(args), _existing(spark, args.samples)
     learners = [learner for learner in training.ALL_LEARNERS if learner.name in args.learners]
     job = (args.output, settings, learners, args.max_fits)
     if args.format == "xlsx":
-        run = training.train_on_folders(spark, _library_paths(args), args.samples, *job)
+        run = training.train_on_folders(spark, _library_paths(spark, args), samples, *job)
     else:
-        log, libraries = spark.read.parquet(args.samples), _library_tables(spark, args, settings)
+        log, libraries = spark.read.parquet(samples), _library_tables(spark, args, settings)
         run = training.train_on_tables(log, libraries, *job)
     return asdict(run.summary)
 
 
-def _rank(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> dict[str, Any]:
+def _rank(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
+    settings, samples = _settings(args), _existing(spark, args.samples)
     job = (args.classifier, args.regressor, args.output, settings)
     if args.format == "xlsx":
-        ranked = ranking.rank_folders(spark, _library_paths(args), args.samples, *job)
+        ranked = ranking.rank_folders(spark, _library_paths(spark, args), samples, *job)
     else:
-        raw, libraries = spark.read.parquet(args.samples), _library_tables(spark, args, settings)
+        raw, libraries = spark.read.parquet(samples), _library_tables(spark, args, settings)
         ranked = ranking.rank_table(raw, libraries, *job)
     return {"path": ranked.path, "n_rows": ranked.n_rows}
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
+    result = all_queries()[args.name](spark, _existing(spark, args.data))
+    saved = outputs.publish_table(result, args.output)
+    return {"path": outputs.current_version(spark, args.output), "n_rows": saved.count()}

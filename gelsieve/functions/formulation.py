@@ -64,9 +64,9 @@ def _long_number(column: str, decimals: int) -> str:
     whole = f"cast(bigint({value} / {limb}) AS DECIMAL(19, 0)) * {limb} + bigint({value} % {limb})"
     fraction = f"rint(abs({value} % 1) * 1e{decimals}D) / 1e{decimals}D"
     return f"""
-        if(abs({value}) < {double(limb**2)},
-           concat(string({whole}), substring(format_string('%.{decimals}f', {fraction}), 2)),
-           format_string('%.{decimals}f', {value}))"""
+        CASE WHEN abs({value}) < {double(limb**2)}
+                 THEN concat(string({whole}), substring(format_string('%.{decimals}f', {fraction}), 2))
+             WHEN {value} IS NOT NULL THEN format_string('%.{decimals}f', {value}) END"""
 
 
 def formulation_id(key: str, digits: int) -> Column:

@@ -32,6 +32,11 @@ def fixed_fold(settings: Settings = DEFAULTS) -> Column:
     return F.pmod("row_id", F.lit(settings.folds)).cast("int")
 
 
+def formulation_fold(settings: Settings = DEFAULTS) -> Column:
+    """A seeded fold that all replicates of a formulation share. Fold sizes vary."""
+    return F.pmod(F.xxhash64(F.lit(settings.seed), "formulation_key"), F.lit(settings.folds)).cast("int")
+
+
 def class_sizes(rows: DataFrame) -> dict[int, int]:
     """The number of labelled rows with each label that occurs."""
     return dict(rows.groupBy("label").count().collect())

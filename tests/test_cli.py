@@ -78,3 +78,8 @@ def test_tables_are_enriched_unless_strict_mode_objects(small, tmp_path, capsys)
     assert json.loads(capsys.readouterr().out)["n_rows"] == small.experiments.count()
     assert main([*command, log, "--strict"]) == main([*command, "--log=nowhere"]) == EXIT_BAD_INPUT
     assert {"bad_ratio:", "nowhere"} <= set(capsys.readouterr().err.split())
+
+
+def test_a_query_is_saved_as_a_table(spark, small_data, tmp_path, capsys):
+    assert main(["query", "property_coverage", f"--data={small_data}", f"--output={tmp_path}"]) == 0
+    assert spark.read.parquet(json.loads(capsys.readouterr().out)["path"]).count() == 12
