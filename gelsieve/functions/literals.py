@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 
 def quoted(name: str) -> str:
@@ -22,3 +23,8 @@ def text(value: str | None) -> str:
     if any(special in value for special in "'\\$"):
         return f"string(X'{value.encode().hex()}')"
     return f"'{value}'"
+
+
+def text_array(values: Iterable[str]) -> str:
+    """An array of strings, which may be empty."""
+    return f"cast(array({', '.join(map(text, values))}) AS ARRAY<STRING>)"

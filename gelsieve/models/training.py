@@ -129,6 +129,9 @@ class Split:
 
     def _linear(self) -> TrainingData:
         vectors = self._with_outcomes(self._preprocessing.with_inputs(self._ordered_rows()))
+        if self.n_rows == 1:
+            # Trees refuse an input that is declared to have more values than there are rows.
+            vectors = vectors.withMetadata(INPUTS, {})
         return TrainingData(checkpointed(vectors), self._preprocessing, self.n_rows)
 
     def _quadratic(self) -> TrainingData:

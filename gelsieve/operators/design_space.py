@@ -141,7 +141,9 @@ def closest_solvents(libraries: Libraries, count: int, block_size: int = BLOCK_S
 
     polymers = placed(libraries, POLYMER).select("b_id", *POLYMER.coordinates)
     listed = placed(libraries, SOLVENT).select("c_id", "c_name", *SOLVENT.coordinates)
-    solvents = Partners(listed, SOLVENT, block_size)
+    # Of many solvents at one point, only the lowest IDs can be anyone's neighbours.
+    contenders = top_per_group(listed, SOLVENT.coordinates, ["c_id"], count).drop("rank_no")
+    solvents = Partners(contenders, SOLVENT, block_size)
     settled = []
     for radius in _search_radii(solvents, count):
         found = nearest(within_radius(polymers, POLYMER, solvents.materials, [SOLVENT], radius))

@@ -7,8 +7,6 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gelsieve.errors import InputError
-from gelsieve.functions.cells import to_number
 from gelsieve.functions.literals import text
 
 EXTRA_CELLS = "extra_cells"
@@ -22,22 +20,6 @@ def extra_cell(name: str) -> Column:
     return F.expr(f"try_element_at(map_from_entries({EXTRA_CELLS}), {text(name)})")
 
 
-def extra_column_types(
-    rows: DataFrame, names: DataFrame, limit: int = MAX_EXTRA_COLUMNS
-) -> dict[str, bool]:
-    """For each ``column_name`` in ``names``: whether all its cells in ``rows`` are numbers."""
-    cell = F.col("cell")
-    cells = rows.select(F.inline(EXTRA_CELLS)).unionByName(names, allowMissingColumns=True)
-    found = cells.groupBy("column_name").agg(
-        F.bool_and(cell.isNull() | to_number("cell").isNotNull()).alias("is_numeric"),
-        F.bool_or(cell.isNull()).alias("is_wanted"),
-    )
-    types = dict(found.where("is_wanted").drop("is_wanted").limit(limit + 1).collect())
-    if len(types) > limit:
-        raise InputError(f"Over {limit} extra columns; leave some out with excluded_features")
-    return types
-
-
 def with_flat_extras(rows: DataFrame, limit: int = MAX_EXTRA_COLUMNS) -> DataFrame:
     """Prepare rows for CSV: one column per extra name, or one JSON column if there are too many.
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gelsieve.operators.frames import as_rows
+from gelsieve.operators.frames import as_rows, small_frame, stack
 from gelsieve.schema import Material
 
 # A theta sketch keeps the 2^14 smallest hashes: exact below that count, 0.8% standard error above.
@@ -44,11 +44,12 @@ def estimated_formulation_counts(samples: DataFrame, materials: Sequence[Materia
     groups = [{"kind": F.lit(m.kind), "material_id": F.col(m.key)} for m in materials]
     groups.append({"kind": F.lit("all"), "material_id": F.lit(0).cast("long")})
     estimate = F.theta_sketch_estimate(F.theta_sketch_agg("key_hash", THETA_SKETCH_BITS))
+    hashes = samples.withColumn("key_hash", F.xxhash64("formulation_key"))
+    even_if_empty = small_frame(samples.sparkSession, [("all", 0)], "kind string, material_id long")
     return (
-        samples.withColumn("key_hash", F.xxhash64("formulation_key"))
-        .select("key_hash", as_rows(groups))
+        stack([hashes.select("key_hash", as_rows(groups)), even_if_empty])
         .groupBy("kind", "material_id")
-        .agg(F.count("*").alias("n_samples"), estimate.alias("approx_formulations"))
+        .agg(F.count("key_hash").alias("n_samples"), estimate.alias("approx_formulations"))
     )
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,6 +20,7 @@ from gelsieve.operators.samples import (
     require_good_settings,
     without_materials,
 )
+from gelsieve.operators.sheet_rewriting import enriched_sheet_rows
 from gelsieve.operators.sheets import Sheets
 from gelsieve.schema import LIBRARY_KINDS, SAMPLE_KINDS, SHEET_KINDS
 from gelsieve.settings import DEFAULTS, Settings
@@ -88,21 +88,25 @@ def export_ml_table(table: DataFrame, output: str) -> DataFrame:
     return read_csv_export(table.sparkSession, path, flat.schema)
 
 
-def list_refused(sheets: Sheets, output: str) -> None:
+def list_refused(refused: DataFrame, output: str, settings: Settings = DEFAULTS) -> None:
     """Save the sheets that are not taken, with their verdicts. In strict mode, stop at one."""
-    refused = sheets.refused()
-    if sheets.settings.strict and (first := refused.orderBy("file_path").first()):
+    if settings.strict and (first := refused.orderBy("file_path").first()):
         raise InputError(f"{first.file_path} is refused: {first.verdict}")
     publish_table(refused, files.join(output, REFUSED))
 
 
 def open_workbooks(
-    workbooks: DataFrame, kinds: Iterable[str], output: str, settings: Settings = DEFAULTS
+    workbooks: DataFrame, kind: str, output: str, settings: Settings = DEFAULTS
 ) -> tuple[Sheets, Libraries]:
-    """Decode and validate the library workbooks and the sample workbooks of the given kinds."""
-    sheets = Sheets.from_workbooks(workbooks, settings, (*LIBRARY_KINDS, *kinds))
-    merging = partial(staged, sheets.merged_library(), "sheet-libraries")
-    merged, _ = concurrently(workbooks.sparkSession, [merging, partial(list_refused, sheets, output)])
+    """Decode and validate the library workbooks and the "log" or "candidate" workbooks."""
+    sheets = Sheets.from_workbooks(workbooks, settings, (*LIBRARY_KINDS, kind))
+    merged, _ = concurrently(
+        workbooks.sparkSession,
+        [
+            partial(staged, sheets.merged_library(), "sheet-libraries"),
+            lambda: list_refused(sheets.refused(), output, settings),
+        ],
+    )
     return sheets, split_by_kind(merged)
 
 
@@ -110,7 +114,7 @@ def enrich_log_workbooks(
     workbooks: DataFrame, output: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build one enriched log from log workbooks, with the materials of the library workbooks."""
-    sheets, libraries = open_workbooks(workbooks, ["log"], output, settings)
+    sheets, libraries = open_workbooks(workbooks, "log", output, settings)
     return enrich_table(sheets.samples(["log"]), libraries, output, settings)
 
 
@@ -126,8 +130,7 @@ def stack_log_sheets(sheet_rows: DataFrame, output: str, settings: Settings = DE
     sheets = Sheets(sheet_rows, settings, ["log"])
     numbers = {name: to_number(name) for name in settings.targets}
     stacked = sheets.samples(["log"], validated=False).withColumns(numbers)
-    lacking = sheets.check().where(F.col("verdict") == "missing_column")
-    return publish_all(output, {RAW_LOG: stacked, REFUSED: lacking})[RAW_LOG]
+    return publish_all(output, {RAW_LOG: stacked, REFUSED: sheets.lacking_columns()})[RAW_LOG]
 
 
 def publish_libraries(libraries: Libraries, output: str) -> Libraries:
@@ -141,8 +144,8 @@ def merge_library_sheets(
 ) -> DataFrame:
     """Save one library per kind from many sheets, and return the winning entries with origins."""
     sheets = Sheets(sheet_rows, settings, LIBRARY_KINDS)
-    merging = partial(staged, sheets.merged_library(), "sheet-libraries")
-    merged, _ = concurrently(sheet_rows.sparkSession, [merging, partial(list_refused, sheets, output)])
+    list_refused(sheets.lacking_columns(), output, settings)
+    merged = staged(sheets.merged_library(), "sheet-libraries")
     publish_libraries(split_by_kind(merged), output)
     return merged
 
@@ -155,6 +158,5 @@ def republish_sheets(
     The version has the shape of the input, banner and all, so it can be fed to this job again.
     """
     sheets = Sheets(sheet_rows, settings, SAMPLE_KINDS)
-    list_refused(sheets, output)
-    enriched = enrich(sheets.samples_with_cells(SAMPLE_KINDS), libraries, settings)
-    return publish_table(sheets.with_computed_cells(enriched), files.join(output, ENRICHED_SHEETS))
+    list_refused(sheets.refused(), output, settings)
+    return publish_table(enriched_sheet_rows(sheets, libraries), files.join(output, ENRICHED_SHEETS))

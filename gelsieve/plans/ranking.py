@@ -83,7 +83,7 @@ def rank_workbooks(
 ) -> Ranking:
     """Like `rank_table`, for the candidate workbooks that pass and the library workbooks."""
     screen = Screen.load(workbooks.sparkSession, classifier_path, regressor_path)
-    sheets, libraries = open_workbooks(workbooks, ["candidate"], output, settings)
+    sheets, libraries = open_workbooks(workbooks, "candidate", output, settings)
     table = prepare_for_models(sheets.samples(["candidate"]), libraries, output, settings)
     return _predict_and_rank(table, screen, SHEET_ROW, output, settings)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gelsieve.operators.samples import enrich
+from gelsieve.operators.sheet_roles import column_roles
 from gelsieve.operators.sheets import Sheets
 from gelsieve.plans.enrichment import (
     enrich_log_workbooks,
@@ -83,7 +84,7 @@ SHEET_SCHEMA_CHECK_SQL = f"""{WITH_SHEETS}
 
 def sheet_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How training would use each column of each log sheet that passes."""
-    roles = Sheets(read_table(spark, data_dir, "sheet_rows"), kinds=["log"]).column_roles()
+    roles = column_roles(Sheets(read_table(spark, data_dir, "sheet_rows"), kinds=["log"]))
     return roles.select("file_path", "col_no", "column_name", "column_role", "n_filled", "n_numbers")
 
 

@@ -69,7 +69,7 @@ class Settings:
         folds: Number of cross-validation folds.
         seed: Seed of the folds and of the learners.
         model_size: "full" for production ensembles, "quick" for small ones that fit in seconds.
-        parallel_fits: The most MLlib fits that share the cluster when one alone cannot fill it.
+        parallel_fits: The most fits of a task that share the cluster when one alone cannot fill it.
     """
 
     header_row: int = 2

@@ -23,7 +23,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _setup:
-        if context.getCheckpointDir() is None:
+        current = context.getCheckpointDir()
+        if current is None or named and not current.startswith(files.qualified(spark, named)):
             context.setCheckpointDir(named or _local_folder(spark))
     return named or context.getCheckpointDir()
 

@@ -35,6 +35,12 @@ STREAM_SCHEMAS = {
     "workbooks": "file_path string, modified_at timestamp, file_bytes binary",
 }
 
+# A long backlog is worked off in steps, so that a failure loses little.
+DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": 256 * 2**30}
+
+# By default Spark skips a file that arrives with a timestamp a week behind the newest one.
+ANY_FILE_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
@@ -45,8 +51,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One table of the folder as a stream that picks up part files as they are added."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else DEFAULT_BATCH_LIMIT
+    reader = spark.readStream.schema(STREAM_SCHEMAS[name]).options(maxFileAge=ANY_FILE_AGE, **limit)
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(files.join(data_dir, f"{{{name}.parquet}}"))

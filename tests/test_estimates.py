@@ -43,12 +43,13 @@ def test_approximate_cutoffs(result, data_dir):
 
 @pytest.mark.parametrize("query", [formulations.approx_formulation_counts])
 def test_approximate_formulation_counts(result, data_dir):
-    rows = sql_rows("made", data_dir).assign(everything=0)
+    rows = sql_rows("made", data_dir)
     groups = {
         (kind, material_id): keys
-        for kind, column in (("monomer", "a_id"), ("solvent", "c_id"), ("all", "everything"))
+        for kind, column in (("monomer", "a_id"), ("solvent", "c_id"))
         for material_id, keys in rows.groupby(column).formulation_key
     }
+    groups["all", 0] = rows.formulation_key
     assert len(result) == len(groups)
     for found in result.to_pylist():
         keys = groups[found["kind"], found["material_id"]]

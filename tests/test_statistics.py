@@ -17,6 +17,7 @@ from gelsieve.operators.frames import small_frame
 from gelsieve.operators.leaderboard import leaderboard
 from gelsieve.operators.medians import exact_medians
 from gelsieve.operators.ordering import top_rows, with_rank
+from gelsieve.operators.sketches import estimated_formulation_counts
 from gelsieve.queries.folder import DataFolder
 from gelsieve.queries.formulations import REPLICATE_STATS_SQL
 from gelsieve.settings import Settings
@@ -139,3 +140,12 @@ def test_short_ids_collide_as_brute_force_says(spark, awkward_data):
     expected = sorted((key, shared[own]) for key, own in ids.items() if shared[own] > 1)
     found = id_collisions(data.experiments, data.candidates, data.settings)
     assert expected and tuples(found, "formulation_key", "n_keys") == expected
+
+
+def test_a_full_sketch_ignores_repeats_and_order(spark):
+    keys = spark.range(200_000).selectExpr("string(id) AS formulation_key")
+    once, repeated = (
+        estimated_formulation_counts(rows, []).first().approx_formulations
+        for rows in (keys.coalesce(1), keys.union(keys.where("id % 3 = 0")).repartition(5))
+    )
+    assert once == repeated == pytest.approx(200_000, rel=0.03)

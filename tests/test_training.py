@@ -18,7 +18,7 @@ from gelsieve.models.fitted import Screen
 from gelsieve.models.logistic import fit_ridge_logistic
 from gelsieve.models.preprocessing import fit_preprocessing
 from gelsieve.models.selection import CrossValidation
-from gelsieve.models.training import gelling_examples, holdout_predictions, property_examples
+from gelsieve.models.training import fit_screen, gelling_examples, holdout_predictions, property_examples
 from gelsieve.operators.folds import fixed_fold
 from gelsieve.operators.samples import labelled
 from gelsieve.plans.training import ALL_LEARNERS, TrainingPaused, read_summary, train_on_tables
@@ -67,6 +67,13 @@ def test_unrelated_labels_score_near_chance(small_table):
     assert 0.38 < pairwise_auc(*zip(*tuples(held_out, "label", PROBABILITY))) < 0.62
 
 
+def test_a_single_row_is_enough_to_fit_on(small_table):
+    row = small_table.dropna().orderBy("row_id").limit(1)
+    screen = fit_screen(row, learners.QUADRATIC_LOGISTIC, learners.SHALLOW_BOOSTED_REGRESSOR, QUICK, ["vth"])
+    outcomes = screen.score(small_table).selectExpr(f"round({PROBABILITY}) AS gels", "pred_vth")
+    assert tuples(outcomes.distinct()) == tuples(row, "label", "vth")
+
+
 def test_both_logistic_solvers_find_the_same_model(small_table):
     features = Features(("solids", "hsp_dist_b_c"), ("type_pn",))
     preprocessing = fit_preprocessing(labelled(small_table), features, degree=2)

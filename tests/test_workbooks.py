@@ -12,6 +12,7 @@ from gelsieve.errors import InputError
 from gelsieve.functions.cells import MISSING_MARKERS
 from gelsieve.operators.extras import with_flat_extras
 from gelsieve.operators.frames import small_frame
+from gelsieve.operators.sheet_roles import logged_extras, logged_targets
 from gelsieve.operators.sheets import Sheets
 from gelsieve.plans.enrichment import enrich_log_workbooks, ingest_workbooks, republish_sheets
 from gelsieve.queries import sheets, sql, streams
@@ -190,10 +191,12 @@ def test_repeated_and_blank_headers_are_numbered(awkward_sheets):
 
 
 def test_targets_and_extras_come_from_the_passing_logs(awkward_sheets):
-    extras = awkward_sheets.logged_extras()
-    assert awkward_sheets.logged_targets() == ("vth", "toughness")
+    extras = logged_extras(awkward_sheets)
+    assert logged_targets(awkward_sheets) == ("vth", "toughness")
     assert (extras["vth_v"], extras["Cure temp"], extras["Unnamed: 6"]) == (True, False, False)
     assert "HSP_dist_A_C" not in extras
+    with pytest.raises(InputError, match="excluded_features"):
+        logged_extras(awkward_sheets, limit=3)
 
 
 def test_extras_become_csv_columns_without_clashing(awkward_sheets):
