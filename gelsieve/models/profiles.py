@@ -45,20 +45,27 @@ def number_profile(counts: DataFrame) -> DataFrame:
     """From `value_counts`: the exact ``median``, and ``mean`` and ``std`` after filling with it.
 
     ``std`` is that of the population. Moments are taken about the median, which avoids
-    cancellation and gives a constant feature a spread of exactly 0.
+    cancellation, and as shares of the feature's range, which avoids overflow. They are added as
+    decimals, so the order of the rows cannot change a last digit and with it a tree's split.
     """
     # One row per subset and feature.
-    medians = F.broadcast(medians_of_counts(counts.where(F.col("value").isNotNull()), GROUP))
-    n, gap = F.col("n"), F.col("value") - F.col("median")
-    shift = F.sum(n * gap) / F.sum(n)
+    medians = F.broadcast(medians_of_counts(counts.where("value IS NOT NULL"), GROUP))
+
+    def moment(power: int) -> Column:
+        term = f"n * pow(nvl(try_divide(value - median, span), 0), {power})"
+        return F.expr(f"double(sum(try_cast({term} AS DECIMAL(38, 20)))) / sum(n)")
+
+    span, shift = F.col("span"), moment(1)
     return (
         counts.join(medians, GROUP, "left")
-        .groupBy(*GROUP, "median")
+        .withColumn("span", F.col("highest") - F.col("lowest"))
+        .groupBy(*GROUP, "median", "span")
         .agg(
             *_row_counts(),
-            (F.col("median") + shift).alias("mean"),
-            F.sqrt(F.sum(n * gap * gap) / F.sum(n) - shift * shift).alias("std"),
+            (F.col("median") + span * shift).alias("mean"),
+            (span * F.sqrt(moment(2) - shift * shift)).alias("std"),
         )
+        .drop("span")
     )
 
 

@@ -62,10 +62,13 @@ def audit_ids(samples: DataFrame, edits: DataFrame, settings: Settings = DEFAULT
 
 
 def not_superseded(latest: DataFrame, applied: DataFrame) -> DataFrame:
-    """The `latest_edits` that are newer than the edit already applied to their row, if any."""
+    """The `latest_edits` of the rows to which no newer edit has been applied.
+
+    Applying the same edit again is harmless, and restores it if the log was rebuilt meanwhile.
+    """
     marks = applied.select("row_id", F.struct(*EDIT_ORDER).alias("applied"))
-    is_newer = F.col("applied").isNull() | (F.struct(*EDIT_ORDER) > F.col("applied"))
-    return latest.join(marks, "row_id", "left").where(is_newer).drop("applied")
+    is_current = F.col("applied").isNull() | (F.struct(*EDIT_ORDER) >= F.col("applied"))
+    return latest.join(marks, "row_id", "left").where(is_current).drop("applied")
 
 
 def replacement_rows(latest: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gelsieve.functions.statistics import midpoint, sums
@@ -24,32 +24,38 @@ def exact_medians(rows: DataFrame, groups: Sequence[str], column: str) -> DataFr
     """The ``median`` of a column for each group that has a value in it."""
     values = rows.select(*groups, F.col(column).alias("value")).where("value IS NOT NULL")
     counts = values.groupBy(*groups, "value").agg(F.count("*").alias("n"))
-    return sliced_medians(counts, groups)
+    return sliced_medians(counts, groups).select(*groups, "median")
 
 
 def medians_of_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """`sliced_medians` of stored counts, by the built-in aggregate if they are few."""
     if counts.count() > IN_MEMORY_VALUES:
         return sliced_medians(counts, groups)
-    return counts.groupBy(*groups).agg(F.expr("percentile(value, 0.5, n) AS median"))
+    return counts.groupBy(*groups).agg(F.expr("percentile(value, 0.5, n) AS median"), *_extremes())
 
 
 def sliced_medians(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """The ``median`` per group, from one row per group and ``value`` with its frequency ``n``."""
+    """Each group's ``median``, ``lowest`` and ``highest``, from each ``value``'s frequency ``n``."""
     values = checkpointed(with_slice(counts, [*groups, "value"]))
     group = Window.partitionBy(*groups)
-    slices = (
-        values.groupBy(*groups, "slice")
-        .agg(*sums("n"))
-        .withColumns({"n_group": F.sum("n").over(group), "n_below": F.lit(0)})
-    )
+    of_group = {
+        "n_group": F.sum("n").over(group),
+        "lowest": F.min("lowest").over(group),
+        "highest": F.max("highest").over(group),
+        "n_below": F.lit(0),
+    }
+    slices = values.groupBy(*groups, "slice").agg(*sums("n"), *_extremes()).withColumns(of_group)
     middle_slices = _holding_middle(slices, group.orderBy("slice")).drop("n")
     middle_values = _holding_middle(
         values.join(middle_slices, [*groups, "slice"]),
         Window.partitionBy(*groups, "slice").orderBy("value"),
     )
     median = midpoint(F.min("value"), F.max("value"))
-    return middle_values.groupBy(*groups).agg(median.alias("median"))
+    return middle_values.groupBy(*groups, "lowest", "highest").agg(median.alias("median"))
+
+
+def _extremes() -> list[Column]:
+    return [F.min("value").alias("lowest"), F.max("value").alias("highest")]
 
 
 def _holding_middle(parts: DataFrame, in_order: WindowSpec) -> DataFrame:

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gelsieve.concurrency import concurrently
-from gelsieve.models.features import choose_features
 from gelsieve.models.fitted import Screen
 from gelsieve.models.learners import FOREST_CLASSIFIER, FOREST_REGRESSOR
 from gelsieve.models.training import SHEET_ROW, fit_screen
 from gelsieve.operators.samples import accepted_samples, ml_table
-from gelsieve.operators.sheet_roles import logged_extras, logged_targets
+from gelsieve.operators.sheet_roles import logged_targets
 from gelsieve.plans.enrichment import open_workbooks
 from gelsieve.plans.ranking import rank_table, rank_workbooks, screen_grid, shortlist_untested
 from gelsieve.queries.folder import DataFolder
@@ -47,9 +43,8 @@ def rank_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     workbooks, saved = read_table(spark, data_dir, "workbooks"), scratch_folder(spark, "models")
     sheets, libraries = open_workbooks(workbooks, "log", saved)
     table = ml_table(accepted_samples(sheets.samples(["log"])), libraries)
-    targets, extras = concurrently(spark, [partial(logged_targets, sheets), partial(logged_extras, sheets)])
     forests = (FOREST_CLASSIFIER, FOREST_REGRESSOR)
-    screen = fit_screen(table, *forests, QUICK, targets, choose_features(extras), SHEET_ROW)
+    screen = fit_screen(table, *forests, QUICK, logged_targets(sheets), row_key=SHEET_ROW)
     ranking = rank_workbooks(workbooks, *screen.save(spark, saved), scratch_folder(spark, "ranking"))
     return ranking.rows.select(*SHEET_ROW, *RANKING_COLUMNS)
 

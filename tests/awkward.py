@@ -28,6 +28,7 @@ ODD_TEXTS = [
     "it's ${here}",
     "#first",
     "null",
+    "\ufeffmark\x00inside",
     "￮",
     "\U0001f9ea",
     "é",

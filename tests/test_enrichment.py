@@ -165,15 +165,19 @@ def test_late_and_repeated_edits_change_nothing(spark, materials, tmp_path):
     newer = [(1, 1, 5, "11"), (2, 2, 5, None), (3, 4, 5, "999"), (4, 50, 5, "12")]
     older = [(5, 1, 2, "1"), (6, 2, 2, "2"), (7, 4, 2, "3")]
     expected = [(1, 1, 11.0), (5, None, 100.0), (6, None, 0.0), (50, 4, 12.0)]
-    for delivery in (newer, older + newer):
-        merged = merge_edits(edits(spark, *delivery), materials, output)
-        assert tuples(merged, "row_id", "edit_id", "solids") == expected
+
+    def merged(delivery):
+        log = merge_edits(edits(spark, *delivery), materials, output)
+        return tuples(log, "row_id", "edit_id", "solids")
+
+    assert merged(newer) == merged(older) == expected
     assert len(versions(spark, f"{output}/enriched")) == 2
+    assert merged(older + newer) == expected
     quarantine = read_published(spark, f"{output}/quarantined_edits")
     assert tuples(quarantine, "edit_id", "fault") == [(3, "solids_range")]
 
-    revived = merge_edits(edits(spark, (8, 2, 9, "13")), materials, output)
-    assert (2, 8, 13.0) in tuples(revived, "row_id", "edit_id", "solids")
+    enrich_table(typed_in(spark, LOG), materials, output)
+    assert merged([*newer, (8, 2, 9, "13")]) == sorted([*expected, (2, 8, 13.0)])
 
 
 def test_a_second_library_refresh_changes_nothing(spark, materials, tmp_path):

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from gelsieve.errors import InputError
 from gelsieve.models.features import Features, choose_features, table_features
-from gelsieve.models.preprocessing import INPUTS, Preprocessing, fit_on_subsets, fit_preprocessing
+from gelsieve.models.preprocessing import (
+    INPUTS,
+    Preprocessing,
+    fit_numbers,
+    fit_on_subsets,
+    fit_preprocessing,
+)
 from gelsieve.models.terms import with_terms
 from gelsieve.models.vocabulary import fit_vocabularies
 from gelsieve.operators import medians
@@ -88,6 +94,15 @@ def test_each_subset_learns_from_its_own_rows_only(training, monkeypatch, in_mem
     assert nothing.size == 0
 
 
+def test_statistics_are_identical_in_any_row_order_and_survive_huge_values(spark, many_partitions):
+    rows = spark.range(5_000).selectExpr("sin(id) AS wave", "if(id = 0, 1e200, 0.5D) AS spike")
+    first, second = (
+        fit_numbers(layout, rows.columns, [F.lit(True)]) for layout in (rows, rows.repartition(3))
+    )
+    assert first == second
+    assert first[0]["spike"].std == pytest.approx(1e200 * np.std([1] + [0] * 4_999))
+
+
 def test_an_extra_sheet_column_never_reads_the_outcome_of_the_same_name(spark):
     schema = "label int, ratio double, extra_cells array<struct<column_name:string,cell:string>>"
     rows = small_frame(spark, [(1, 0.5, [("label", "7"), ("ratio", "9")]), (1, 0.5, [])], schema)
