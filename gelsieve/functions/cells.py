@@ -67,7 +67,8 @@ def any_filled(cells: str) -> Column:
 def filled_cell(cells: str, position: str) -> Column:
     """The unchanged text at a position of an array of cells, or null if it is missing."""
     cell = f"get({quoted(cells)}, {quoted(position)})"
-    return F.expr(f"if({cell} IN ({_MARKERS}), NULL, {cell})")
+    # The eleventh entry makes Spark use a hash set instead of generating a comparison per marker.
+    return F.expr(f"if({cell} IN ({_MARKERS}, NULL), NULL, {cell})")
 
 
 def named_cells(cells: str, places: str) -> Column:

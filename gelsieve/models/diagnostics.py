@@ -71,14 +71,15 @@ def boosting_curve(
     (ensemble,) = fitted.by_target.values()
 
     rows = split.predictions(fitted).select("label", "held_out", INPUTS)
-    log_odds = []
+    log_odds = [F.lit(0.0)]
     for index, (tree, weight) in enumerate(zip(ensemble.trees, ensemble.treeWeights)):
-        rows = tree.setFeaturesCol(INPUTS).setPredictionCol(f"tree_{index}").transform(rows)
+        column = f"after_tree_{index}"
+        stepped = tree.setFeaturesCol(INPUTS).setPredictionCol(column).transform(rows)
         # MLlib boosts half the log odds.
-        step = F.col(f"tree_{index}") * (2 * weight)
-        log_odds.append(log_odds[-1] + step if log_odds else step)
-    staged = rows.select("label", "held_out", F.posexplode(F.array(*log_odds)).alias("tree", "score"))
-    counts = checkpointed(score_counts(staged, ["tree", "held_out"]))
+        rows = stepped.withColumn(column, log_odds[-1] + F.col(column) * (2 * weight))
+        log_odds.append(F.col(column))
+    prefixes = F.posexplode(F.array(*log_odds[1:])).alias("tree", "score")
+    counts = checkpointed(score_counts(rows.select("label", "held_out", prefixes), ["tree", "held_out"]))
 
     positives, negatives, score = F.col("n_positive"), F.col("n_negative"), F.col("score")
 

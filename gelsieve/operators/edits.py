@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gelsieve.operators.frames import last_per_key, stack
+from gelsieve.operators.frames import last_per_key, stack, with_columns_once
 from gelsieve.operators.libraries import Libraries
 from gelsieve.operators.samples import enrich, parse_samples, with_distances, with_measured_score
 from gelsieve.schema import DISTANCES
@@ -98,4 +98,4 @@ def refresh_distances(
 
     is_moved = reduce(or_, (moved(F.col(old), F.col(new)) for new, old in OLD_DISTANCES.items()))
     refreshed = with_distances(enriched.withColumnsRenamed(OLD_DISTANCES), libraries, settings)
-    return refreshed.withColumn("is_moved", is_moved)
+    return with_columns_once(refreshed, {"is_moved": is_moved})

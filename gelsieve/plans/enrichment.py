@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from gelsieve.concurrency import concurrently
 from gelsieve.errors import InputError
-from gelsieve.functions.cells import to_number
 from gelsieve.operators.extras import with_flat_extras
 from gelsieve.operators.libraries import Libraries, split_by_kind
 from gelsieve.operators.samples import (
@@ -128,8 +127,7 @@ def ingest_workbooks(workbooks: DataFrame, output: str, settings: Settings = DEF
 def stack_log_sheets(sheet_rows: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Save all log sheets that have the required columns as one raw log, faults and all."""
     sheets = Sheets(sheet_rows, settings, ["log"])
-    numbers = {name: to_number(name) for name in settings.targets}
-    stacked = sheets.samples(["log"], validated=False).withColumns(numbers)
+    stacked = sheets.samples(["log"], validated=False)
     return publish_all(output, {RAW_LOG: stacked, REFUSED: sheets.lacking_columns()})[RAW_LOG]
 
 

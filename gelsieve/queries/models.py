@@ -24,7 +24,7 @@ from gelsieve.operators.frames import small_frame, with_absent_as_null
 from gelsieve.operators.leaderboard import CLASSIFIER_REPORT, REGRESSOR_REPORT
 from gelsieve.plans.training import TrainingPaused, train_on_tables, train_on_workbooks
 from gelsieve.queries.folder import DataFolder
-from gelsieve.schema import PREDICTED_LABEL, PROBABILITY, PROPERTY_NAMES, predicted
+from gelsieve.schema import PREDICTED_LABEL, PROBABILITY, predicted
 from gelsieve.settings import DEFAULTS, QUICK, Settings
 from gelsieve.sources import files
 from gelsieve.sources.scratch import scratch_folder
@@ -52,7 +52,7 @@ def _gelling(spark: SparkSession, data_dir: str) -> Examples:
 
 
 def _properties(spark: SparkSession, data_dir: str) -> Examples:
-    return property_examples(DataFolder(spark, data_dir).experiment_table, PROPERTY_NAMES)
+    return property_examples(DataFolder(spark, data_dir).experiment_table, QUICK.targets)
 
 
 def _classified(examples: Examples, learner: Learner, settings: Settings = QUICK) -> DataFrame:

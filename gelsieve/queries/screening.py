@@ -41,7 +41,7 @@ def predict_and_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the candidate workbooks, ranked with models saved from the log workbooks."""
     workbooks, saved = read_table(spark, data_dir, "workbooks"), scratch_folder(spark, "models")
-    sheets, libraries = open_workbooks(workbooks, "log", saved)
+    sheets, libraries = open_workbooks(workbooks, "log", saved, QUICK)
     table = ml_table(accepted_samples(sheets.samples(["log"])), libraries)
     forests = (FOREST_CLASSIFIER, FOREST_REGRESSOR)
     screen = fit_screen(table, *forests, QUICK, logged_targets(sheets), row_key=SHEET_ROW)
