@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gelsieve.functions.literals import quoted
+
 
 def midpoint(low: Column, high: Column) -> Column:
     """The mean of two doubles, without overflow."""
@@ -17,6 +19,15 @@ def sorted_median(values: Column) -> Column:
     return midpoint(values[F.shiftright(size - 1, 1)], values[F.shiftright(size, 1)])
 
 
+def variance(column: str) -> Column:
+    """Aggregate: the population variance, exactly 0 for equal values.
+
+    ``var_pop`` alone leaves a rounding residue when it merges the results of several tasks.
+    """
+    value = quoted(column)
+    return F.expr(f"if(min({value}) = max({value}), 0, var_pop({value}))")
+
+
 def label_counts() -> list[Column]:
     """Aggregates ``n_samples``, ``n_labelled`` and ``n_formed`` over samples."""
     return [

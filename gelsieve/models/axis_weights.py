@@ -29,7 +29,9 @@ COEFFICIENTS = ("intercept", "weight_dd", "weight_dp", "weight_dh")
 # Squared coordinate differences are divided by this to bring them near 1.
 GAP_SCALE = 100.0
 
-# A family has converged when no coefficient would move by more than this.
+# A family has converged when no coefficient would move by more than this share of its own size
+# plus its unit, the amount that shifts some row's log odds by 1. A plain absolute limit would stop
+# too early, because one far outlier keeps the first steps tiny.
 TOLERANCE = 1e-5
 MAX_STEPS = 200
 
@@ -45,13 +47,15 @@ def fit_axis_weights(samples: DataFrame, libraries: Libraries) -> DataFrame:
     pairs = checkpointed(_pair_outcomes(samples, libraries))
     positives, negatives = F.col("n_positive"), F.col("n_negative")
     flat = [F.lit(0.0)] * (_WIDTH - 1)
+    units = (1 / F.greatest(F.max(F.col("inputs")[index]), F.lit(1.0)) for index in range(_WIDTH))
     families = checkpointed(
         pairs.groupBy("b_name")
-        .agg(*sums("n_positive", "n_negative"))
+        .agg(*sums("n_positive", "n_negative"), F.array(*units).alias("units"))
         .where((positives > 0) & (negatives > 0))
         .select(
             "b_name",
             F.struct((positives + negatives).alias("n_rows"), positives).alias("sizes"),
+            "units",
             F.array(F.log(positives / negatives), *flat).alias("weights"),
             F.array(F.lit(0.0), *flat).alias("step"),
             F.lit(float("inf")).alias("loss"),
@@ -60,7 +64,8 @@ def fit_axis_weights(samples: DataFrame, libraries: Libraries) -> DataFrame:
     count, name_bytes = families.agg(F.count("*"), F.sum(F.octet_length("b_name"))).first()
     are_few = count <= BROADCAST_FAMILIES and (name_bytes or 0) <= BROADCAST_NAME_BYTES
     slopes = _slopes_at_trial()
-    is_moving = F.exists("step", lambda change: F.abs(change) > TOLERANCE)
+    limits = F.zip_with("weights", "units", lambda weight, unit: TOLERANCE * (F.abs(weight) + unit))
+    is_moving = F.array_max(F.zip_with("step", limits, lambda change, limit: F.abs(change) > limit))
     for _ in range(MAX_STEPS):
         state = F.broadcast(families) if are_few else families
         measured = lookup_join(pairs, state, "b_name", "inner").groupBy(*families.columns)

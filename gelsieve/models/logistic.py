@@ -8,7 +8,7 @@ inputs go to L-BFGS after all. Both give an ordinary MLlib model.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -45,12 +45,19 @@ def fit_ridge_logistic(
             featuresCol=INPUTS, regParam=1 / n_rows, standardization=False, maxIter=max_iterations
         ).fit(preprocessing.with_inputs(rows))
 
+    # Centring only moves the intercept, and keeps terms that hardly vary from drowning the penalty.
     design, expand = preprocessing.for_numpy(rows, "label")
+    centre = np.zeros(n_inputs)
+    centre[: preprocessing.numeric_size] = np.divide(preprocessing.terms.means, preprocessing.terms.divisors)
+
+    def centred(batch: pa.RecordBatch) -> np.ndarray:
+        return expand(batch) - centre
+
     penalised = np.append(np.ones(n_inputs), 0.0)
     weights, step, lowest_loss = np.zeros(n_inputs + 1), np.zeros(n_inputs + 1), np.inf
     for _ in range(max_iterations):
         trial = weights + step
-        loss, gradient, curvature = _loss_and_slopes(design, expand, trial)
+        loss, gradient, curvature = _loss_and_slopes(design, centred, trial)
         loss += trial @ (penalised * trial) / 2
         if not loss <= lowest_loss:
             step = step / 2
@@ -59,7 +66,8 @@ def fit_ridge_logistic(
         step = -np.linalg.solve(curvature + np.diag(penalised), gradient)
         if -gradient @ step < TOLERANCE * n_rows:
             break
-    return _as_mllib_model(weights + step)
+    *coefficients, intercept = weights + step
+    return _as_mllib_model(coefficients, intercept - centre @ coefficients)
 
 
 def _loss_and_slopes(
@@ -93,11 +101,11 @@ def _loss_and_slopes(
     return sums[0, 0], sums[1], sums[2:]
 
 
-def _as_mllib_model(weights: np.ndarray) -> LogisticRegressionModel:
+def _as_mllib_model(coefficients: Sequence[float], intercept: float) -> LogisticRegressionModel:
     model = LogisticRegressionModel._create_from_java_class(
         "org.apache.spark.ml.classification.LogisticRegressionModel",
         "ridge_logistic",
-        Vectors.dense(weights[:-1]),
-        float(weights[-1]),
+        Vectors.dense(coefficients),
+        float(intercept),
     )
     return model.setFeaturesCol(INPUTS)

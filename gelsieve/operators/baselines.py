@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gelsieve.functions.statistics import class_counts, sums
+from gelsieve.functions.statistics import class_counts, sums, variance
 from gelsieve.operators.frames import as_rows, named, small_frame
 from gelsieve.operators.metrics import (
     classification_metrics,
@@ -94,7 +94,7 @@ def mean_baseline_metrics(
     per_property = (
         F.struct(
             F.lit(name).alias("property"),
-            F.var_pop(name).alias("variance"),
+            variance(name).alias("variance"),
             *named(_value_totals(F.col(name))),
         )
         for name in settings.targets

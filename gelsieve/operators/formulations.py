@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gelsieve.functions.score import best_scored
-from gelsieve.functions.statistics import label_counts, sorted_median
+from gelsieve.functions.statistics import label_counts, sorted_median, variance
 from gelsieve.operators.frames import as_rows, lookup_join, stack
 from gelsieve.operators.medians import exact_medians
 from gelsieve.operators.samples import with_formulation_id, with_measured_score
@@ -115,7 +115,7 @@ def replicate_spread(
     moments = [
         F.count("*").alias("n_readings"),
         F.avg("value").alias("mean_value"),
-        F.stddev_pop("value").alias("std_value"),
+        F.sqrt(variance("value")).alias("std_value"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     ]

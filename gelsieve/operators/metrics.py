@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gelsieve.functions.statistics import class_counts, f1_score, sums
+from gelsieve.functions.statistics import class_counts, f1_score, sums, variance
 from gelsieve.operators.frames import as_rows, lookup_join
 from gelsieve.operators.ordering import with_slice
 from gelsieve.schema import GEL_THRESHOLD, predicted
@@ -90,11 +90,10 @@ def classification_metrics(counts: DataFrame, groups: Sequence[str]) -> DataFram
     return totals.withColumns(confusion_metrics()).drop(*outcomes)
 
 
-def error_metrics(mean_squared_error: Column, variance: Column) -> list[Column]:
+def error_metrics(mean_squared_error: Column, actual_variance: Column) -> list[Column]:
     """``r2`` and ``rmse``. Against constant values R2 is 1 for a perfect fit and 0 otherwise."""
-    r2 = F.when(variance > 0, 1 - F.try_divide(mean_squared_error, variance)).otherwise(
-        (mean_squared_error == 0).cast("double")
-    )
+    is_perfect = (mean_squared_error == 0).cast("double")
+    r2 = F.coalesce(1 - F.try_divide(mean_squared_error, actual_variance), is_perfect)
     return [r2.alias("r2"), F.sqrt(mean_squared_error).alias("rmse")]
 
 
@@ -110,7 +109,7 @@ def regression_metrics(
     return (
         predictions.select(*groups, pairs)
         .groupBy(*groups, "property")
-        .agg(F.count("*").alias("n_test"), *error_metrics(F.avg(error * error), F.var_pop("actual")))
+        .agg(F.count("*").alias("n_test"), *error_metrics(F.avg(error * error), variance("actual")))
     )
 
 

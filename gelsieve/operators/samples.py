@@ -38,7 +38,7 @@ from gelsieve.schema import (
     REQUIRED_SAMPLE_COLUMNS,
     SETTING_FAULTS,
 )
-from gelsieve.settings import DEFAULTS, Settings
+from gelsieve.settings import COMPUTED_HEADERS, DEFAULTS, Settings
 
 FAULT_DESCRIPTIONS = {
     "bad_ratio": "a ratio that is not a number",
@@ -51,7 +51,8 @@ def _with_fault(raw: DataFrame, settings: Settings) -> DataFrame:
     """The raw columns plus the material IDs, ``_ratio``, ``_solids`` and ``fault``."""
     # An enriched table is valid input too: its parsed columns stand in for the typed cells.
     stand_ins = {**dict(zip(LIBRARY_KINDS, MATERIAL_KEYS)), "formable": "label"}
-    named = with_canonical_names(with_canonical_names(raw, settings.sample_headers()), stand_ins)
+    headed = with_canonical_names(raw, settings.sample_headers() | COMPUTED_HEADERS)
+    named = with_canonical_names(headed, stand_ins)
     require_columns(named, REQUIRED_SAMPLE_COLUMNS, "sample")
     parsed = {material.key: to_id(material.kind) for material in MATERIALS}
     parsed |= {"_ratio": to_number("ratio"), "_solids": to_number("solids")}

@@ -97,6 +97,13 @@ def test_enriching_twice_changes_nothing(spark, materials):
     assert first[0]["Lot no. `1`"] == "a"
 
 
+def test_stale_computed_columns_are_replaced_under_their_sheet_headers_too(spark, materials):
+    log = typed_in(spark, LOG)
+    stale = log.withColumns(dict.fromkeys(["P_solids_r2", "HSP_dist_A_C"], F.lit("todo")))
+    fresh, refreshed = enrich(log, materials), enrich(stale, materials)
+    assert sorted(refreshed.dtypes) == sorted(fresh.dtypes)
+
+
 def test_the_library_replaces_a_column_of_the_same_name(spark, materials):
     samples = accepted_samples(typed_in(spark, LOG).withColumn("a_mw", F.lit("typed by hand")))
     assert tuples(ml_table(samples, materials), "sample_id", "a_mw")[0] == ("h1", 72.06)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gelsieve.operators import metrics
+from gelsieve.operators.baselines import mean_baseline_metrics
 from gelsieve.operators.folds import balanced_weight, with_shuffled_fold
 from gelsieve.operators.formulations import id_collisions, replicate_spread
 from gelsieve.operators.frames import small_frame
@@ -20,6 +21,7 @@ from gelsieve.operators.ordering import top_rows, with_rank
 from gelsieve.operators.sketches import estimated_formulation_counts
 from gelsieve.queries.folder import DataFolder
 from gelsieve.queries.formulations import REPLICATE_STATS_SQL
+from gelsieve.schema import Property, predicted
 from gelsieve.settings import Settings
 from tests.comparing import assert_same_table, pairwise_auc, run_sql, tuples
 
@@ -104,6 +106,22 @@ def test_regression_metrics_of_a_known_case(spark):
     assert tuples(constants, "property", "r2") == [("hit", 1.0), ("miss", 0.0)]
 
 
+def test_equal_values_have_no_spread_however_they_are_partitioned(spark):
+    settings = Settings(properties=tuple(Property(f"p{k}", f"P{k}") for k in range(1, 10)))
+    constants = {name: F.lit(k / 10 + 0.003) for k, name in enumerate(settings.targets)}
+    misses = {predicted(name): F.lit(5.0) for name in settings.targets}
+    rows = (
+        spark.range(343, numPartitions=7)
+        .selectExpr("'one' AS formulation_key", "1L AS b_id", "int(id % 5) AS fold")
+        .withColumns(constants | misses)
+    )
+    spread = replicate_spread(rows, settings, in_memory=10)
+    exact = mean_baseline_metrics(rows, {"polymer_mean": "b_id"}, settings)
+    assert set(tuples(metrics.regression_metrics(rows, [], settings.targets), "r2")) == {(0,)}
+    assert set(tuples(spread, "std_value")) == {(0,)}
+    assert set(tuples(exact, "r2", "rmse")) == {(1, 0)}
+
+
 def test_failed_models_rank_last_and_ties_go_by_name(spark):
     folds = {"b": (0.1, 0.2, 0.3), "a": (0.3, 0.2, 0.1), "nan": (1, 1, np.nan), "short": (1, 1)}
     rows = [(model, r2) for model, values in folds.items() for r2 in values]

@@ -16,16 +16,22 @@ from gelsieve.models.diagnostics import boosting_curve
 from gelsieve.models.features import Features
 from gelsieve.models.fitted import Screen
 from gelsieve.models.logistic import fit_ridge_logistic
-from gelsieve.models.preprocessing import fit_preprocessing
+from gelsieve.models.preprocessing import INPUTS, fit_preprocessing
 from gelsieve.models.selection import CrossValidation
-from gelsieve.models.training import fit_screen, gelling_examples, holdout_predictions, property_examples
+from gelsieve.models.training import (
+    fit_model,
+    fit_screen,
+    gelling_examples,
+    holdout_predictions,
+    property_examples,
+)
 from gelsieve.operators.folds import fixed_fold
 from gelsieve.operators.samples import labelled
 from gelsieve.plans.training import ALL_LEARNERS, TrainingPaused, read_summary, train_on_tables
 from gelsieve.schema import PROBABILITY, PROPERTY_NAMES
 from gelsieve.settings import DEFAULTS, QUICK
 from gelsieve.sources.outputs import versions
-from tests.comparing import pairwise_auc, tuples
+from tests.comparing import pairwise_auc, ridge_logistic, tuples
 
 TWO_FOLDS = replace(QUICK, folds=2)
 CONTENDERS = (
@@ -86,6 +92,17 @@ def test_both_logistic_solvers_find_the_same_model(small_table):
     assert newton.intercept == pytest.approx(wide.intercept, abs=0.01)
 
 
+def test_large_features_that_hardly_vary_do_not_upset_the_logistic_fit(small_table):
+    one_batch = small_table.withColumns({"b_mw": F.lit(7e7), "a_mw": F.expr("1e9D + solids")})
+    examples = gelling_examples(one_batch, Features(("b_mw", "a_mw", "hsp_dist_b_c"), ()))
+    model = fit_model(examples, learners.QUADRATIC_LOGISTIC, DEFAULTS)
+    rows = model.predict_inputs(model.preprocessing.with_inputs(examples.rows))
+    vectors, labels, chances = zip(*rows.select(INPUTS, "label", PROBABILITY).collect())
+    inputs = np.array([vector.toArray() - vectors[0].toArray() for vector in vectors])
+    weights = ridge_logistic(inputs, np.array(labels))
+    np.testing.assert_allclose(chances, 1 / (1 + np.exp(-weights[0] - inputs @ weights[1:])), atol=1e-4)
+
+
 def test_the_boosting_curve_evaluates_each_prefix_of_the_model(small_table):
     learner = replace(learners.DEEP_BOOSTED_CLASSIFIER, full={"maxIter": 2, "maxDepth": 2}, quick={})
     curve = boosting_curve(small_table, learner, 3, fixed_fold() == 0, QUICK).orderBy("round_no").collect()

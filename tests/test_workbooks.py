@@ -38,7 +38,7 @@ FIRST_TAB = """
 <row r="5">
   <c r="C5" t="b"><v>1</v></c><c t="str"><f>LOWER("P")</f><v>p</v></c><c><f>1+1</f></c>
 </row>
-<row><c t="inlineStr"><is><t>a_x000D_b_x005F_x0041_</t></is></c></row>"""
+<row><c t="inlineStr"><is><t>a_x000D_b_x005F_x0041_</t></is></c><c t="b"><v>false</v></c></row>"""
 TWO_TABS = workbook_of_xml({"Data": FIRST_TAB, "Other": "<row><c><v>9</v></c></row>"}, SHARED)
 
 
@@ -77,6 +77,7 @@ def test_every_kind_of_cell_is_decoded(spark):
         (5, 3, None, 1.0),
         (5, 4, "p", None),
         (6, 1, "a\rb_x0041_", None),
+        (6, 2, None, 0.0),
     ]
 
 
