@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,12 +18,13 @@ def concurrently(
 ) -> list[T]:
     """Run the actions, at most ``limit`` at a time, and return their results in order.
 
-    Each inherits the caller's job group and tags, so cancelling the caller cancels them too.
-    When an error surfaces, the actions that have not started are dropped.
+    Each inherits the caller's scratch scope, job group and tags, so cancelling the caller cancels
+    them too. When an error surfaces, the actions that have not started are dropped.
     """
     targets = [inheritable_thread_target(spark)(action) for action in actions]
     pool = ThreadPoolExecutor(max_workers=limit or max(1, len(targets)))
     try:
-        return [future.result() for future in [pool.submit(target) for target in targets]]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
+        return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

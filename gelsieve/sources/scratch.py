@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,7 @@ from gelsieve.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,10 +40,23 @@ def _local_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in the shared folder that lasts until the application ends."""
+    """A new folder in the shared folder. It lasts until its `scratch_scope` or the application ends."""
+    if scope := _scope.get():
+        return files.make_unique_folder(spark, scope, purpose)
     return files.make_temporary_folder(spark, shared_folder(spark), purpose)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders and staged tables that are made inside the block when it ends."""
+    with files.temporary_folder(spark, shared_folder(spark), "scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage. Partitions and row order are kept."""
     shared_folder(rows.sparkSession)
@@ -52,7 +69,11 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, the table allows column pruning and has a measured size, from which Spark
     decides whether a join may broadcast it.
     """
-    spark = rows.sparkSession
-    path = files.join(scratch_folder(spark, purpose), "rows")
+    return staged_in(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def staged_in(rows: DataFrame, folder: str) -> DataFrame:
+    """Like `staged`, in a scratch folder made earlier, so that the table can outlast a scope."""
+    path = files.join(folder, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(files.escape_glob(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.escape_glob(path))
