@@ -24,6 +24,14 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A lower-case name for a working column, lengthened until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows, such as one per model, as a local relation that needs no Python workers."""
     fields = StructType.fromDDL(schema)
@@ -87,8 +95,9 @@ def lookup_join(
     # Equal values hash alike only if they have the same type.
     types = dict(lookup.dtypes)
     typed_keys = ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in keys)
-    left, right = (side.selectExpr("*", f"xxhash64({typed_keys}) _hash") for side in (rows, lookup))
-    return left.join(right, ["_hash", *keys], how).drop("_hash")
+    hashed = unused_name(rows, "_hash")
+    left, right = (side.selectExpr("*", f"xxhash64({typed_keys}) {hashed}") for side in (rows, lookup))
+    return left.join(right, [hashed, *keys], how).drop(hashed)
 
 
 def first_per_key(
