@@ -7,6 +7,7 @@ left open at the end are merged with those of neighbouring tasks. Only those lef
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, batched, chain, count
@@ -49,6 +50,13 @@ class Piece(NamedTuple):
     doc_tokens: int
     token_ids: bytes
 
+    def cut(self, length: int) -> tuple[Piece, Piece]:
+        head, tail = self.token_ids[: length * ID_BYTES], self.token_ids[length * ID_BYTES :]
+        return (
+            self._replace(length=length, token_ids=head),
+            self._replace(start=self.start + length, length=self.length - length, token_ids=tail),
+        )
+
 
 class OpenWindows:
     """A fixed number of windows that are being filled."""
@@ -58,61 +66,85 @@ class OpenWindows:
         self.windows: list[list[Piece]] = [[] for _ in range(number)]
         self.rooms = [(capacity, slot) for slot in range(number)]
 
-    def place(self, pieces: Iterable[Piece]) -> Iterator[list[Piece]]:
-        """Put each piece where it leaves the least room, and yield the windows that this closes."""
+    def place(self, pieces: Iterable[Piece], max_room: int) -> Iterator[list[Piece]]:
+        """Put each piece where it leaves the least room, and yield the windows that are finished.
+
+        None is yielded with more than ``max_room`` left: it first takes the head of the waiting piece.
+        """
         for piece in pieces:
             if piece.length == self.capacity:
                 yield [piece]
                 continue
-            best = bisect_left(self.rooms, (piece.length, 0))
-            if best < len(self.rooms):
-                room, slot = self.rooms.pop(best)
-            else:
-                room, slot = self.capacity, self.rooms.pop(0)[1]
-                yield self._close(slot)
-            self.windows[slot].append(piece)
-            if room == piece.length:
-                yield self._close(slot)
-            insort(self.rooms, (room - piece.length or self.capacity, slot))
+            if piece.length > self.rooms[-1][0]:
+                if (least_room := self.rooms[0][0]) > max_room:
+                    head, piece = piece.cut(least_room)
+                    self._put(head)
+                yield self._close_fullest()
+            self._put(piece)
+        while self.rooms[0][0] <= max_room:
+            yield self._close_fullest()
+
+    def squeeze(self, pieces: Iterable[Piece]) -> None:
+        """Place pieces that fit in sum, closing no window. One that fits nowhere is cut to the widest gaps."""
+        for piece in pieces:
+            while piece.length > (most_room := self.rooms[-1][0]):
+                head, piece = piece.cut(most_room)
+                self._put(head)
+            self._put(piece)
 
     def leftovers(self) -> Iterator[list[Piece]]:
         yield from filter(None, self.windows)
 
-    def _close(self, slot: int) -> list[Piece]:
+    def _put(self, piece: Piece) -> None:
+        room, slot = self.rooms.pop(bisect_left(self.rooms, (piece.length, 0)))
+        self.windows[slot].append(piece)
+        insort(self.rooms, (room - piece.length, slot))
+
+    def _close_fullest(self) -> list[Piece]:
+        _, slot = self.rooms.pop(0)
         window, self.windows[slot] = self.windows[slot], []
+        insort(self.rooms, (self.capacity, slot))
         return window
 
 
 def pack_documents(
-    docs: DataFrame, encoder: Encoder, capacity: int = 4096, open_windows: int = 128, merged_tasks: int = 8
+    docs: DataFrame,
+    encoder: Encoder,
+    capacity: int = 4096,
+    open_windows: int = 128,
+    merged_tasks: int = 8,
+    max_padding: float = 0.02,
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens``, ``padding``, ``token_ids`` and ``pieces``.
 
     ``token_ids`` holds little-endian unsigned 32-bit IDs without the padding, which fills a sequence
     up to ``capacity`` unless its length is a power of two. ``pieces`` says which part of which
-    document lies at which ``offset``. Only a document longer than ``capacity`` is cut: into full
-    sequences and one remainder. The leftovers of ``merged_tasks`` tasks are packed anew together,
-    longest piece first, so no task holds more than ``merged_tasks * open_windows`` windows.
+    document lies at which ``offset``. A document longer than ``capacity`` is cut into full
+    sequences and a remainder. Others stay whole unless a sequence would be left with more than the
+    share ``max_padding`` unused. The leftovers of ``merged_tasks`` tasks are packed anew, longest
+    piece first, into the fewest windows, so no task holds more than ``merged_tasks * open_windows``.
 
     Only ``doc_id`` and ``text`` are read. A null or empty text is just the end ID, and a null
     ``doc_id`` is carried along. Repeated rows are each packed. An empty table gives no sequence.
     """
-    if min(capacity, open_windows, merged_tasks) < 1:
-        raise ValueError("capacity, open_windows and merged_tasks must be positive")
+    if min(capacity, open_windows, merged_tasks) < 1 or not 0 <= max_padding < 1:
+        raise ValueError("The sizes must be positive, and max_padding at least 0 and below 1")
 
     def pack_task(batches: Batches) -> Batches:
         windows = OpenWindows(open_windows, capacity)
         ids = count(TaskContext.get().partitionId() << _COUNT_BITS)
-        yield from _as_batches(windows.place(_cut(batches, encoder, capacity)), ids, is_leftover=False)
+        finished = windows.place(_cut(batches, encoder, capacity), int(max_padding * capacity))
+        yield from _as_batches(finished, ids, is_leftover=False)
         yield from _as_batches(windows.leftovers(), ids, is_leftover=True)
 
     def merge(leftovers: pa.Table) -> pa.Table:
         rows = leftovers.sort_by("sequence_id").to_pylist()
         pieces = sorted(chain.from_iterable(map(_pieces_of, rows)), key=lambda piece: -piece.length)
-        windows = OpenWindows(len(rows), capacity)
+        windows = OpenWindows(math.ceil(sum(piece.length for piece in pieces) / capacity), capacity)
+        windows.squeeze(pieces)
         # Leftovers are the last windows of their task, so the IDs from the highest on are free.
         ids = count(rows[-1]["sequence_id"])
-        merged = _as_batches(chain(windows.place(pieces), windows.leftovers()), ids, is_leftover=False)
+        merged = _as_batches(windows.leftovers(), ids, is_leftover=False)
         return pa.Table.from_batches(merged, _WINDOW_SCHEMA)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
