@@ -15,3 +15,7 @@ class BadSettingError(InputError):
 
 class TooFewRowsError(InputError):
     """There are not enough rows to fit or cross-validate a model."""
+
+
+class NotConvergedError(InputError):
+    """A fit used up its iterations without reaching the minimum."""

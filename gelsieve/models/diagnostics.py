@@ -65,9 +65,9 @@ def boosting_curve(
 
     The model is fitted once, and one pass over the rows evaluates all of its prefixes.
     """
-    shortened = replace(learner, full={**learner.full, "maxIter": rounds}, quick={})
-    (split,) = make_splits(gelling_examples(table).stored(), [~held_out], settings)
-    fitted = split.fit(shortened)
+    shortened = replace(settings, learner_sizes={learner.name: {"trees": rounds}})
+    (split,) = make_splits(gelling_examples(table).stored(), [~held_out], shortened)
+    fitted = split.fit(learner)
     (ensemble,) = fitted.by_target.values()
 
     rows = split.predictions(fitted).select("label", "held_out", INPUTS)

@@ -1,9 +1,9 @@
-"""The learners that compete in a training run, each at a full and at a quick size."""
+"""The learners that compete in a training run, at sizes from quick to full."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator, Model
@@ -28,6 +28,12 @@ CLASS_WEIGHT = "class_weight"
 # MLlib grows no tree deeper than this.
 DEEPEST = 30
 
+_WORKING_FOREST = {"numTrees": 50, "maxDepth": 10}
+_WORKING_ROUNDS = {"maxIter": 30}
+
+# Rows remember their nodes, so the growing trees are not sent to the tasks again on every pass.
+_FOREST_EXECUTION = {"cacheNodeIds": True, "checkpointInterval": 20, "maxMemoryInMB": 512}
+
 
 class TrainingData(NamedTuple):
     """Training rows: input vectors at degree one, and features still to be expanded at two."""
@@ -43,7 +49,7 @@ class Learner:
 
     Attributes:
         full: Parameters at production size.
-        quick: Those that differ at the quick size. Fewer boosting rounds take longer steps.
+        quick: The number and depth of the trees at the quick size.
         degree: 1 for standardised features, 2 for scaled degree-two terms.
     """
 
@@ -51,11 +57,29 @@ class Learner:
     task: str
     estimator: type[Estimator]
     full: Mapping[str, Any]
-    quick: Mapping[str, Any]
+    quick: Mapping[str, Any] = field(default_factory=dict)
     degree: int = 1
 
+    @property
+    def is_forest(self) -> bool:
+        return "numTrees" in self.full
+
+    @property
+    def has_trees(self) -> bool:
+        return "maxDepth" in self.full
+
     def parameters(self, settings: Settings) -> dict[str, Any]:
-        return {**self.full, **(self.quick if settings.model_size == "quick" else {})}
+        """The parameters at the size that the settings ask for. Only trees have a size."""
+        if not self.has_trees:
+            return dict(self.full)
+        presets = {"quick": self.quick, "working": _WORKING_FOREST if self.is_forest else _WORKING_ROUNDS}
+        names = {
+            "trees": "numTrees" if self.is_forest else "maxIter",
+            "depth": "maxDepth",
+            "leaf_rows": "minInstancesPerNode",
+        }
+        own = {names[option]: value for option, value in settings.learner_sizes.get(self.name, {}).items()}
+        return {**self.full, **presets.get(settings.model_size, {}), **own}
 
     def fit(self, training: TrainingData, target: str, settings: Settings) -> Model:
         """Fit a model of one target."""
@@ -65,6 +89,8 @@ class Learner:
         estimator = self.estimator(featuresCol=INPUTS, labelCol=target, **parameters)
         if estimator.hasParam("seed"):
             estimator.setSeed(settings.seed)
+        if self.is_forest:
+            estimator.setParams(**_FOREST_EXECUTION)
         return estimator.fit(training.rows)
 
 
@@ -88,31 +114,37 @@ DEEP_BOOSTED_CLASSIFIER = Learner(
     CLASSIFICATION,
     GBTClassifier,
     full={"maxIter": 700, "maxDepth": 6, "stepSize": 0.05, **_NINE_IN_TEN},
-    quick={"maxIter": 4, "stepSize": 0.3},
+    quick={"maxIter": 4},
 )
 SHALLOW_BOOSTED_CLASSIFIER = Learner(
     "GBT_shallow",
     CLASSIFICATION,
     GBTClassifier,
     full={"maxIter": 1000, "stepSize": 0.05, "featureSubsetStrategy": "0.9", **_SMALL_TREES},
-    quick={"maxIter": 5, "maxDepth": 4, "stepSize": 0.3},
+    quick={"maxIter": 5, "maxDepth": 4},
 )
 QUADRATIC_LOGISTIC = Learner(
     "LogRegPoly2",
     CLASSIFICATION,
     LogisticRegression,
     full={"maxIter": 5000},
-    quick={"maxIter": 3},
     degree=2,
 )
 
+# Without sampling, a curve over the rounds shows the effect of the rounds alone.
+UNSAMPLED_BOOSTED_CLASSIFIER = Learner(
+    "GBT_unsampled",
+    CLASSIFICATION,
+    GBTClassifier,
+    full={"maxIter": 700, "maxDepth": 6, "stepSize": 0.05},
+)
+
 # Gives labels but no probabilities, so it cannot be ranked by AUC and takes no part in the search.
 MARGIN_CLASSIFIER = Learner(
     "LinearSVC",
     CLASSIFICATION,
     LinearSVC,
     full={"maxIter": 200, "regParam": 0.001},
-    quick={"maxIter": 10},
 )
 
 FOREST_REGRESSOR = Learner(
@@ -127,14 +159,14 @@ DEEP_BOOSTED_REGRESSOR = Learner(
     REGRESSION,
     GBTRegressor,
     full={"maxIter": 1000, "maxDepth": 8, "stepSize": 0.05, **_NINE_IN_TEN},
-    quick={"maxIter": 2, "maxDepth": 5, "stepSize": 0.5},
+    quick={"maxIter": 2, "maxDepth": 5},
 )
 SHALLOW_BOOSTED_REGRESSOR = Learner(
     "GBT_shallow_MO",
     REGRESSION,
     GBTRegressor,
     full={"maxIter": 1400, "stepSize": 0.05, **_SMALL_TREES},
-    quick={"maxIter": 3, "maxDepth": 3, "stepSize": 0.5},
+    quick={"maxIter": 3, "maxDepth": 4},
 )
 
 CLASSIFIERS = (
@@ -144,3 +176,4 @@ CLASSIFIERS = (
     QUADRATIC_LOGISTIC,
 )
 REGRESSORS = (FOREST_REGRESSOR, DEEP_BOOSTED_REGRESSOR, SHALLOW_BOOSTED_REGRESSOR)
+TREE_LEARNERS = tuple(learner for learner in (*CLASSIFIERS, *REGRESSORS) if learner.has_trees)

@@ -19,6 +19,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gelsieve.errors import NotConvergedError
 from gelsieve.models.preprocessing import INPUTS, Preprocessing
 
 # At this width the curvature matrix takes 18 MB.
@@ -27,6 +28,9 @@ MAX_NEWTON_INPUTS = 1_500
 # A step that promises less than this gain in loss per row is the last one.
 TOLERANCE = 1e-6
 
+# L-BFGS creeps along narrow valleys, so it may stop only at a far smaller relative gain.
+LBFGS_TOLERANCE = 1e-7
+
 # Rows are expanded in blocks that stay in the processor's cache.
 ROWS_PER_BLOCK = 1_024
 
@@ -38,12 +42,18 @@ def fit_ridge_logistic(
     max_iterations: int,
     max_newton_inputs: int = MAX_NEWTON_INPUTS,
 ) -> LogisticRegressionModel:
-    """Minimise summed log loss plus half the squared coefficients; the intercept is free."""
+    """Minimise summed log loss plus half the squared coefficients; the intercept is free.
+
+    Either solver runs until it reaches the minimum, and raises if ``max_iterations`` do not suffice.
+    """
     n_inputs = preprocessing.size
+    out_of_iterations = NotConvergedError(f"The logistic model needs over {max_iterations} iterations")
     if n_inputs > max_newton_inputs:
-        return LogisticRegression(
-            featuresCol=INPUTS, regParam=1 / n_rows, standardization=False, maxIter=max_iterations
-        ).fit(preprocessing.with_inputs(rows))
+        solver = LogisticRegression(featuresCol=INPUTS, regParam=1 / n_rows, standardization=False)
+        model = solver.setMaxIter(max_iterations).setTol(LBFGS_TOLERANCE).fit(preprocessing.with_inputs(rows))
+        if model.summary.totalIterations >= max_iterations:
+            raise out_of_iterations
+        return model
 
     # Centring only moves the intercept, and keeps terms that hardly vary from drowning the penalty.
     design, expand = preprocessing.for_numpy(rows, "label")
@@ -66,6 +76,8 @@ def fit_ridge_logistic(
         step = -np.linalg.solve(curvature + np.diag(penalised), gradient)
         if -gradient @ step < TOLERANCE * n_rows:
             break
+    else:
+        raise out_of_iterations
     *coefficients, intercept = weights + step
     return _as_mllib_model(coefficients, intercept - centre @ coefficients)
 

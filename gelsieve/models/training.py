@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -27,7 +29,6 @@ from gelsieve.sources.scratch import checkpointed
 ROW_ID = ("row_id",)
 SHEET_ROW = ("file_path", "row_no")
 
-MAX_ROWS_PER_PARTITION = 250_000
 _SINGLE_PARTITION_ROWS = 5_000
 
 
@@ -69,10 +70,30 @@ def property_examples(
     return Examples(REGRESSION, narrow, row_key, features, tuple(targets))
 
 
-def training_partitions(n_rows: int) -> int:
-    """How to split a training set. It follows the row count alone, so fits are reproducible."""
+def training_partitions(n_rows: int, settings: Settings) -> int:
+    """How to split a training set. The cluster's size plays no part, so fits are reproducible."""
     growing = math.sqrt(n_rows / _SINGLE_PARTITION_ROWS)
-    return max(1, math.ceil(growing), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
+    return max(1, math.ceil(growing), math.ceil(n_rows / settings.rows_per_fit_task))
+
+
+class OrderedRows:
+    """Examples in the order of their keys, since MLlib samples by partition and position.
+
+    If several splits share them, they are shuffled and sorted once per number of partitions.
+    """
+
+    def __init__(self, examples: Examples, is_shared: bool):
+        self._examples, self._is_shared = examples, is_shared
+        self._by_partitions: dict[int, DataFrame] = {}
+        self._lock = threading.Lock()
+
+    def in_partitions(self, count: int) -> DataFrame:
+        with self._lock:
+            if count not in self._by_partitions:
+                key = self._examples.row_key
+                rows = self._examples.rows.repartition(count, *key).sortWithinPartitions(*key)
+                self._by_partitions[count] = checkpointed(rows) if self._is_shared else rows
+            return self._by_partitions[count]
 
 
 class Split:
@@ -81,6 +102,7 @@ class Split:
     def __init__(
         self,
         examples: Examples,
+        ordered: OrderedRows,
         in_training: Column,
         preprocessing: Preprocessing,
         n_rows: int,
@@ -92,7 +114,10 @@ class Split:
         self.n_rows = n_rows
         self.n_positive = n_positive
         self.settings = settings
+        self.partitions = training_partitions(n_rows, settings)
+        self._ordered = ordered
         self._preprocessing = preprocessing
+        self._running_fits: Counter[int] = Counter()
         self._prepared: dict[int, TrainingData] = {}
         self._locks = {1: threading.Lock(), 2: threading.Lock()}
 
@@ -100,20 +125,21 @@ class Split:
     def parallel_fits(self) -> int:
         """Enough simultaneous fits to keep the cores busy: one, once the rows alone can."""
         cores = self.examples.rows.sparkSession.sparkContext.defaultParallelism
-        return min(self.settings.parallel_fits, 1 + 4 * cores // training_partitions(self.n_rows))
+        return min(self.settings.parallel_fits, 1 + 4 * cores // self.partitions)
 
     def fit(self, learner: Learner) -> FittedModel:
         """Fit one independent model per target."""
         if not self.n_rows:
             raise TooFewRowsError(f"There are no rows to fit {learner.name} on")
-        training, targets = self._prepare(learner.degree), self.examples.targets
+        targets = self.examples.targets
 
-        def fit_target(target: str) -> Model:
+        def fit_target(training: TrainingData, target: str) -> Model:
             return name_outputs(learner.fit(training, target, self.settings), learner.task, target)
 
-        fits = [partial(fit_target, target) for target in targets]
-        models = dict(zip(targets, concurrently(training.rows.sparkSession, fits, self.parallel_fits)))
-        return FittedModel(learner.name, learner.task, training.preprocessing, models)
+        with self._cached(learner.degree) as training:
+            fits = [partial(fit_target, training, target) for target in targets]
+            models = concurrently(training.rows.sparkSession, fits, self.parallel_fits)
+        return FittedModel(learner.name, learner.task, training.preprocessing, dict(zip(targets, models)))
 
     def predictions(self, model: FittedModel, wanted: Column | None = None) -> DataFrame:
         """All or the wanted examples with predictions, marked ``held_out`` if never trained on."""
@@ -121,29 +147,35 @@ class Split:
         chosen = rows if wanted is None else rows.where(wanted)
         return model.predict_inputs(model.preprocessing.with_inputs(chosen))
 
-    def _prepare(self, degree: int) -> TrainingData:
+    @contextmanager
+    def _cached(self, degree: int) -> Iterator[TrainingData]:
+        """The training rows, held by the executors while any fit uses them. Lost parts are recomputed."""
         with self._locks[degree]:
             if degree not in self._prepared:
-                self._prepared[degree] = self._linear() if degree == 1 else self._quadratic()
-            return self._prepared[degree]
+                self._prepared[degree] = self._prepare(degree)
+            training = self._prepared[degree]
+            if not self._running_fits[degree]:
+                training.rows.persist().count()
+            self._running_fits[degree] += 1
+        try:
+            # A DataFrame looks for cached data only once, so each use needs a fresh one.
+            yield training._replace(rows=training.rows.select("*"))
+        finally:
+            with self._locks[degree]:
+                self._running_fits[degree] -= 1
+                if not self._running_fits[degree]:
+                    training.rows.unpersist()
 
-    def _linear(self) -> TrainingData:
-        vectors = self._with_outcomes(self._preprocessing.with_inputs(self._ordered_rows()))
+    def _prepare(self, degree: int) -> TrainingData:
+        rows = self._ordered.in_partitions(self.partitions).where(self.in_training)
+        if degree == 2:
+            # Terms take over ten times the space of their features, so they are not stored.
+            return TrainingData(rows, self._preprocessing.at_degree_two(rows), self.n_rows)
+        vectors = self._with_outcomes(self._preprocessing.with_inputs(rows))
         if self.n_rows == 1:
             # Trees refuse an input that is declared to have more values than there are rows.
             vectors = vectors.withMetadata(INPUTS, {})
-        return TrainingData(checkpointed(vectors), self._preprocessing, self.n_rows)
-
-    def _quadratic(self) -> TrainingData:
-        # Terms take over ten times the space of their features, so they are not stored.
-        rows = checkpointed(self._ordered_rows())
-        return TrainingData(rows, self._preprocessing.at_degree_two(rows), self.n_rows)
-
-    def _ordered_rows(self) -> DataFrame:
-        """MLlib samples by partition and position, so both are made to follow from the keys."""
-        key = self.examples.row_key
-        rows = self.examples.rows.where(self.in_training)
-        return rows.repartition(training_partitions(self.n_rows), *key).sortWithinPartitions(*key)
+        return TrainingData(vectors, self._preprocessing, self.n_rows)
 
     def _with_outcomes(self, inputs: DataFrame) -> DataFrame:
         if self.examples.task == REGRESSION:
@@ -163,8 +195,9 @@ def make_splits(examples: Examples, subsets: Sequence[Column], settings: Setting
         rows.sparkSession,
         [partial(fit_on_subsets, rows, examples.features, subsets), rows.agg(*counts).first],
     )
+    ordered = OrderedRows(examples, is_shared=len(subsets) > 1)
     return [
-        Split(examples, subset, preprocessing, *size, settings)
+        Split(examples, ordered, subset, preprocessing, *size, settings)
         for subset, preprocessing, size in zip(subsets, fitted, sizes)
     ]
 

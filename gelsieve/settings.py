@@ -44,7 +44,9 @@ DESCRIPTOR_HEADERS = {
     "hsp_dh": "HSP_dH",
 }
 
-MODEL_SIZES = ("full", "quick")
+MODEL_SIZES = ("full", "working", "quick")
+SIZE_OPTIONS = ("trees", "depth", "leaf_rows")
+EXTRA_LAYOUTS = ("columns", "json")
 
 
 @dataclass(frozen=True)
@@ -65,10 +67,17 @@ class Settings:
         write_enriched: Whether training and ranking also save the enriched samples.
         extra_features: Further columns of a log table that models use. Sheets need no such list,
             because all their extra columns are used.
+        open_table: Whether all unknown columns of a log table become features without being named.
         excluded_features: Columns that models must not use.
+        extra_layout: Whether CSV exports give each extra column of the sheets a column of its own
+            ("columns") or hold them all in one ("json").
         folds: Number of cross-validation folds.
         seed: Seed of the folds and of the learners.
-        model_size: "full" for production ensembles, "quick" for small ones that fit in seconds.
+        model_size: "full" for the largest ensembles, "working" for ones that fit in minutes, and
+            "quick" for small ones that fit in seconds.
+        learner_sizes: Sizes of single tree learners that override ``model_size``, as
+            ``{name: {"trees": ..., "depth": ..., "leaf_rows": ...}}``. A boosting round is one tree.
+        rows_per_fit_task: The most training rows that one task of a fit gets.
         parallel_fits: The most fits of a task that share the cluster when one alone cannot fill it.
     """
 
@@ -83,10 +92,14 @@ class Settings:
     strict: bool = False
     write_enriched: bool = True
     extra_features: tuple[str, ...] = ()
+    open_table: bool = False
     excluded_features: tuple[str, ...] = ()
+    extra_layout: str = "columns"
     folds: int = 5
     seed: int = 42
     model_size: str = "full"
+    learner_sizes: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
+    rows_per_fit_task: int = 25_000
     parallel_fits: int = 24
 
     def __post_init__(self) -> None:
@@ -101,6 +114,13 @@ class Settings:
             "axis_weights takes three factors": len(self.axis_weights) == 3,
             "folds must be at least 2": self.folds >= 2,
             f"model_size is one of {MODEL_SIZES}": self.model_size in MODEL_SIZES,
+            f"learner_sizes takes positive {SIZE_OPTIONS}": all(
+                option in SIZE_OPTIONS and value >= 1
+                for sizes in self.learner_sizes.values()
+                for option, value in sizes.items()
+            ),
+            f"extra_layout is one of {EXTRA_LAYOUTS}": self.extra_layout in EXTRA_LAYOUTS,
+            "rows_per_fit_task must be at least 1": self.rows_per_fit_task >= 1,
             "parallel_fits must be at least 1": self.parallel_fits >= 1,
         }
         broken = [rule for rule, holds in rules.items() if not holds]
@@ -149,4 +169,5 @@ class Settings:
 
 
 DEFAULTS = Settings()
+WORKING = Settings(model_size="working")
 QUICK = Settings(model_size="quick")
