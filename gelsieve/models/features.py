@@ -5,19 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from gelsieve.errors import InputError
 from gelsieve.functions.cells import finite, to_number
 from gelsieve.functions.literals import quoted
-from gelsieve.operators.extras import EXTRA_CELLS, extra_cell
+from gelsieve.operators.extras import EXTRA_CELLS, with_extra_columns
 from gelsieve.operators.frames import require_columns
-from gelsieve.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, STRUCTURE_SUFFIX
+from gelsieve.operators.samples import labelled
+from gelsieve.schema import BOOKKEEPING_COLUMNS, CATEGORICAL_FEATURES, NUMERIC_FEATURES, STRUCTURE_SUFFIX
 from gelsieve.settings import DEFAULTS, Settings
 
 _STANDARD = frozenset((*NUMERIC_FEATURES, *CATEGORICAL_FEATURES))
+_USABLE_TYPES = NumericType | BooleanType | StringType
 
 
 @dataclass(frozen=True)
@@ -47,15 +49,10 @@ class Features:
 
     def extract(self, rows: DataFrame) -> DataFrame:
         """Add the working columns, as finite doubles and text. An absent feature is missing."""
-        present = set(rows.columns)
-
-        def source(name: str) -> Column:
-            if name not in _STANDARD and EXTRA_CELLS in present:
-                return extra_cell(name)
-            return F.expr(quoted(name) if name in present else "NULL")
-
-        columns = self.number_columns | self.category_columns
-        found = rows.withColumns({column: source(name) for name, column in columns.items()})
+        present, columns = set(rows.columns), self.number_columns | self.category_columns
+        extras = {n: column for n, column in columns.items() if n not in _STANDARD and EXTRA_CELLS in present}
+        others = {c: F.expr(quoted(n) if n in present else "NULL") for n, c in columns.items() if n not in extras}
+        found = with_extra_columns(rows, extras).withColumns(others)
         types = dict(found.dtypes)
         typed = {column: F.expr(f"string({column})") for column in self.category_columns.values()}
         for column in self.number_columns.values():
@@ -82,13 +79,27 @@ def choose_features(extras: Mapping[str, bool], settings: Settings = DEFAULTS) -
 
 
 def table_features(table: DataFrame, settings: Settings = DEFAULTS) -> Features:
-    """The features of a typed table. Its ``extra_features`` are sorted by their column type."""
+    """The features of a typed ML table. Further ones are numeric or not by their column type.
+
+    These are the ``extra_features`` and, if ``open_table`` is set, the `unknown_columns`.
+    """
     require_columns(table, settings.extra_features, "training")
     outcomes = sorted({"label", *settings.targets} & set(settings.extra_features))
     if outcomes:
         raise InputError(f"What a model predicts cannot be one of its features: {outcomes}")
-    types = {name: table.schema[name].dataType for name in settings.extra_features}
+    names = (*settings.extra_features, *(unknown_columns(table, settings) if settings.open_table else ()))
+    types = {name: table.schema[name].dataType for name in names}
     for name, data_type in types.items():
-        if not isinstance(data_type, NumericType | BooleanType | StringType):
+        if not isinstance(data_type, _USABLE_TYPES):
             raise InputError(f"Feature {name} is neither a number nor text: {data_type}")
     return choose_features({n: not isinstance(t, StringType) for n, t in types.items()}, settings)
+
+
+def unknown_columns(table: DataFrame, settings: Settings = DEFAULTS) -> list[str]:
+    """The number and text columns that the lab added to a log and that some labelled row fills."""
+    known = {*_STANDARD, *BOOKKEEPING_COLUMNS, "label", *settings.targets, *DEFAULTS.targets}
+    usable = (field for field in table.schema if isinstance(field.dataType, _USABLE_TYPES))
+    names = [field.name for field in usable if field.name not in known]
+    flags = F.expr(f"cast(array({', '.join(f'{quoted(n)} IS NOT NULL' for n in names)}) AS ARRAY<BOOLEAN>)")
+    filled = labelled(table).select(F.posexplode(flags)).where("col").select("pos").distinct()
+    return [names[place] for (place,) in sorted(filled.collect())]

@@ -13,6 +13,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rows are expanded a few at a time, so that many features do not exhaust a task's memory.
+_TERMS_PER_BLOCK = 2**22
+
 
 class TermStats(NamedTuple):
     """The mean and population standard deviation of each term."""
@@ -67,9 +70,10 @@ def fit_term_stats(rows: DataFrame, values: Sequence[Column], typical: Sequence[
         return TermStats([], [])
     expand = term_expander(len(values))
     origin = expand(pa.array([typical], pa.list_(pa.float64())))
+    step = max(1, _TERMS_PER_BLOCK // len(origin))
 
     def batch_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, step) for whole in batches for at in range(0, len(whole), step)):
             gaps = expand(batch["values"]) - origin
             yield pa.record_batch(
                 {

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gelsieve.functions.literals import text
+from gelsieve.functions.literals import text, text_array
 from gelsieve.models.profiles import GROUP, category_profile, value_counts
 from gelsieve.operators.frames import lookup_join, small_frame
 from gelsieve.operators.ordering import with_rank
@@ -51,14 +49,16 @@ class Vocabulary:
 
     def with_slots(self, rows: DataFrame) -> DataFrame:
         """Add `slot_column` for each column. A null or unseen value gets the slot after the last."""
+        listed_slots = {}
         for name, categories in self.columns.items():
             if categories.listed is None:
                 own = self.table.where(F.col("column") == name).select("value", "slot")
                 joined = lookup_join(rows, own.toDF(name, slot_column(name)), name)
                 rows = joined.fillna(categories.size, [slot_column(name)])
             else:
-                rows = self._indexers[name].transform(rows)
-        return rows
+                place = f"nvl(array_position({text_array(categories.listed)}, {name}), 0)"
+                listed_slots[slot_column(name)] = F.expr(f"int(pmod({place} - 1, {categories.size + 1}))")
+        return rows.withColumns(listed_slots)
 
     def is_known(self, column: str) -> Column:
         """After `with_slots`: whether the column's value occurred in training."""
@@ -74,15 +74,6 @@ class Vocabulary:
             start += categories.size
         return F.array_compact(F.array(*positions).cast("array<int>"))
 
-    @cached_property
-    def _indexers(self) -> dict[str, StringIndexerModel]:
-        # Copying hands the parameters to the JVM now, before several threads race to do it.
-        return {
-            name: StringIndexerModel.from_labels(known.listed, name, slot_column(name), "keep").copy()
-            for name, known in self.columns.items()
-            if known.listed is not None
-        }
-
 
 def slot_column(column: str) -> str:
     return f"{column}_slot"

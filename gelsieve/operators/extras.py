@@ -2,39 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gelsieve.functions.literals import text
+from gelsieve.functions.cells import to_number
+from gelsieve.functions.literals import quoted, text
+from gelsieve.operators.frames import unused_name, with_columns_once
+from gelsieve.settings import DEFAULTS, Settings
 
 EXTRA_CELLS = "extra_cells"
 
-# The most distinct extra names that are turned into columns of their own.
-MAX_EXTRA_COLUMNS = 1_000
 
+def extra_kinds(cells: DataFrame) -> dict[str, bool]:
+    """From rows of ``column_name`` and ``cell``: each name, and whether all its cells are numbers.
+
+    Only the names are collected, as they must be to become columns or features.
+    """
+    is_numeric = F.count("cell") == F.count(to_number("cell"))
+    return dict(sorted(cells.groupBy("column_name").agg(is_numeric).collect()))
 
-def extra_cell(name: str) -> Column:
-    """A row's cell in the extra column of that name, or null."""
-    return F.expr(f"try_element_at(map_from_entries({EXTRA_CELLS}), {text(name)})")
 
+def free_headers(names: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
+    """A column for each extra name. Spark ignores case, so a name that is taken gets a number."""
+    used, headers = {name.lower() for name in taken}, {}
+    for name in sorted(names):
+        spellings = (f"{name}.{number}" if number else name for number in count())
+        headers[name] = next(spelling for spelling in spellings if spelling.lower() not in used)
+        used.add(headers[name].lower())
+    return headers
 
-def with_flat_extras(rows: DataFrame, limit: int = MAX_EXTRA_COLUMNS) -> DataFrame:
-    """Prepare rows for CSV: one column per extra name, or one JSON column if there are too many.
 
-    Spark ignores case in column names, so a name that is taken gets a number.
-    """
+def with_extra_columns(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Add the cell of each extra name, or null, as a column under the given header."""
+    if not headers:
+        return rows
+    cells = unused_name(rows, "_cells_by_name")
+    looked_up = (f"try_element_at({cells}, {text(name)}) {quoted(to)}" for name, to in headers.items())
+    by_name = with_columns_once(rows, {cells: F.map_from_entries(EXTRA_CELLS)})
+    return by_name.selectExpr(*map(quoted, rows.columns), *looked_up)
+
+
+def with_flat_extras(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Prepare rows for CSV, in the ``extra_layout`` of the settings however many names there are."""
     if EXTRA_CELLS not in rows.columns:
         return rows
-    found = rows.select(F.explode(f"{EXTRA_CELLS}.column_name")).distinct().limit(limit + 1)
-    names = sorted(name for (name,) in found.collect())
-    if len(names) > limit:
+    if settings.extra_layout == "json":
         return rows.withColumn(EXTRA_CELLS, F.to_json(F.map_from_entries(EXTRA_CELLS)))
-    taken, flat = {name.lower() for name in rows.columns}, {}
-    for name in names:
-        spellings = (f"{name}.{number}" if number else name for number in count())
-        header = next(spelling for spelling in spellings if spelling.lower() not in taken)
-        taken.add(header.lower())
-        flat[header] = extra_cell(name)
-    return rows.withColumns(flat).drop(EXTRA_CELLS)
+    names = rows.select(F.explode(f"{EXTRA_CELLS}.column_name")).distinct().collect()
+    headers = free_headers((name for (name,) in names), rows.columns)
+    return with_extra_columns(rows, headers).drop(EXTRA_CELLS)

@@ -22,12 +22,20 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str = "rank_
     before it. The checkpoint pins the sampled range bounds; one count per partition is collected.
     The result stays sorted, so writing it needs no further shuffle.
     """
+    return ranked_and_counted(rows, order, name)[0]
+
+
+def ranked_and_counted(
+    rows: DataFrame, order: Sequence[Column | str], name: str = "rank_no"
+) -> tuple[DataFrame, int]:
+    """`with_rank`, and the number of rows, which it finds on the way."""
     placed = checkpointed(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     first_rank = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[partition]
-    return placed.withColumn(name, first_rank + F.col(name).bitwiseAND(2**_PLACE_BITS - 1))
+    rank = first_rank + F.col(name).bitwiseAND(2**_PLACE_BITS - 1)
+    return placed.withColumn(name, rank), sum(sizes.values())
 
 
 def with_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gelsieve.functions.score import weighted_score
@@ -22,9 +22,14 @@ from gelsieve.schema import MATERIAL_KEYS
 from gelsieve.settings import DEFAULTS, Settings
 
 
+def best_first(row_key: Sequence[str]) -> list[Column | str]:
+    """The order of a ranking. Rows without a score come last."""
+    return [F.desc_nulls_last("score"), *row_key]
+
+
 def rank_by_score(scored: DataFrame, row_key: Sequence[str]) -> DataFrame:
-    """All rows, best first and numbered as ``rank_no``. Rows without a score come last."""
-    return with_rank(scored, [F.desc_nulls_last("score"), *row_key])
+    """All rows, best first and numbered as ``rank_no``."""
+    return with_rank(scored, best_first(row_key))
 
 
 def best_per_scenario(

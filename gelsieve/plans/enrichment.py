@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gelsieve.concurrency import concurrently
 from gelsieve.errors import InputError
+from gelsieve.functions.literals import quoted
 from gelsieve.operators.extras import with_flat_extras
 from gelsieve.operators.libraries import Libraries, split_by_kind
 from gelsieve.operators.samples import (
@@ -64,25 +66,30 @@ def enrich_table(
 
 
 def prepare_for_models(
-    raw: DataFrame, libraries: Libraries, output: str, settings: Settings = DEFAULTS
+    raw: DataFrame,
+    libraries: Libraries,
+    output: str,
+    settings: Settings = DEFAULTS,
+    extend: Callable[[DataFrame], DataFrame] = lambda table: table,
 ) -> DataFrame:
-    """The ML table for a training or ranking job, computed once.
+    """The ML table for a training or ranking job, with the columns that ``extend`` adds, computed once.
 
     Does what `enrich_table` does on the way, unless ``write_enriched`` is off.
     """
     if settings.strict:
         require_good_settings(raw, settings)
-    table = staged(ml_table(accepted_samples(raw, settings), libraries, settings), "ml-table")
+    merged = ml_table(accepted_samples(raw, settings), libraries, settings)
+    table = staged(extend(merged), "ml-table")
     tables = {QUARANTINE: rejected_samples(raw, settings)}
     if settings.write_enriched:
-        tables[ENRICHED] = without_materials(table)
+        tables[ENRICHED] = table.select(*map(quoted, without_materials(merged).columns))
     publish_all(output, tables)
     return table
 
 
-def export_ml_table(table: DataFrame, output: str) -> DataFrame:
+def export_ml_table(table: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Export an ML table as CSV and return it as read back."""
-    flat = with_flat_extras(table)
+    flat = with_flat_extras(table, settings)
     path = publish_csv(flat, files.join(output, ML_TABLE))
     return read_csv_export(table.sparkSession, path, flat.schema)
 

@@ -16,14 +16,14 @@ from gelsieve.operators.extras import with_flat_extras
 from gelsieve.operators.formulations import untested
 from gelsieve.operators.frames import require_columns, spread, with_columns_once
 from gelsieve.operators.libraries import Libraries
-from gelsieve.operators.ranking import rank_by_score, shortlist
+from gelsieve.operators.ordering import ranked_and_counted
+from gelsieve.operators.ranking import best_first, shortlist
 from gelsieve.operators.samples import accepted_samples, ml_table, with_measured_score
 from gelsieve.plans.enrichment import open_workbooks, prepare_for_models
 from gelsieve.schema import GEL_THRESHOLD, PROBABILITY, predicted
 from gelsieve.settings import DEFAULTS, Settings
 from gelsieve.sources import files
 from gelsieve.sources.outputs import publish_csv
-from gelsieve.sources.scratch import checkpointed
 from gelsieve.sources.workbooks import read_workbook_folders
 
 log = logging.getLogger(__name__)
@@ -41,19 +41,28 @@ class Ranking:
     n_rows: int
 
 
-def _publish_ranking(scored: DataFrame, row_key: Sequence[str], output: str) -> Ranking:
-    ranked = rank_by_score(scored, row_key)
-    ranking = Ranking(ranked, publish_csv(with_flat_extras(ranked), output), ranked.count())
+def _publish_ranking(scored: DataFrame, row_key: Sequence[str], output: str, settings: Settings) -> Ranking:
+    ranked, n_rows = ranked_and_counted(scored, best_first(row_key))
+    ranking = Ranking(ranked, publish_csv(with_flat_extras(ranked, settings), output), n_rows)
     log.info("Ranked %d rows in %s", ranking.n_rows, ranking.path)
     return ranking
 
 
 def _predict_and_rank(
-    table: DataFrame, screen: Screen, row_key: Sequence[str], output: str, settings: Settings
+    raw: DataFrame,
+    libraries: Libraries,
+    screen: Screen,
+    row_key: Sequence[str],
+    output: str,
+    settings: Settings,
 ) -> Ranking:
-    # A sort reads its input twice, to sample it and to shuffle it; the models should run once.
-    scored = checkpointed(screen.score(spread(table, *row_key), settings))
-    return _publish_ranking(scored, row_key, files.join(output, PREDICTIONS))
+    """The candidates are stored twice on the way: once scored, so the models run once, and once sorted."""
+
+    def score(table: DataFrame) -> DataFrame:
+        return screen.score(table, settings)
+
+    scored = prepare_for_models(raw, libraries, output, settings, extend=score)
+    return _publish_ranking(scored, row_key, files.join(output, PREDICTIONS), settings)
 
 
 def rank_table(
@@ -70,8 +79,7 @@ def rank_table(
     """
     require_columns(raw_candidates, ROW_ID, "candidate")
     screen = Screen.load(raw_candidates.sparkSession, classifier_path, regressor_path)
-    table = prepare_for_models(raw_candidates, libraries, output, settings)
-    return _predict_and_rank(table, screen, ROW_ID, output, settings)
+    return _predict_and_rank(spread(raw_candidates, *ROW_ID), libraries, screen, ROW_ID, output, settings)
 
 
 def rank_workbooks(
@@ -84,8 +92,7 @@ def rank_workbooks(
     """Like `rank_table`, for the candidate workbooks that pass and the library workbooks."""
     screen = Screen.load(workbooks.sparkSession, classifier_path, regressor_path)
     sheets, libraries = open_workbooks(workbooks, "candidate", output, settings)
-    table = prepare_for_models(sheets.samples(["candidate"]), libraries, output, settings)
-    return _predict_and_rank(table, screen, SHEET_ROW, output, settings)
+    return _predict_and_rank(sheets.samples(["candidate"]), libraries, screen, SHEET_ROW, output, settings)
 
 
 def rank_folders(
@@ -106,7 +113,7 @@ def rank_log(raw_log: DataFrame, output: str, settings: Settings = DEFAULTS) ->
     """Export the samples that were made by the score of their measured properties."""
     scored = with_measured_score(accepted_samples(raw_log, settings), settings)
     listed = scored.select("row_id", "sample_id", "formulation_id", "score")
-    return _publish_ranking(listed, ROW_ID, files.join(output, MEASURED_RANKING))
+    return _publish_ranking(listed, ROW_ID, files.join(output, MEASURED_RANKING), settings)
 
 
 def _scored_if_formable(table: DataFrame, screen: Screen, settings: Settings) -> DataFrame:

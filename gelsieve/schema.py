@@ -99,6 +99,13 @@ NUMERIC_FEATURES = (
 )
 CATEGORICAL_FEATURES = ("type_pn", *(material.column("name") for material in MATERIALS))
 
+# What identifies, dates or describes a row. None of it is a feature unless it is named as one.
+BOOKKEEPING_COLUMNS = (
+    *("row_id", "source_file", "file_path", "row_no", "edit_id"),
+    *("sample_id", "formulation_key", "formulation_id"),
+    *("made_at", "proposed_at", "edited_at", "notes"),
+)
+
 # Chemical structures are carried along but never used as features.
 STRUCTURE_SUFFIX = "_smiles"
 

@@ -196,8 +196,6 @@ def test_targets_and_extras_come_from_the_passing_logs(awkward_sheets):
     assert logged_targets(awkward_sheets) == ("vth", "toughness")
     assert (extras["vth_v"], extras["Cure temp"], extras["Unnamed: 6"]) == (True, False, False)
     assert "HSP_dist_A_C" not in extras
-    with pytest.raises(InputError, match="excluded_features"):
-        logged_extras(awkward_sheets, limit=3)
 
 
 def test_extras_become_csv_columns_without_clashing(awkward_sheets):
@@ -205,7 +203,7 @@ def test_extras_become_csv_columns_without_clashing(awkward_sheets):
     narrow = row.selectExpr("'own' AS label", "extra_cells")
     flat = with_flat_extras(narrow).first().asDict()
     assert (flat["label"], flat["label.1"], flat["X.1"]) == ("own", "7", "b")
-    assert '"X.1":"b"' in with_flat_extras(narrow, limit=2).first().extra_cells
+    assert '"X.1":"b"' in with_flat_extras(narrow, Settings(extra_layout="json")).first().extra_cells
 
 
 def test_the_header_row_is_a_setting(spark):
