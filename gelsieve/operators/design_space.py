@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from gelsieve.functions.score import best_scored
 from gelsieve.functions.solubility import distance, has_coordinates, pairwise_distances
-from gelsieve.functions.statistics import sums
-from gelsieve.operators.frames import lookup_join, stack
+from gelsieve.operators.frames import named, stack
 from gelsieve.operators.libraries import Libraries
 from gelsieve.operators.ordering import top_per_group
 from gelsieve.operators.samples import with_formulation
@@ -22,9 +21,12 @@ from gelsieve.sources.scratch import checkpointed, staged
 # The most materials that travel together as one array.
 BLOCK_SIZE = 1_000
 
-# The most bytes of such an array that are broadcast.
+# The most bytes of partners that are broadcast.
 BROADCAST_BYTES = 8 * 2**20
 
+# Beyond that, the rows of one key are dealt to this many tasks, each with a copy of the key's partners.
+SALTS = 32
+
 TRIPLES_PER_TASK = 2_000_000
 
 # Coordinates beyond this many grid cells from the origin share the outermost cell.
@@ -57,6 +59,32 @@ def _in_reach(rows: DataFrame, materials: list[Material], radius: float) -> Data
     return rows
 
 
+def _measured(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and their bytes at eight per value plus the length of any text."""
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
+    count, size = rows.agg(F.count("*"), F.sum(sum(texts, F.lit(8 * len(rows.columns))))).first()
+    return count, size or 0
+
+
+def _fan_out(rows: DataFrame, partners: DataFrame, keys: list[str], partner_bytes: int) -> DataFrame:
+    """An equi-join on few keys in which each row meets many partners.
+
+    Adaptive execution goes by the bytes that enter a join and cannot see the work that leaves it, so
+    the keys are salted and the number of tasks is fixed.
+    """
+    spark = rows.sparkSession
+    may_broadcast = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if may_broadcast and partner_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(partners), keys)
+    salts = (F.pmod(F.hash(*rows.columns), F.lit(SALTS)), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    left, right = (
+        side.withColumn("salt", salt).repartition(tasks, *keys, "salt")
+        for side, salt in zip((rows, partners), salts)
+    )
+    return left.join(right, [*keys, "salt"]).drop("salt")
+
+
 def within_radius(
     rows: DataFrame, material: Material, partners: DataFrame, others: list[Material], radius: float
 ) -> DataFrame:
@@ -65,7 +93,8 @@ def within_radius(
     This is an equi-join on cells of a grid as wide as the radius, so distant pairs never meet.
     """
     nearby = staged(_in_reach(partners, others, radius), "grid-cells")
-    joined = lookup_join(_in_cell(rows, material, radius), nearby, _CELL, "inner").drop(*_CELL)
+    _, partner_bytes = _measured(nearby)
+    joined = _fan_out(_in_cell(rows, material, radius), nearby, _CELL, partner_bytes).drop(*_CELL)
     for other in others:
         joined = joined.where(distance(material, other) <= radius)
     return joined
@@ -87,14 +116,12 @@ def compatible_partners(libraries: Libraries, radius: float) -> DataFrame:
     a_c, a_b, b_c = pairwise_distances().values()
     tightness = F.struct(F.round("distance_sum", 6), "a_id", "c_id", "distance_sum")
     counts = ["n_triples", "n_monomers", "n_solvents"]
-    # Two distinct counts in one aggregation would triple the rows and shuffle them.
+    # Sets combine inside the task that makes the triples; two distinct counts would shuffle them all.
+    n_monomers, n_solvents = (F.size(F.collect_set(key)).cast("long") for key in ("a_id", "c_id"))
     found = (
         triples.withColumn("distance_sum", a_c + a_b + b_c)
-        .groupBy("b_id", "a_id")
-        .agg(F.count("*").alias("n_triples"), F.min(tightness).alias("tightest"))
         .groupBy("b_id")
-        .agg(*sums("n_triples"), F.count("*").alias("n_monomers"), F.min("tightest").alias("best"))
-        .join(triples.groupBy("b_id").agg(F.count_distinct("c_id").alias("n_solvents")), "b_id")
+        .agg(*named(dict(zip(counts, (F.count("*"), n_monomers, n_solvents)))), F.min(tightness).alias("best"))
         .select("b_id", *counts, "best.a_id", "best.c_id", "best.distance_sum")
     )
     return libraries[POLYMER].select("b_id").join(found, "b_id", "left").fillna(0, counts)
@@ -106,23 +133,18 @@ class Partners:
     def __init__(self, materials: DataFrame, material: Material, block_size: int = BLOCK_SIZE):
         self.materials = checkpointed(materials)
         self.key = material.key
-        size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
-        self.count, self.bytes = self.materials.agg(F.count("*"), size).first()
+        self.count, self.bytes = _measured(self.materials)
         self.blocks = max(1, math.ceil(self.count / block_size))
 
     def offer_to(self, rows: DataFrame) -> DataFrame:
         """Each row once per material, produced lazily inside the task that holds the row.
 
-        Callers reduce the result in the same stage, so it is neither shuffled nor stored.
+        This is a full product. Callers reduce it in the same stage, so it is neither shuffled nor stored.
         """
         block = F.pmod(F.xxhash64(self.key), F.lit(self.blocks)).cast("int").alias("block")
         packed = self.materials.groupBy(block).agg(F.collect_list(F.struct("*")).alias("partners"))
         asking = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1))))
-        if self.bytes <= BROADCAST_BYTES:
-            offered = asking.join(F.broadcast(packed), "block")
-        else:
-            offered = lookup_join(asking, packed, "block", "inner")
-        return offered.select(*rows.columns, F.inline("partners"))
+        return _fan_out(asking, packed, ["block"], self.bytes).select(*rows.columns, F.inline("partners"))
 
 
 def closest_solvents(libraries: Libraries, count: int, block_size: int = BLOCK_SIZE) -> DataFrame:

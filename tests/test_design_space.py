@@ -11,6 +11,7 @@ from gelsieve.operators import design_space
 from gelsieve.operators.design_space import Partners, closest_solvents, compatible_partners
 from gelsieve.operators.frames import small_frame
 from gelsieve.schema import MATERIALS, MONOMER, POLYMER, SOLVENT
+from gelsieve.sources.scratch import staged
 from tests.comparing import tuples
 
 
@@ -70,3 +71,19 @@ def test_a_library_too_large_to_broadcast_is_still_offered_whole(
     offered = Partners(scattered[SOLVENT], SOLVENT, block_size=8).offer_to(spark.range(3))
     expected = [(row, c_id) for row in range(3) for c_id in (-1, *POINTS[SOLVENT])]
     assert tuples(offered, "id", "c_id") == expected
+
+
+def test_one_crowded_cell_is_spread_over_several_tasks(spark, configure):
+    def at_the_origin(material, count):
+        coordinates = (f"0D {axis}" for axis in material.coordinates)
+        return staged(spark.range(count).selectExpr(f"id {material.key}", *coordinates), "library")
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pairs = design_space.within_radius(at_the_origin(POLYMER, 2_000), POLYMER, at_the_origin(SOLVENT, 5), [SOLVENT], 1)
+    sizes = [size for _, size in pairs.selectExpr("spark_partition_id() task").groupBy("task").count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 4_000
+
+
+def test_the_triples_are_made_only_once(scattered, capsys):
+    compatible_partners(scattered, 2.0).explain()
+    assert sum("Join [cell_" in line for line in capsys.readouterr().out.splitlines()) == 1
