@@ -76,6 +76,11 @@ def replacement_rows(latest: DataFrame) -> DataFrame:
     return latest.where(~F.col("is_deleted")).drop("is_deleted")
 
 
+def without_rows(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows whose ``row_id`` is not listed."""
+    return rows.join(listed.select("row_id"), "row_id", "left_anti")
+
+
 def apply_edits(
     enriched: DataFrame, latest: DataFrame, libraries: Libraries, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -83,8 +88,7 @@ def apply_edits(
 
     A row leaves the log if its edit is a deletion or has a fault.
     """
-    untouched = enriched.join(latest.select("row_id"), "row_id", "left_anti")
-    return stack([untouched, enrich(replacement_rows(latest), libraries, settings)])
+    return stack([without_rows(enriched, latest), enrich(replacement_rows(latest), libraries, settings)])
 
 
 def refresh_distances(

@@ -1,10 +1,17 @@
-"""Jobs that keep a saved enriched log in step with edits and with newer libraries."""
+"""Jobs that keep a saved enriched log in step with edits and with newer libraries.
+
+The log is kept in buckets of consecutive ``row_id``, and a change rewrites only the buckets that it
+touches. A log that was saved as a plain table is cut into buckets by its first change.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gelsieve.concurrency import concurrently
 from gelsieve.operators.edits import (
@@ -15,43 +22,65 @@ from gelsieve.operators.edits import (
     not_superseded,
     refresh_distances,
     replacement_rows,
+    without_rows,
 )
+from gelsieve.operators.frames import lookup_join, stack
 from gelsieve.operators.libraries import Libraries, overlay_library, split_by_kind
-from gelsieve.operators.samples import rejected_samples
+from gelsieve.operators.samples import enrich, rejected_samples, require_good_settings
 from gelsieve.operators.sheets import Sheets
-from gelsieve.plans.enrichment import ENRICHED, LIBRARIES, publish_all
-from gelsieve.schema import LIBRARY_KINDS, MATERIALS, Material
+from gelsieve.plans.enrichment import ENRICHED, LIBRARIES, QUARANTINE, publish_libraries
+from gelsieve.schema import LIBRARY_KINDS, MATERIALS
 from gelsieve.settings import DEFAULTS, Settings
 from gelsieve.sources import files
-from gelsieve.sources.outputs import publish_table, read_published, versions
+from gelsieve.sources.outputs import Buckets, publish_table, read_published, versions
 from gelsieve.sources.scratch import staged
 
 APPLIED_EDITS = "applied_edits"
 QUARANTINED_EDITS = "quarantined_edits"
 
+ROWS_PER_BUCKET = 4_000_000
+
+
+def start_log(
+    raw: DataFrame,
+    libraries: Libraries,
+    output: str,
+    settings: Settings = DEFAULTS,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Enrich a log and save it in buckets, ready for changes. Rows with a fault are quarantined."""
+    if settings.strict:
+        require_good_settings(raw, settings)
+    buckets = _new_buckets(raw, rows_per_bucket)
+    writers = [
+        partial(buckets.publish, enrich(raw, libraries, settings), files.join(output, ENRICHED)),
+        partial(publish_table, rejected_samples(raw, settings), files.join(output, QUARANTINE)),
+    ]
+    return concurrently(raw.sparkSession, writers)[0]
+
 
 def merge_edits(
     edits: DataFrame, libraries: Libraries, output: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Apply updates, inserts and deletions to the enriched log saved in ``output``, and return it.
 
-    The last edit applied to each row is remembered, deletions included, so an old edit that turns
-    up in a later merge is ignored. That record is published last: a merge that stops before it
-    is simply done again.
+    An edit with a fault stays in quarantine until a newer edit of its row arrives. The last edit
+    applied to each row is remembered, deletions included, so an old edit that turns up in a later
+    merge is ignored. That record is published last: a merge that stops before it is simply done again.
     """
     spark = edits.sparkSession
-    enriched = read_published(spark, files.join(output, ENRICHED))
-    ledger, marks = files.join(output, APPLIED_EDITS), ["row_id", *EDIT_ORDER]
+    log, ledger, quarantine = (files.join(output, n) for n in (ENRICHED, APPLIED_EDITS, QUARANTINED_EDITS))
+    marks = ["row_id", *EDIT_ORDER]
     applied = read_published(spark, ledger) if versions(spark, ledger) else edits.select(marks).limit(0)
 
     winning = staged(not_superseded(latest_edits(edits), applied), "winning-edits")
     if winning.isEmpty():
-        return enriched
-    tables = {
-        ENRICHED: apply_edits(enriched, winning, libraries, settings),
-        QUARANTINED_EDITS: rejected_samples(replacement_rows(winning), settings),
-    }
-    merged = publish_all(output, tables)[ENRICHED]
+        return read_published(spark, log)
+    faulty = rejected_samples(replacement_rows(winning), settings)
+    if versions(spark, quarantine):
+        faulty = stack([without_rows(read_published(spark, quarantine), winning), faulty])
+    merge = partial(_rewrite, log, winning, lambda rows: apply_edits(rows, winning, libraries, settings))
+    merged, _ = concurrently(spark, [merge, partial(publish_table, faulty, quarantine)])
     publish_table(latest_edits(applied.unionByName(winning.select(marks))), ledger)
     return merged
 
@@ -59,24 +88,45 @@ def merge_edits(
 def refresh_libraries(sheet_rows: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Lay library sheets over the libraries saved in ``output`` and update the log's distances.
 
-    Returns the samples whose distances moved, with the earlier ones as ``old_dist_*``. A table in
-    which nothing changes gets no new version.
+    Only samples of a material whose coordinates changed are enriched again. Returns those whose
+    distances moved, with the earlier ones as ``old_dist_*``. A table in which nothing changes gets no
+    new version. The libraries are published last, so a refresh that stops is simply done again.
     """
-    spark = sheet_rows.sparkSession
+    spark, log = sheet_rows.sparkSession, files.join(output, ENRICHED)
     merged = Sheets(sheet_rows, settings, LIBRARY_KINDS).merged_library()
     newer = split_by_kind(staged(merged, "sheet-libraries"))
+    old = {m: read_published(spark, files.join(output, LIBRARIES, m.kind)) for m in MATERIALS}
+    differs = concurrently(spark, [newer[m].subtract(old[m]).count for m in MATERIALS])
+    updated = {m: overlay_library(old[m], newer[m], m) for m, count in zip(MATERIALS, differs) if count}
+
+    affected = read_published(spark, log).withColumn("_is_affected", F.lit(False))
+    for material in updated:
+        place = [material.key, *material.coordinates]
+        shifted = newer[material].select(place).subtract(old[material].select(place))
+        marked = lookup_join(affected, shifted.select(material.key, F.lit(True).alias("_shifted")), material.key)
+        affected = marked.withColumn("_is_affected", F.coalesce("_shifted", "_is_affected")).drop("_shifted")
+    refreshed = refresh_distances(affected.where("_is_affected"), old | updated, settings)
+    moved = staged(refreshed.where("is_moved").drop("is_moved", "_is_affected"), "moved-samples")
 
-    def upsert(material: Material) -> DataFrame:
-        table = files.join(output, LIBRARIES, material.kind)
-        old = read_published(spark, table)
-        if newer[material].subtract(old).isEmpty():
-            return old
-        return publish_table(overlay_library(old, newer[material], material), table)
-
-    libraries = dict(zip(MATERIALS, concurrently(spark, [partial(upsert, m) for m in MATERIALS])))
-    log = files.join(output, ENRICHED)
-    refreshed = refresh_distances(read_published(spark, log), libraries, settings)
-    moved = refreshed.where("is_moved").drop("is_moved")
     if not moved.isEmpty():
-        publish_table(refreshed.drop("is_moved", *OLD_DISTANCES.values()), log)
+        _rewrite(log, moved, lambda rows: stack([without_rows(rows, moved), moved.drop(*OLD_DISTANCES.values())]))
+    if updated:
+        publish_libraries(updated, output)
     return moved
+
+
+def _new_buckets(rows: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Buckets:
+    """Ranges wide enough for ``rows_per_bucket`` rows on average, however sparse the IDs are."""
+    count, lowest, highest = rows.agg(F.count("row_id"), F.min("row_id"), F.max("row_id")).first()
+    ids_per_row = (highest - lowest + 1) / count if count else 1
+    return Buckets("row_id", min(math.ceil(rows_per_bucket * ids_per_row), 2**62))
+
+
+def _rewrite(log: str, changed: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pass the buckets that hold the ``changed`` row IDs through ``change``, and return the new log."""
+    spark = changed.sparkSession
+    if buckets := Buckets.of(spark, log):
+        touched = buckets.holding(changed)
+        return buckets.publish(change(buckets.read(spark, log, touched)), log, touched)
+    plain = read_published(spark, log)
+    return _new_buckets(plain).publish(change(plain), log)

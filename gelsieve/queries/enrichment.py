@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gelsieve.operators.edits import OLD_DISTANCES, audit_ids
 from gelsieve.operators.frames import with_absent_as_null
 from gelsieve.plans.enrichment import enrich_table, export_ml_table, publish_libraries
-from gelsieve.plans.maintenance import merge_edits, refresh_libraries
+from gelsieve.plans.maintenance import merge_edits, refresh_libraries, start_log
 from gelsieve.queries.folder import DataFolder
 from gelsieve.queries.sql import WITH_EDITS, WITH_SAMPLES, WITH_SHEETS, each, library_columns, merged
 from gelsieve.schema import (
@@ -64,7 +64,7 @@ ML_TABLE_EXPORT_SQL = f"""{WITH_SAMPLES}
 def enriched_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved enriched log after corrections, new rows and deletions were merged into it."""
     data, output = DataFolder(spark, data_dir), scratch_folder(spark, "edited-log")
-    enrich_table(data.table("experiments"), data.libraries, output)
+    start_log(data.table("experiments"), data.libraries, output)
     edited = merge_edits(data.table("log_edits"), data.libraries, output)
     return with_absent_as_null(edited, ["edit_id"], "bigint").select(*EDITED_LOG_COLUMNS)
 
@@ -93,7 +93,7 @@ FROZEN_ID_AUDIT_SQL = f"""{WITH_EDITS}
 def library_update_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples whose distances move when the library sheets are laid over the libraries."""
     data, output = DataFolder(spark, data_dir), scratch_folder(spark, "library-update")
-    enrich_table(data.table("experiments"), publish_libraries(data.libraries, output), output)
+    start_log(data.table("experiments"), publish_libraries(data.libraries, output), output)
     moved = refresh_libraries(data.table("sheet_rows"), output)
     return moved.select("row_id", "formulation_id", *OLD_DISTANCES.values(), *DISTANCES)
 

@@ -4,14 +4,18 @@ An output is a folder of versions ``v00001``, ``v00002``, ... Each holds ordinar
 model files and counts only once its marker file exists. Readers take the newest one that counts,
 so a job that stops while writing leaves the earlier version current, and a job may safely read
 the output that it is about to replace.
+
+A version of a bucketed table holds only the buckets that changed, and an index that says which
+version has the current rows of each bucket.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -19,6 +23,7 @@ from gelsieve.functions.literals import quoted
 from gelsieve.sources import files
 
 MARKER = "_PUBLISHED"
+BUCKET_INDEX = "_buckets.json"
 VERSION_PATTERN = "v[0-9][0-9][0-9][0-9][0-9]*"
 
 # Standard CSV quoting that keeps padding, backslashes and line breaks in text.
@@ -74,8 +79,54 @@ def publish_table(rows: DataFrame, output: str) -> DataFrame:
 
 
 def read_published(spark: SparkSession, output: str) -> DataFrame:
-    """The current version of a Parquet table."""
-    return spark.read.parquet(files.escape_glob(current_version(spark, output)))
+    """The current version of a Parquet table, bucketed or not."""
+    version = current_version(spark, output)
+    if buckets := Buckets.of(spark, version):
+        return buckets.read(spark, version.rstrip("/").rpartition("/")[0])
+    return spark.read.parquet(files.escape_glob(version))
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """The index of a table that is cut into ranges of ``width`` values of an integer ``key``."""
+
+    key: str
+    width: int
+    version_of: dict[str, str] = field(default_factory=dict)
+    schema: dict | None = None
+
+    @classmethod
+    def of(cls, spark: SparkSession, output: str) -> Buckets | None:
+        """The current index of an output, or None if it is a plain table."""
+        path = files.join(current_version(spark, output), BUCKET_INDEX)
+        return cls(**files.read_json(spark, path)) if files.exists(spark, path) else None
+
+    @property
+    def bucket(self) -> Column:
+        return F.expr(f"string(nvl({quoted(self.key)}, 0) div {self.width})")
+
+    def holding(self, rows: DataFrame) -> list[str]:
+        """The buckets that these rows fall into."""
+        return [bucket for (bucket,) in rows.select(self.bucket).distinct().collect()]
+
+    def read(self, spark: SparkSession, output: str, only: Collection[str] | None = None) -> DataFrame:
+        """The rows of all or some buckets. A column that a later version added is null in older rows."""
+        wanted = self.version_of.keys() if only is None else self.version_of.keys() & only
+        paths = [files.join(output, self.version_of[bucket], f"_bucket={bucket}") for bucket in wanted]
+        return spark.read.schema(StructType.fromJson(self.schema)).parquet(*map(files.escape_glob, paths))
+
+    def publish(self, rows: DataFrame, output: str, replaced: Collection[str] = ()) -> DataFrame:
+        """Save ``rows`` in place of the ``replaced`` buckets as the next version, and return the whole table."""
+        spark = rows.sparkSession
+        with new_version(spark, output) as path:
+            placed = rows.withColumn("_bucket", self.bucket).hint("rebalance", "_bucket")
+            placed.write.partitionBy("_bucket").parquet(path)
+            written = (name.removeprefix("_bucket=") for name in files.matching(spark, path, "_bucket=*"))
+            version_of = {bucket: self.version_of[bucket] for bucket in self.version_of.keys() - replaced}
+            version_of |= dict.fromkeys(written, path.rpartition("/")[2])
+            index = replace(self, version_of=version_of, schema=rows.schema.jsonValue())
+            files.write_json(spark, files.join(path, BUCKET_INDEX), asdict(index))
+        return index.read(spark, output)
 
 
 def publish_csv(rows: DataFrame, output: str) -> str:

@@ -13,9 +13,10 @@ from gelsieve.operators.frames import small_frame
 from gelsieve.operators.libraries import conform_library
 from gelsieve.operators.samples import accepted_samples, enrich, ml_table
 from gelsieve.plans.enrichment import enrich_table, publish_libraries
-from gelsieve.plans.maintenance import merge_edits, refresh_libraries
+from gelsieve.plans.maintenance import merge_edits, refresh_libraries, start_log
 from gelsieve.schema import DISTANCES, MONOMER, POLYMER, SOLVENT, Property
 from gelsieve.settings import Settings
+from gelsieve.sources import files
 from gelsieve.sources.outputs import read_published, versions
 from gelsieve.sources.scratch import checkpointed
 from tests.comparing import tuples
@@ -200,3 +201,36 @@ def test_a_second_library_refresh_changes_nothing(spark, materials, tmp_path):
     assert len(versions(spark, f"{output}/enriched")) == 2
     solvents = versions(spark, f"{output}/libraries/solvent")
     assert [read_published(spark, version).count() for version in solvents] == [2, 3]
+
+
+def test_the_quarantine_outlasts_later_merges_until_its_row_is_mended(spark, materials, tmp_path):
+    def after(name, *deliveries):
+        output = f"{tmp_path}/{name}"
+        start_log(typed_in(spark, LOG), materials, output)
+        for delivery in deliveries:
+            log = merge_edits(edits(spark, *delivery), materials, output)
+        return tuples(log, "row_id", "solids"), tuples(read_published(spark, f"{output}/quarantined_edits"), "row_id")
+
+    first, second = [(1, 1, 5, "999"), (2, 2, 5, "7")], [(3, 4, 5, "oops")]
+    one_by_one = after("apart", first, second)
+    assert one_by_one == after("together", first + second) and one_by_one[1] == [(1,), (4,)]
+    merge_edits(edits(spark, (4, 1, 6, "8")), materials, f"{tmp_path}/apart")
+    assert tuples(read_published(spark, f"{tmp_path}/apart/quarantined_edits"), "row_id") == [(4,)]
+
+
+def test_one_edit_rewrites_one_bucket_and_a_stop_leaves_the_log_readable(spark, materials, tmp_path, monkeypatch):
+    def power_cut(*_):
+        raise OSError("power cut")
+
+    output, columns = str(tmp_path), ("row_id", "solids", "formulation_id", *DISTANCES)
+    raw, edit = typed_in(spark, LOG), edits(spark, (1, 4, 5, "11"))
+    before = tuples(start_log(raw, materials, output, rows_per_bucket=2), *columns)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
+        patched.setattr(files, "write_json", power_cut)
+        merge_edits(edit, materials, output)
+    assert tuples(read_published(spark, f"{output}/enriched"), *columns) == before
+
+    from_scratch = [row for row in before if row[0] != 4] + tuples(enrich(edit, materials), *columns)
+    assert tuples(merge_edits(edit, materials, output), *columns) == sorted(from_scratch)
+    written = [len(files.matching(spark, version, "_bucket=*")) for version in versions(spark, f"{output}/enriched")]
+    assert written == [4, 1]
