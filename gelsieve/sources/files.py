@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -93,3 +93,11 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
         file_system, location = _locate(spark, path)
         file_system.delete(location, True)
         file_system.cancelDeleteOnExit(location)
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file in the index that Spark built for a scan. No path enters Python."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toVector()
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).selectExpr("url_decode(replace(value, '+', '%2B')) AS path")

@@ -63,17 +63,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
+def staged(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once into a scratch Parquet table and read that.
 
     Unlike a checkpoint, the table allows column pruning and has a measured size, from which Spark
     decides whether a join may broadcast it.
     """
-    return staged_in(rows, scratch_folder(rows.sparkSession, purpose))
+    return staged_in(rows, scratch_folder(rows.sparkSession, purpose), partition_by)
 
 
-def staged_in(rows: DataFrame, folder: str) -> DataFrame:
+def staged_in(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Like `staged`, in a scratch folder made earlier, so that the table can outlast a scope."""
     path = files.join(folder, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.escape_glob(path))

@@ -7,11 +7,8 @@ stops. There are no watermarks, because rows that are months late must still cou
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +26,7 @@ from gelsieve.plans.ranking import PREDICTIONS
 from gelsieve.schema import LIBRARY_KINDS, SAMPLE_KINDS
 from gelsieve.settings import DEFAULTS, Settings
 from gelsieve.sources import files
+from gelsieve.sources.scratch import scratch_scope
 from gelsieve.streaming.sinks import BatchTable, start_appending, start_batches, start_upserting
 
 DAILY_YIELD = "daily_yield"
@@ -98,14 +96,7 @@ def start_following_edits(
     edits: DataFrame, output: str, settings: Settings = DEFAULTS, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the current state of every edited row, however often or late its edits are delivered."""
-
-    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["edit_id"].to_numpy(), return_index=True)[1])
-
-    # Stateful deduplication has no map-side step, so a flood of copies is thinned before it.
-    outcomes = edit_outcomes(edits, settings)
-    distinct = outcomes.mapInArrow(drop_local_copies, outcomes.schema).dropDuplicates(["edit_id"])
+    distinct = edit_outcomes(edits, settings).dropDuplicates(["edit_id"])
     return _upsert(latest_edits(distinct, n_edits=F.count("*")), output, EDITED_ROWS, interval)
 
 
@@ -114,10 +105,12 @@ def start_workbook_intake(
 ) -> list[StreamingQuery]:
     """Validate arriving workbooks, append the good ones' rows by kind, and keep a ledger.
 
-    A verdict depends on one file alone, so the job needs no state.
+    A verdict depends on one file alone, so the job needs no state, and each batch frees its
+    working tables when it ends.
     """
     spark = workbooks.sparkSession
 
+    @scratch_scope(spark)
     def take_in(arrived: DataFrame, batch: int) -> None:
         sheets = Sheets.from_workbooks(arrived, settings)
         entries = sheets.library_entries()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from gelsieve.sources import files, outputs
 
 CHECKPOINTS = "checkpoints"
 
-# A keyed table folds its changes into a snapshot after every so many batches.
+# A table compacts its batches after every so many of them.
 SNAPSHOT_EVERY = 50
 
 _BATCH = "_batch"
@@ -72,6 +73,7 @@ class BatchTable:
     A batch that is replayed after a restart publishes a new version of itself, which replaces the
     earlier one, so no row is doubled. With ``keys``, rows are upserts: a write costs only the
     changed rows, a read keeps the latest row per key, and regular snapshots keep reads short.
+    Without keys, each run of batches is merged into a segment instead, so no row is copied twice.
     """
 
     def __init__(
@@ -87,26 +89,28 @@ class BatchTable:
     def write(self, rows: DataFrame, batch: int) -> None:
         stamped = rows.withColumn(_BATCH, F.lit(batch).cast("long"))
         outputs.publish_table(stamped, files.join(self.path, f"{batch:012d}-batch"))
-        if self.keys and (batch + 1) % self.snapshot_every == 0:
-            outputs.publish_table(self._rows(), files.join(self.path, f"{batch:012d}-snapshot"))
+        if (batch + 1) % self.snapshot_every == 0:
+            first = 0 if self.keys else batch + 1 - self.snapshot_every
+            merged = self._rows(since=first).hint("rebalance")
+            outputs.publish_table(merged, files.join(self.path, f"{batch:012d}-since-{first:012d}"))
 
     def read(self) -> DataFrame:
         return self._rows().drop(_BATCH)
 
-    def _rows(self) -> DataFrame:
-        folders = self._live_folders()
+    def _rows(self, since: int = 0) -> DataFrame:
+        folders = self._live_folders(since)
         if not folders:
             raise FileNotFoundError(f"No batch has been written to {self.path}")
-        rows = self.spark.read.parquet(*map(files.escape_glob, folders))
+        rows = self.spark.read.parquet(*map(files.escape_glob, folders)).where(F.col(_BATCH) >= since)
         return last_per_key(rows, self.keys, [_BATCH]) if self.keys and folders[1:] else rows
 
-    def _live_folders(self) -> list[str]:
-        """The current version of the last snapshot and of every batch after it."""
-        parts = files.matching(self.spark, self.path, "*-{batch,snapshot}")
-        folders = []
-        for part in reversed(parts):
-            current = outputs.versions(self.spark, files.join(self.path, part))[-1:]
-            folders += current
-            if current and part.endswith("snapshot"):
-                break
+    def _live_folders(self, since: int) -> list[str]:
+        """The current versions of the fewest parts that hold each batch from ``since`` on once."""
+        folders, uncovered = [], math.inf
+        for part in reversed(files.matching(self.spark, self.path, "*-{batch,since-*}")):
+            last, _, *first = part.split("-")
+            if since <= int(last) < uncovered:
+                if published := outputs.versions(self.spark, files.join(self.path, part)):
+                    folders.append(published[-1])
+                    uncovered = int(first[0] if first else last)
         return folders
