@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 import sys
@@ -14,12 +15,13 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from gelsieve.errors import InputError
+from gelsieve.models.learners import TREE_LEARNERS
 from gelsieve.operators.libraries import Libraries, conform_library
 from gelsieve.plans import enrichment, ranking, training
 from gelsieve.queries.catalog import all_queries
 from gelsieve.schema import LIBRARY_KINDS, MATERIALS
 from gelsieve.session import build_session
-from gelsieve.settings import MODEL_SIZES, Settings
+from gelsieve.settings import DEFAULTS, MODEL_SIZES, SIZE_OPTIONS, Settings
 from gelsieve.sources import files, outputs
 from gelsieve.sources.workbooks import read_workbook_folders
 
@@ -47,6 +49,17 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--output", required=True, help="folder for the results")
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    common.add_argument("--settings", type=Path, help="JSON file with the fields of Settings")
+
+    sizes = argparse.ArgumentParser(add_help=False)
+    sizes.add_argument("--model-size", choices=MODEL_SIZES, help="the size of all tree models")
+    sizes.add_argument(
+        "--size",
+        action="append",
+        type=_learner_size,
+        metavar="LEARNER.OPTION=N",
+        help=f"one tree model's {', '.join(SIZE_OPTIONS)}, as in RF.trees=200; may be repeated",
+    )
 
     shared = argparse.ArgumentParser(add_help=False, parents=[common])
     for kind in LIBRARY_KINDS:
@@ -57,7 +70,6 @@ def _parser() -> argparse.ArgumentParser:
         default="xlsx",
         help="whether each input is a workbook or folder of workbooks (default), or a table",
     )
-    shared.add_argument("--settings", type=Path, help="JSON file with the fields of Settings")
     shared.add_argument(
         "--strict", action="store_true", default=None, help="stop at the first bad setting"
     )
@@ -76,11 +88,13 @@ def _parser() -> argparse.ArgumentParser:
     enrich.add_argument("--log", dest="samples", required=True, help="the experiment log")
     enrich.set_defaults(job=_enrich)
 
-    train = jobs.add_parser("train", parents=[shared], help="choose and save the best models")
+    train = jobs.add_parser("train", parents=[shared, sizes], help="choose and save the best models")
     train.add_argument("--log", dest="samples", required=True, help="the experiment log")
-    train.add_argument("--model-size", choices=MODEL_SIZES, help="default: full")
     names = [learner.name for learner in training.ALL_LEARNERS]
     train.add_argument("--learners", nargs="+", choices=names, default=names, help="default: all")
+    train.add_argument(
+        "--open-table", action="store_true", default=None, help="use a log table's unknown columns as features"
+    )
     train.add_argument("--max-fits", type=int, help="pause after this many cross-validation fits")
     train.set_defaults(job=_train)
 
@@ -90,20 +104,33 @@ def _parser() -> argparse.ArgumentParser:
     rank.add_argument("--regressor", help="folder of the saved regressor; without it scores are 0")
     rank.set_defaults(job=_rank)
 
-    query = jobs.add_parser("query", parents=[common], help="save the result of a ready-made query")
+    query = jobs.add_parser("query", parents=[common, sizes], help="save the result of a ready-made query")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--data", required=True, help="folder of Parquet tables")
     query.set_defaults(job=_query)
     return parser
 
 
-def _settings(args: argparse.Namespace) -> Settings:
-    flags = {name: vars(args).get(name) for name in ("strict", "write_enriched", "model_size")}
+def _learner_size(text: str) -> tuple[str, str, int]:
+    key, value = text.split("=")
+    name, option = key.split(".")
+    if name not in {learner.name for learner in TREE_LEARNERS} or option not in SIZE_OPTIONS or int(value) < 1:
+        raise ValueError(text)
+    return name, option, int(value)
+
+
+def _settings(args: argparse.Namespace, model_size: str = DEFAULTS.model_size) -> Settings:
+    flags = {name: vars(args).get(name) for name in ("strict", "write_enriched", "model_size", "open_table")}
     try:
-        stored = Settings.from_dict(json.loads(args.settings.read_text()) if args.settings else {})
+        options = json.loads(args.settings.read_text()) if args.settings else {}
+        stored = Settings.from_dict({"model_size": model_size, **options})
     except (OSError, TypeError, ValueError) as error:
         raise InputError(f"Cannot use {args.settings}: {error}") from error
-    return replace(stored, **{name: value for name, value in flags.items() if value is not None})
+    sizes = dict(stored.learner_sizes)
+    for name, option, value in vars(args).get("size") or []:
+        sizes[name] = {**sizes.get(name, {}), option: value}
+    given = {name: value for name, value in flags.items() if value is not None}
+    return replace(stored, learner_sizes=sizes, **given)
 
 
 def _existing(spark: SparkSession, path: str) -> str:
@@ -157,6 +184,14 @@ def _rank(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
-    result = all_queries()[args.name](spark, _existing(spark, args.data))
+    query, options = all_queries()[args.name], {}
+    parameters = inspect.signature(query).parameters
+    if "settings" in parameters:
+        options["settings"] = _settings(args, parameters["settings"].default.model_size)
+    elif args.settings or args.model_size or args.size:
+        raise InputError(f"{args.name} takes no settings")
+    if "output" in parameters:
+        options["output"] = files.join(args.output, "job")
+    result = query(spark, _existing(spark, args.data), **options)
     saved = outputs.publish_table(result, args.output)
     return {"path": outputs.current_version(spark, args.output), "n_rows": saved.count()}

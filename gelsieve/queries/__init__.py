@@ -2,6 +2,7 @@
 
 They wire the folder's tables into the operators and jobs with default settings. Jobs write to a
 scratch folder that lasts as long as the application, and models are fitted at their quick size.
+Queries that fit models also take ``settings``, and those whose files are worth keeping an ``output``.
 Where plain SQL can state a result, a ``*_SQL`` constant beside the query does so for DuckDB, and
 the tests compare the two.
 """

@@ -15,7 +15,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of this package that takes just a session and a data folder."""
+    """Every public function of this package whose first arguments are a session and a data folder."""
     modules = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
     return {
         name: member
@@ -23,7 +23,7 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(importlib.import_module(module.name)).items()
         if inspect.isfunction(member)
         and not name.startswith("_")
-        and list(inspect.signature(member).parameters) == ["spark", "data_dir"]
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
     }
 
 

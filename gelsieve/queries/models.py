@@ -1,9 +1,10 @@
-"""Fitting, comparing and checking models, all at their quick size."""
+"""Fitting, comparing and checking models, at the quick size unless the settings say otherwise."""
 
 from __future__ import annotations
 
 from contextlib import suppress
 from dataclasses import asdict
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,25 +14,31 @@ from gelsieve.models.fitted import FittedModel
 from gelsieve.models.learners import CLASSIFICATION, Learner
 from gelsieve.models.selection import CrossValidation, results_frame
 from gelsieve.models.training import (
+    SHEET_ROW,
     Examples,
     fit_model,
     gelling_examples,
     holdout_predictions,
     property_examples,
 )
+from gelsieve.operators.edits import apply_edits, latest_edits
 from gelsieve.operators.folds import fixed_fold
 from gelsieve.operators.frames import small_frame, with_absent_as_null
 from gelsieve.operators.leaderboard import CLASSIFIER_REPORT, REGRESSOR_REPORT
+from gelsieve.operators.samples import ml_table
+from gelsieve.plans.holdout import challenge_models, install_models, train_at_size
+from gelsieve.plans.open_table import screen_open_sheets
 from gelsieve.plans.training import TrainingPaused, train_on_tables, train_on_workbooks
 from gelsieve.queries.folder import DataFolder
 from gelsieve.schema import PREDICTED_LABEL, PROBABILITY, predicted
-from gelsieve.settings import DEFAULTS, QUICK, Settings
+from gelsieve.settings import QUICK, WORKING, Settings
 from gelsieve.sources import files
 from gelsieve.sources.scratch import scratch_folder
 from gelsieve.sources.tables import read_table
 
 CURVE_ROUNDS = 30
 FITS_BEFORE_PAUSE = 20
+INCUMBENT_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
 
 WORKBOOK_SUMMARY = {
     "best_classifier": "string",
@@ -47,100 +54,107 @@ WORKBOOK_SUMMARY = {
 }
 
 
-def _gelling(spark: SparkSession, data_dir: str) -> Examples:
-    return gelling_examples(DataFolder(spark, data_dir).experiment_table)
+def _gelling(data: DataFolder) -> Examples:
+    return gelling_examples(data.experiment_table)
 
 
-def _properties(spark: SparkSession, data_dir: str) -> Examples:
-    return property_examples(DataFolder(spark, data_dir).experiment_table, QUICK.targets)
+def _properties(data: DataFolder) -> Examples:
+    return property_examples(data.experiment_table, data.settings.targets)
 
 
-def _classified(examples: Examples, learner: Learner, settings: Settings = QUICK) -> DataFrame:
-    predictions = holdout_predictions(examples, learner, fixed_fold() == 0, settings)
+def _classified(data: DataFolder, learner: Learner) -> DataFrame:
+    predictions = holdout_predictions(_gelling(data), learner, fixed_fold(data.settings) == 0, data.settings)
     return predictions.select("row_id", "label", "held_out", PROBABILITY)
 
 
-def _regressed(examples: Examples, learner: Learner) -> DataFrame:
-    predictions = holdout_predictions(examples, learner, fixed_fold() == 0, QUICK)
-    return predictions.select("row_id", "held_out", *map(predicted, examples.targets))
+def _regressed(data: DataFolder, learner: Learner) -> DataFrame:
+    settings = data.settings
+    predictions = holdout_predictions(_properties(data), learner, fixed_fold(settings) == 0, settings)
+    return predictions.select("row_id", "held_out", *map(predicted, settings.targets))
 
 
-def rf_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def rf_classifier(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """Gelling probabilities from a class-balanced random forest, with fixed fold 0 held out."""
-    return _classified(_gelling(spark, data_dir), learners.FOREST_CLASSIFIER)
+    return _classified(DataFolder(spark, data_dir, settings), learners.FOREST_CLASSIFIER)
 
 
-def gbt_deep_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_deep_classifier(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """Gelling probabilities from deep boosted trees, with fixed fold 0 held out."""
-    return _classified(_gelling(spark, data_dir), learners.DEEP_BOOSTED_CLASSIFIER)
+    return _classified(DataFolder(spark, data_dir, settings), learners.DEEP_BOOSTED_CLASSIFIER)
 
 
-def gbt_shallow_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_shallow_classifier(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """Gelling probabilities from shallow boosted trees, with fixed fold 0 held out."""
-    return _classified(_gelling(spark, data_dir), learners.SHALLOW_BOOSTED_CLASSIFIER)
+    return _classified(DataFolder(spark, data_dir, settings), learners.SHALLOW_BOOSTED_CLASSIFIER)
 
 
-def logreg_poly2(spark: SparkSession, data_dir: str) -> DataFrame:
+def logreg_poly2(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """Gelling probabilities from the converged degree-two logistic model, fixed fold 0 held out."""
-    return _classified(_gelling(spark, data_dir), learners.QUADRATIC_LOGISTIC, DEFAULTS)
+    return _classified(DataFolder(spark, data_dir, settings), learners.QUADRATIC_LOGISTIC)
 
 
-def rf_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+def rf_regressor(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """Every property predicted by a random forest of its own, with fixed fold 0 held out."""
-    return _regressed(_properties(spark, data_dir), learners.FOREST_REGRESSOR)
+    return _regressed(DataFolder(spark, data_dir, settings), learners.FOREST_REGRESSOR)
 
 
-def gbt_deep_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_deep_regressor(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """Every property predicted by deep boosted trees of its own, with fixed fold 0 held out."""
-    return _regressed(_properties(spark, data_dir), learners.DEEP_BOOSTED_REGRESSOR)
+    return _regressed(DataFolder(spark, data_dir, settings), learners.DEEP_BOOSTED_REGRESSOR)
 
 
-def gbt_shallow_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_shallow_regressor(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """Every property predicted by shallow boosted trees of its own, with fixed fold 0 held out."""
-    return _regressed(_properties(spark, data_dir), learners.SHALLOW_BOOSTED_REGRESSOR)
+    return _regressed(DataFolder(spark, data_dir, settings), learners.SHALLOW_BOOSTED_REGRESSOR)
 
 
-def predict_formable_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_formable_label(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """Plain gelling labels for all samples, from a saved classifier that has no probabilities."""
-    table = DataFolder(spark, data_dir).experiment_table
-    held_out = (fixed_fold() == 0) | F.col("label").isNull()
+    table = DataFolder(spark, data_dir, settings).experiment_table
+    held_out = (fixed_fold(settings) == 0) | F.col("label").isNull()
     folder = files.join(scratch_folder(spark, "margin-classifier"), "model")
     examples = gelling_examples(table.where(~held_out))
-    fit_model(examples, learners.MARGIN_CLASSIFIER, QUICK).save(spark, folder)
+    fit_model(examples, learners.MARGIN_CLASSIFIER, settings).save(spark, folder)
     predictions = FittedModel.load(spark, folder, CLASSIFICATION).predict(table)
     return predictions.select("row_id", "label", held_out.alias("held_out"), PREDICTED_LABEL)
 
 
-def cv_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_classifiers(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """AUC, F1 and accuracy of each classifier on each of the stratified folds."""
-    results = CrossValidation(_gelling(spark, data_dir), learners.CLASSIFIERS, QUICK).run()
+    examples = _gelling(DataFolder(spark, data_dir, settings))
+    results = CrossValidation(examples, learners.CLASSIFIERS, settings).run()
     return results_frame(spark, results).select(
         "model", "fold", "n_rows", "n_train", "n_test", "n_positive", *CLASSIFIER_REPORT
     )
 
 
-def cv_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_regressors(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """Mean R2 and RMSE over the properties, of each regressor on each of the shuffled folds."""
-    results = CrossValidation(_properties(spark, data_dir), learners.REGRESSORS, QUICK).run()
+    examples = _properties(DataFolder(spark, data_dir, settings))
+    results = CrossValidation(examples, learners.REGRESSORS, settings).run()
     means = (F.col(metric).alias(f"{metric}_mean") for metric in REGRESSOR_REPORT)
     return results_frame(spark, results).select(
         "model", "fold", "n_rows", "n_train", "n_test", *means
     )
 
 
-def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_models(
+    spark: SparkSession, data_dir: str, settings: Settings = QUICK, output: str | None = None
+) -> DataFrame:
     """Run the training job on the log table and return its leaderboard."""
-    data, output = DataFolder(spark, data_dir), scratch_folder(spark, "training")
-    run = train_on_tables(data.table("experiments"), data.libraries, output, QUICK)
+    data, output = DataFolder(spark, data_dir, settings), output or scratch_folder(spark, "training")
+    run = train_on_tables(data.table("experiments"), data.libraries, output, settings)
     means = [*CLASSIFIER_REPORT.values(), *REGRESSOR_REPORT.values()]
     board = with_absent_as_null(run.leaderboard, means, "double")
     return board.select("model", "task", "n_rows", *means, "is_best")
 
 
-def train_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_resume(
+    spark: SparkSession, data_dir: str, settings: Settings = QUICK, output: str | None = None
+) -> DataFrame:
     """Pause the training job partway, start it again, and show which attempt did each fit."""
-    data, output = DataFolder(spark, data_dir), scratch_folder(spark, "resumed-training")
-    job = (data.table("experiments"), data.libraries, output, QUICK)
+    data, output = DataFolder(spark, data_dir, settings), output or scratch_folder(spark, "resumed-training")
+    job = (data.table("experiments"), data.libraries, output, settings)
     with suppress(TrainingPaused):
         train_on_tables(*job, max_fits=FITS_BEFORE_PAUSE)
     run = train_on_tables(*job)
@@ -150,22 +164,54 @@ def train_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_from_workbooks(
+    spark: SparkSession, data_dir: str, settings: Settings = QUICK, output: str | None = None
+) -> DataFrame:
     """Run the training job on the uploaded workbooks and return its summary."""
     workbooks = read_table(spark, data_dir, "workbooks")
-    run = train_on_workbooks(workbooks, scratch_folder(spark, "workbook-training"), QUICK)
+    run = train_on_workbooks(workbooks, output or scratch_folder(spark, "workbook-training"), settings)
     summary = {**asdict(run.summary), "n_files": run.n_files}
     schema = ", ".join(f"{name} {data_type}" for name, data_type in WORKBOOK_SUMMARY.items())
     return small_frame(spark, [[summary[name] for name in WORKBOOK_SUMMARY]], schema)
 
 
-def retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_backtest(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """How a forest retrained every half-year would have done on the samples made after it."""
-    table = DataFolder(spark, data_dir).experiment_table
-    return diagnostics.backtest(table, learners.FOREST_CLASSIFIER, QUICK)
-
-
-def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each of the deep boosted classifier's first 30 trees adds, in and out of sample."""
-    table, learner = DataFolder(spark, data_dir).experiment_table, learners.DEEP_BOOSTED_CLASSIFIER
-    return diagnostics.boosting_curve(table, learner, CURVE_ROUNDS, fixed_fold() == 0, DEFAULTS)
+    table = DataFolder(spark, data_dir, settings).experiment_table
+    return diagnostics.backtest(table, learners.FOREST_CLASSIFIER, settings)
+
+
+def boosting_round_curve(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
+    """What each of the first 30 deep boosted trees adds, in and out of sample."""
+    table = DataFolder(spark, data_dir, settings).experiment_table
+    learner, held_out = learners.UNSAMPLED_BOOSTED_CLASSIFIER, fixed_fold(settings) == 0
+    return diagnostics.boosting_curve(table, learner, CURVE_ROUNDS, held_out, settings)
+
+
+def train_sized_models(
+    spark: SparkSession, data_dir: str, settings: Settings = WORKING, output: str | None = None
+) -> DataFrame:
+    """The real size and held-out quality of all six tree models, saved at the working size and loaded."""
+    table = DataFolder(spark, data_dir, settings).experiment_table
+    return train_at_size(table, output or scratch_folder(spark, "sized-models"), settings)
+
+
+def train_open_table(
+    spark: SparkSession, data_dir: str, settings: Settings = QUICK, output: str | None = None
+) -> DataFrame:
+    """Candidate sheets scored by a logistic model that also learned from the labs' own log columns."""
+    data, output = DataFolder(spark, data_dir, settings), output or scratch_folder(spark, "open-table")
+    learner = learners.QUADRATIC_LOGISTIC
+    scored = screen_open_sheets(data.table("sheet_rows"), data.libraries, learner, output, settings)
+    return scored.select(*SHEET_ROW, "numeric_extras", "categorical_extras", PROBABILITY)
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, settings: Settings = QUICK, output: str | None = None
+) -> DataFrame:
+    """Forests fitted before 2024 against their successors on the edited log; the better ones are current."""
+    data, output = DataFolder(spark, data_dir, settings), output or scratch_folder(spark, "model-registry")
+    forests = (learners.FOREST_CLASSIFIER, learners.FOREST_REGRESSOR)
+    install_models(data.experiment_table.where(F.col("made_at") < INCUMBENT_CUTOFF), forests, output, settings)
+    edited = apply_edits(data.experiments, latest_edits(data.table("log_edits")), data.libraries, settings)
+    return challenge_models(ml_table(edited, data.libraries, settings), forests, output, settings)

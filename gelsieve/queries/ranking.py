@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gelsieve.operators import ranking
+from gelsieve.operators.fronts import non_dominated
 from gelsieve.operators.samples import with_measured_score
 from gelsieve.operators.sketches import estimated_score_cutoffs
 from gelsieve.plans.ranking import rank_log
 from gelsieve.queries.folder import DataFolder
-from gelsieve.queries.sql import WITH_SAMPLES, one_row_each, score
+from gelsieve.queries.sql import WITH_SAMPLES, each, one_row_each, score
 from gelsieve.schema import POLYMER, PROPERTIES, PROPERTY_NAMES
 from gelsieve.sources.scratch import scratch_folder
 from gelsieve.sources.tables import read_table
@@ -19,6 +20,7 @@ SCENARIOS = {
     "electrical": PROPERTY_NAMES[:8],
     "mechanical": PROPERTY_NAMES[8:],
 }
+FRONT_WEIGHTS = {prop.name: prop.weight for prop in PROPERTIES if abs(prop.weight) >= 0.1}
 
 
 def rank_measured(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +85,19 @@ def approx_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per solvent, roughly the score it takes to be in its best half, tenth and hundredth."""
     scored = with_measured_score(DataFolder(spark, data_dir).experiments)
     return estimated_score_cutoffs(scored, "c_id", percents=(50, 90, 99), rank_error=0.005)
+
+
+def pareto_front(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples that no other beats on all seven heavily weighted properties."""
+    front = non_dominated(DataFolder(spark, data_dir).experiments, FRONT_WEIGHTS)
+    return front.select("row_id", "sample_id", "formulation_id", *FRONT_WEIGHTS)
+
+
+_BETTER_SQL = [(name, "<" if weight < 0 else ">") for name, weight in FRONT_WEIGHTS.items()]
+
+PARETO_FRONT_SQL = f"""{WITH_SAMPLES},
+    competing AS (SELECT * FROM made WHERE {each("@ IS NOT NULL", FRONT_WEIGHTS, " AND ")})
+    SELECT row_id, sample_id, formulation_id, {each("@", FRONT_WEIGHTS)}
+    FROM competing own ANTI JOIN competing rival
+    ON {" AND ".join(f"rival.{name} {sign}= own.{name}" for name, sign in _BETTER_SQL)}
+    AND ({" OR ".join(f"rival.{name} {sign} own.{name}" for name, sign in _BETTER_SQL)})"""

@@ -1,4 +1,4 @@
-"""Assessing formulations that were never made. Each query first fits the quick forests it needs."""
+"""Assessing formulations that were never made. Each query first fits the forests it needs."""
 
 from __future__ import annotations
 
@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from gelsieve.models.fitted import Screen
 from gelsieve.models.learners import FOREST_CLASSIFIER, FOREST_REGRESSOR
 from gelsieve.models.training import SHEET_ROW, fit_screen
+from gelsieve.operators.folds import fixed_fold
 from gelsieve.operators.samples import accepted_samples, ml_table
 from gelsieve.operators.sheet_roles import logged_targets
+from gelsieve.plans.campaign import replay_campaign
 from gelsieve.plans.enrichment import open_workbooks
+from gelsieve.plans.intervals import publish_intervals
 from gelsieve.plans.ranking import rank_table, rank_workbooks, screen_grid, shortlist_untested
 from gelsieve.queries.folder import DataFolder
 from gelsieve.schema import PROBABILITY, PROPERTY_NAMES, predicted
-from gelsieve.settings import QUICK
+from gelsieve.settings import QUICK, Settings
 from gelsieve.sources.scratch import scratch_folder
 from gelsieve.sources.tables import read_table
 
@@ -26,40 +29,45 @@ SHORTLIST_LENGTH = 100
 
 
 def fit_forests(data: DataFolder) -> Screen:
-    """A quick forest classifier and regressor, fitted on the whole log."""
-    return fit_screen(data.experiment_table, FOREST_CLASSIFIER, FOREST_REGRESSOR, QUICK)
+    """A forest classifier and regressor of the size in the folder's settings, fitted on the whole log."""
+    return fit_screen(data.experiment_table, FOREST_CLASSIFIER, FOREST_REGRESSOR, data.settings)
 
 
-def predict_and_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_and_rank(
+    spark: SparkSession, data_dir: str, settings: Settings = QUICK, output: str | None = None
+) -> DataFrame:
     """All candidates with the predictions of saved models, ranked by predicted score."""
-    data, output = DataFolder(spark, data_dir), scratch_folder(spark, "ranking")
-    models = fit_forests(data).save(spark, output)
-    ranking = rank_table(data.table("candidates"), data.libraries, *models, output)
+    data, output = DataFolder(spark, data_dir, settings), output or scratch_folder(spark, "ranking")
+    models = fit_forests(data).save(spark, scratch_folder(spark, "models"))
+    ranking = rank_table(data.table("candidates"), data.libraries, *models, output, settings)
     return ranking.rows.select("row_id", *RANKING_COLUMNS)
 
 
-def rank_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_from_workbooks(
+    spark: SparkSession, data_dir: str, settings: Settings = QUICK, output: str | None = None
+) -> DataFrame:
     """The rows of the candidate workbooks, ranked with models saved from the log workbooks."""
     workbooks, saved = read_table(spark, data_dir, "workbooks"), scratch_folder(spark, "models")
-    sheets, libraries = open_workbooks(workbooks, "log", saved, QUICK)
-    table = ml_table(accepted_samples(sheets.samples(["log"])), libraries)
+    sheets, libraries = open_workbooks(workbooks, "log", saved, settings)
+    table = ml_table(accepted_samples(sheets.samples(["log"]), settings), libraries, settings)
     forests = (FOREST_CLASSIFIER, FOREST_REGRESSOR)
-    screen = fit_screen(table, *forests, QUICK, logged_targets(sheets), row_key=SHEET_ROW)
-    ranking = rank_workbooks(workbooks, *screen.save(spark, saved), scratch_folder(spark, "ranking"))
+    screen = fit_screen(table, *forests, settings, logged_targets(sheets), row_key=SHEET_ROW)
+    output = output or scratch_folder(spark, "ranking")
+    ranking = rank_workbooks(workbooks, *screen.save(spark, saved), output, settings)
     return ranking.rows.select(*SHEET_ROW, *RANKING_COLUMNS)
 
 
-def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_save_load(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """Each candidate scored by freshly fitted models and by their saved and reloaded copies."""
-    data = DataFolder(spark, data_dir)
+    data = DataFolder(spark, data_dir, settings)
     fitted = fit_forests(data)
     loaded = Screen.load(spark, *fitted.save(spark, scratch_folder(spark, "models")))
-    before = fitted.score(data.candidate_table).select(
+    before = fitted.score(data.candidate_table, settings).select(
         *reversed(data.candidate_table.columns),
         F.col(PROBABILITY).alias("prob_before"),
         F.col("score").alias("score_before"),
     )
-    return loaded.score(before).select(
+    return loaded.score(before, settings).select(
         "row_id",
         "prob_before",
         F.col(PROBABILITY).alias("prob_after"),
@@ -68,16 +76,31 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def formable_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def formable_shortlist(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """What to make next: the top 100 new formulations among the candidates that should gel."""
-    data = DataFolder(spark, data_dir)
+    data = DataFolder(spark, data_dir, settings)
     screen = fit_forests(data)
     return shortlist_untested(
-        data.candidates, data.experiments, data.libraries, screen, SHORTLIST_LENGTH
+        data.candidates, data.experiments, data.libraries, screen, SHORTLIST_LENGTH, settings
     )
 
 
-def grid_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_screen(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """For each polymer batch, the most promising of all monomer and solvent combinations."""
-    data = DataFolder(spark, data_dir)
-    return screen_grid(data.libraries, fit_forests(data), GRID_PROCESS)
+    data = DataFolder(spark, data_dir, settings)
+    return screen_grid(data.libraries, fit_forests(data), GRID_PROCESS, settings)
+
+
+def prediction_intervals(
+    spark: SparkSession, data_dir: str, settings: Settings = QUICK, output: str | None = None
+) -> DataFrame:
+    """90% intervals around the predicted properties and scores of candidates and of held-out samples."""
+    data, output = DataFolder(spark, data_dir, settings), output or scratch_folder(spark, "intervals")
+    tables = data.experiment_table, data.candidate_table
+    return publish_intervals(*tables, FOREST_REGRESSOR, output, level=0.9, settings=settings)
+
+
+def screening_campaign(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
+    """What three rounds of 100 model-guided picks would have found, starting from a fifth of the log."""
+    table, starts_known = DataFolder(spark, data_dir, settings).experiment_table, fixed_fold(settings) == 0
+    return replay_campaign(table, starts_known, FOREST_REGRESSOR, rounds=3, picks_per_round=100, settings=settings)

@@ -14,6 +14,7 @@ from gelsieve.plans.enrichment import (
     republish_sheets,
     stack_log_sheets,
 )
+from gelsieve.plans.stored_ids import audit_stored_ids
 from gelsieve.queries.folder import DataFolder
 from gelsieve.queries.sql import WITH_SHEETS, each, merged, texts
 from gelsieve.schema import (
@@ -137,3 +138,12 @@ REENRICH_SHEETS_SQL = f"""{WITH_SHEETS},
         SELECT * FROM parsed_sheet_samples WHERE fault IS NULL
         AND file_path IN (SELECT file_path FROM sheet_verdicts WHERE verdict = 'ok'))
     SELECT {each("@", ENRICHED_SHEET_COLUMNS)} FROM ({merged("taken")})"""
+
+
+def stored_id_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Whether the formulation IDs stored in sheets and workbooks still fit their rows."""
+    origins = {
+        "sheet_rows": Sheets(read_table(spark, data_dir, "sheet_rows"), kinds=SAMPLE_KINDS),
+        "workbooks": Sheets.from_workbooks(read_table(spark, data_dir, "workbooks"), kinds=SAMPLE_KINDS),
+    }
+    return audit_stored_ids(origins, output or scratch_folder(spark, "stored-id-audit"))

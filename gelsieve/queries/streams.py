@@ -10,6 +10,7 @@ from gelsieve.queries.folder import DataFolder
 from gelsieve.queries.screening import PREDICTION_COLUMNS, fit_forests
 from gelsieve.queries.sql import WITH_EDITS, WITH_SAMPLES, each
 from gelsieve.schema import COMPUTED_COLUMNS, MATERIAL_KEYS
+from gelsieve.settings import QUICK, Settings
 from gelsieve.sources.scratch import scratch_folder
 from gelsieve.sources.tables import stream_table
 from gelsieve.streaming import jobs
@@ -29,9 +30,9 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_ENRICH_SQL = f"{WITH_SAMPLES} SELECT {each('@', STREAMED_LOG_COLUMNS)} FROM made_table"
 
 
-def stream_score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_candidates(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """Predictions of saved models, appended as candidates are proposed."""
-    data, output = DataFolder(spark, data_dir), scratch_folder(spark, "scoring-stream")
+    data, output = DataFolder(spark, data_dir, settings), scratch_folder(spark, "scoring-stream")
     models = fit_forests(data).save(spark, output)
     libraries = publish_libraries(data.libraries, output)
     candidates = stream_table(spark, data_dir, "candidates")

@@ -99,11 +99,17 @@ def many_partitions(configure) -> None:
 
 
 @pytest.fixture(scope="module")
-def query_results(request, spark) -> Iterator[dict[tuple, Future]]:
+def query_options() -> dict:
+    """Further arguments for a module's queries."""
+    return {}
+
+
+@pytest.fixture(scope="module")
+def query_results(request, spark, query_options) -> Iterator[dict[tuple, Future]]:
     """Runs the ``query`` and ``data`` parameters of a module's selected tests side by side."""
 
     def run(query, data_dir):
-        return query(spark, data_dir).toArrow()
+        return query(spark, data_dir, **query_options).toArrow()
 
     own = (item for item in request.session.items if item.module is request.module)
     cases = (item.callspec.params for item in own if "result" in item.fixturenames)

@@ -83,3 +83,13 @@ def test_tables_are_enriched_unless_strict_mode_objects(small, tmp_path, capsys)
 def test_a_query_is_saved_as_a_table(spark, small_data, tmp_path, capsys):
     assert main(["query", "property_coverage", f"--data={small_data}", f"--output={tmp_path}"]) == 0
     assert spark.read.parquet(json.loads(capsys.readouterr().out)["path"]).count() == 12
+
+
+def test_a_query_takes_model_sizes_and_keeps_its_models(spark, small_data, tmp_path, capsys):
+    (settings := tmp_path / "settings.json").write_text('{"properties": [{"name": "vth", "header": "Vth_V"}]}')
+    places = [f"--data={small_data}", f"--output={tmp_path}/out", f"--settings={settings}"]
+    assert main(["query", "train_sized_models", *places, "--model-size=quick", "--size=RF.trees=7"]) == 0
+    report = spark.read.parquet(json.loads(capsys.readouterr().out)["path"])
+    assert report.where("model = 'RF'").first().n_trees == 7
+    assert len(list(tmp_path.glob("out/job/sized_models/*/*/model.json"))) == report.count() == 6
+    assert main(["query", "property_coverage", *places]) == EXIT_BAD_INPUT

@@ -15,11 +15,14 @@ pytestmark = pytest.mark.parametrize("data", ["small_data"])
 SHORT = Settings(model_size="quick", folds=2, properties=PROPERTIES[:2])
 
 
+@pytest.fixture(scope="module")
+def query_options():
+    return {"settings": SHORT}
+
+
 @pytest.fixture(scope="module", autouse=True)
 def short_search():
     with pytest.MonkeyPatch.context() as patched:
-        for module in (models, screening, audits):
-            patched.setattr(module, "QUICK", SHORT)
         patched.setattr(models, "FITS_BEFORE_PAUSE", 9)
         patched.setattr(models, "CURVE_ROUNDS", 4)
         yield
