@@ -122,7 +122,8 @@ def _write_tables(headers: DataFrame, payloads: DataFrame, path: str) -> None:
         compressor = zstandard.ZstdCompressor()
         for batch in batches:
             by_digest = {hashlib.sha256(content).digest(): content for content in batch[0].to_pylist()}
-            yield pa.record_batch([list(by_digest), list(map(compressor.compress, by_digest.values()))], _PAYLOAD_SCHEMA)
+            compressed = [compressor.compress(content) for content in by_digest.values()]
+            yield pa.record_batch([list(by_digest), compressed], _PAYLOAD_SCHEMA)
 
     distinct = map_batches(payloads, compress, _PAYLOAD_SCHEMA).dropDuplicates(["digest"])
     distinct.write.parquet(files.join(path, "payloads"), compression="none")
@@ -152,7 +153,8 @@ def _record_id(page: Column) -> Column:
 
 def _page_header(is_revisit: Column, captured_at: datetime) -> Column:
     page, original = F.col("page"), F.when(is_revisit, F.col("original"))
-    http = header_block("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.col("size")})
+    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.col("size")}
+    http = header_block("HTTP/1.1 200 OK", http_fields)
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id(page),

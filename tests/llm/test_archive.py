@@ -45,7 +45,8 @@ def test_equal_payloads_are_stored_once_and_revisit_the_smallest_page(spark, arc
     fields = (header_field("record", name) for name in (PAGE_FIELD, "WARC-Type", REFERRED_PAGE_FIELD))
     rows = read_archive(spark, str(archive)).select(*fields, "content", "payload").collect()
     revisits = [(page, "revisit", "4", SHARED.encode(), b"") for page in ("9", "4", None)]
-    responses = [(str(page), "response", None, *[(html or "").encode()] * 2) for page, _, html in [PAGES[1], *PAGES[4:]]]
+    originals = {str(page): (html or "").encode() for page, _, html in [PAGES[1], *PAGES[4:]]}
+    responses = [(page, "response", None, payload, payload) for page, payload in originals.items()]
     assert Counter(map(tuple, rows)) == Counter(revisits + responses)
     assert len(pq.read_table(archive / "payloads")) == 5
 

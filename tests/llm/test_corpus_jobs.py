@@ -72,7 +72,8 @@ def test_packed_pieces_are_those_of_the_tokenizer(spark, small_data):
     encoded, covered = dict(zip(texts, plain_ids("word_bpe_49k.json", texts.values(), 2))), Counter()
     found = tuples(queries.packed_pieces(spark, small_data))
     for key, start, length, ids_crc32, doc_tokens, *_ in found:
-        assert (start, ids_crc32, doc_tokens) == (covered[key], checksum(encoded[key][start:][:length]), len(encoded[key]))
+        assert (start, doc_tokens) == (covered[key], len(encoded[key]))
+        assert ids_crc32 == checksum(encoded[key][start : start + length])
         covered[key] += length
     assert covered == {key: len(ids) for key, ids in encoded.items()}
     assert len({row[5] for row in found}) < covered.total() / 4096 + 2

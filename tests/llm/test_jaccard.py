@@ -71,7 +71,13 @@ def test_components_equal_those_of_comparing_all_pairs(spark, similarity, group_
 
 def test_a_flood_of_near_copies_is_settled_without_groups_visiting_each_other(spark, monkeypatch):
     chance, visits, find_visits = random.Random(1), [], jaccard._visits
-    monkeypatch.setattr(jaccard, "_visits", lambda *tables: visits.append((found := find_visits(*tables)).count()) or found)
+
+    def counted_visits(*tables):
+        found = find_visits(*tables)
+        visits.append(found.count())
+        return found
+
+    monkeypatch.setattr(jaccard, "_visits", counted_visits)
     texts = [edited(prose(0, 200), 1, chance) for _ in range(2_000)]
     found = jaccard_components(documents(spark, list(enumerate(texts))), group_bytes=2**16)
     assert tuples(found.groupBy("component_id").count()) == [(0, 2_000)]

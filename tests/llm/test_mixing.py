@@ -17,7 +17,8 @@ def test_the_sample_is_the_head_of_the_pareto_order_nearest_to_the_target(spark)
     sources = ["hot"] * 3000 + ["cold"] * 700 + [None] * 50
     rows = [(key, source, chance.randint(0, 99), chance.choice([1.0, 4.0])) for key, source in enumerate(sources)]
     docs = small_frame(spark, rows, "doc_id long, source string, words long, liking double")
-    mixed = mix_sources(docs, weights_by_name({"hot": 1, "cold": 1}), 0.5, size=F.col("words"), preference=F.col("liking"))
+    weight = weights_by_name({"hot": 1, "cold": 1})
+    mixed = mix_sources(docs, weight, share=0.5, size=F.col("words"), preference=F.col("liking"))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id", "size"), 12) + 0.5) / 2**52
     found = mixed.withColumn("uniform", uniform).collect()
 
