@@ -33,6 +33,8 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
         limit = SLICE_BYTES + (ends[start - 1] if start else 0)
         stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
         yield texts[start:stop]
+        # Python workers live long, and Arrow would otherwise keep the working memory of past slices.
+        pa.default_memory_pool().release_unused()
         start = stop
 
 
