@@ -27,6 +27,7 @@ from gelsieve.functions.literals import quoted
 from gelsieve.llm.batches import map_groups, sum_vectors, with_text_fields
 from gelsieve.llm.components import connected_components
 from gelsieve.llm.expressions import text_of
+from gelsieve.llm.filtered_joins import not_listed, only_listed, split_by_filter
 from gelsieve.llm.shingles import SIGNATURE_SCHEMA, Rarity, Similarity, count_shingles, link_group
 from gelsieve.operators.frames import lookup_join, small_frame, stack, unused_name
 from gelsieve.sources.scratch import scratch_folder, scratch_scope, staged, staged_in
@@ -35,9 +36,6 @@ from gelsieve.sources.scratch import scratch_folder, scratch_scope, staged, stag
 GROUP_BYTES = 2**20
 _LEAST_TEXT_BYTES = 2**11
 
-# The bit filter that spares most texts a shuffle has at most this many 64-bit words.
-_FILTER_WORDS = 2**19
-
 _GROUP = ["family", "part", "settled"]
 _LINK_SCHEMA = pa.schema({"node": pa.int64(), "root": pa.int64()})
 _RESULT_COLUMNS = "doc_id long, text_hash long, n_shingles long, component_id long, is_first boolean"
@@ -75,10 +73,9 @@ def drop_near_duplicates(
         .where("NOT all_stay")
     )
     contested = staged(contested.drop("all_stay"), "contested")
-    suspects, others = _split_by_filter(docs.select("*", _row_key().alias(key)), contested, key)
-    judged = lookup_join(suspects, contested, key)
-    kept = (others, judged.where(F.isnull(verdict)), judged.where(verdict).dropDuplicates([key]))
-    return stack(rows.select(*map(quoted, docs.columns)) for rows in kept)
+    keyed = docs.select("*", _row_key().alias(key))
+    tied = only_listed(keyed, contested.where(verdict), key).dropDuplicates([key])
+    return stack(rows.select(*map(quoted, docs.columns)) for rows in (not_listed(keyed, contested, key), tied))
 
 
 def _classified(docs: DataFrame, similarity: Similarity, group_bytes: int) -> DataFrame:
@@ -94,10 +91,12 @@ def _classified(docs: DataFrame, similarity: Similarity, group_bytes: int) -> Da
         nodes = _nodes(rows)
         postings = _shared_postings(rows, nodes)
         reach = _qualifying_families(postings, nodes)
-        members = _members(texts, nodes, reach, group_bytes)
-        inner_links = staged(_open_own_groups(members, similarity), "inner-links")
-        members = _with_settled(members, inner_links)
-        outer_links = _open_visited_groups(members, _visits(postings, reach, members), similarity, group_bytes)
+        members = _members(nodes, reach, group_bytes)
+        contents = _with_text(members, texts)
+        members = _with_settled(members, _open_own_groups(contents, similarity))
+        restless = _restless(members, reach)
+        visits = _visits(postings, reach, restless)
+        outer_links = _open_visited_groups(contents, restless, visits, similarity, group_bytes)
         return staged_in(_with_components(rows, nodes, _roots(members, outer_links)), folder)
 
 
@@ -123,11 +122,11 @@ def _nodes(rows: DataFrame) -> DataFrame:
 
 def _shared_postings(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """``token``, ``node`` and ``family`` for the tokens that several nodes have."""
-    signatures = rows.select("node", "tokens").join(nodes, "node", "left_semi")
+    copies = staged(rows.select("node").join(nodes, "node", "left_anti"), "copies")
+    signatures = not_listed(rows.select("node", "tokens"), copies, "node")
     postings = signatures.select(F.explode("tokens").alias("token"), "node")
     shared = staged(postings.groupBy("token").count().where("count > 1"), "shared-tokens")
-    suspects, _ = _split_by_filter(postings, shared, "token")
-    postings = staged(lookup_join(suspects, shared, "token", "inner"), "postings")
+    postings = staged(only_listed(postings, shared, "token"), "postings")
 
     # A near copy that lacks the most shared token of its kin follows the others with its own one.
     anchors = staged(postings.groupBy("node").agg(F.max(F.struct("count", "token")).alias("anchor")), "anchors")
@@ -147,8 +146,8 @@ def _qualifying_families(postings: DataFrame, nodes: DataFrame) -> DataFrame:
     return staged(qualifying, "reach")
 
 
-def _members(texts: DataFrame, nodes: DataFrame, reach: DataFrame, group_bytes: int) -> DataFrame:
-    """The nodes that may have a link, with their text, their group and their family's ``leader``."""
+def _members(nodes: DataFrame, reach: DataFrame, group_bytes: int) -> DataFrame:
+    """The nodes that may have a link, with their group and their family's ``leader``."""
     active = reach.groupBy("node", "family").agg(F.max("centrality").alias("centrality"))
     active = active.join(nodes.select("node", "row_key", "weight"), "node")
     families = active.groupBy("family").agg(
@@ -156,16 +155,19 @@ def _members(texts: DataFrame, nodes: DataFrame, reach: DataFrame, group_bytes:
         F.max_by("node", F.struct("centrality", -F.col("node"))).alias("leader"),
     )
     placed = lookup_join(active, families, "family").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-    placed = staged(placed.drop("centrality", "parts"), "placed")
-    suspects, _ = _split_by_filter(texts, placed, "row_key")
-    return staged(suspects.dropDuplicates(["row_key"]).join(placed, "row_key").drop("row_key"), "members")
+    return staged(placed.drop("centrality"), "members")
+
+
+def _with_text(members: DataFrame, texts: DataFrame) -> DataFrame:
+    suspects, _ = split_by_filter(texts, members, "row_key")
+    return staged(suspects.dropDuplicates(["row_key"]).join(members, "row_key"), "contents")
 
 
-def _open_own_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _open_own_groups(contents: DataFrame, similarity: Similarity) -> DataFrame:
     """Link every member to one node of its connected part of its group: to the leader if it can."""
-    leaders = members.where("node = leader").select("family", "node", "text")
-    followers = members.where("node != leader").select("family", "part", "node", "text")
-    guests = lookup_join(followers.select("family", "part").distinct(), leaders, "family")
+    leaders = contents.where("node = leader").select("family", "parts", "node", "text")
+    followers = contents.where("node != leader").select("family", "part", "node", "text")
+    guests = leaders.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).drop("parts")
     present = guests.withColumn("turn", F.lit(0)).unionByName(followers.withColumn("turn", F.lit(1)))
     present = present.withColumns({"is_member": F.lit(True), "is_query": F.lit(True)})
     return _open(present, ["family", "part"], similarity)
@@ -175,13 +177,19 @@ def _with_settled(members: DataFrame, inner_links: DataFrame) -> DataFrame:
     """Add ``label``, the node that stands for a member's connected part, and ``settled``."""
     label = F.coalesce("root", "node")
     linked = members.join(inner_links, "node", "left")
-    return linked.withColumns({"label": label, "settled": label == F.col("leader")}).drop("root")
+    return staged(linked.withColumns({"label": label, "settled": label == F.col("leader")}), "labelled-members")
 
 
-def _visits(postings: DataFrame, reach: DataFrame, members: DataFrame) -> DataFrame:
+def _restless(members: DataFrame, reach: DataFrame) -> DataFrame:
+    """The members that may have a link out of their group. Both ends of such a link are among them."""
+    outward = reach.where("target != family").select("node", F.lit(True).alias("reaches_out")).distinct()
+    return staged(members.join(outward, "node", "left").where("reaches_out OR parts > 1"), "restless")
+
+
+def _visits(postings: DataFrame, reach: DataFrame, restless: DataFrame) -> DataFrame:
     """Each node with the qualifying groups that it has yet to meet. Of two groups the lower one visits."""
-    homes = members.select("node", "weight", F.struct("settled", "family", "part").alias("home"))
-    placed = staged(postings.select("token", "node").join(homes, "node"), "group-postings")
+    homes = restless.select("node", "weight", F.struct("settled", "family", "part").alias("home"))
+    placed = staged(only_listed(postings.select("token", "node"), homes, "node"), "group-postings")
     matrix = placed.select("token", "home.*").distinct()
 
     # A settled node does not even look up the settled groups of its own family.
@@ -197,16 +205,20 @@ def _visits(postings: DataFrame, reach: DataFrame, members: DataFrame) -> DataFr
     return staged(bounds.where("count >= needed").select("node", "weight", *_GROUP), "visits")
 
 
-def _open_visited_groups(members: DataFrame, visits: DataFrame, similarity: Similarity, group_bytes: int) -> DataFrame:
+def _open_visited_groups(
+    contents: DataFrame, restless: DataFrame, visits: DataFrame, similarity: Similarity, group_bytes: int
+) -> DataFrame:
     """Links between labels. A group with many visitors is opened several times, for some of them each."""
     crowds = visits.groupBy(*_GROUP).agg(F.ceil(F.sum("weight") / group_bytes).alias("sittings"))
     visitors = lookup_join(visits, crowds, _GROUP).select(
         *_GROUP, "node", F.pmod(F.xxhash64("node", "family"), "sittings").alias("sitting")
     )
-    visitors = staged(visitors, "visitors")
-    hosts = lookup_join(visitors.drop("node").distinct(), members.select(*_GROUP, "node"), _GROUP)
-    present = hosts.withColumn("is_member", F.lit(True)).unionByName(visitors.withColumn("is_member", F.lit(False)))
-    present = lookup_join(present, members.select("node", "label", "text"), "node").withColumns(
+    hosts = lookup_join(restless, crowds, _GROUP, "inner").select(
+        *_GROUP, "node", F.explode(F.expr("sequence(0, sittings - 1)")).alias("sitting")
+    )
+    seats = hosts.withColumn("is_member", F.lit(True)).unionByName(visitors.withColumn("is_member", F.lit(False)))
+    texts = only_listed(contents.select("node", "text"), restless.select("node", "label"), "node")
+    present = lookup_join(seats, texts, "node", "inner").withColumns(
         {"node": F.col("label"), "is_query": ~F.col("is_member"), "turn": F.lit(0)}
     )
     return _open(present, [*_GROUP, "sitting"], similarity)
@@ -231,8 +243,8 @@ def _roots(members: DataFrame, outer_links: DataFrame) -> DataFrame:
 
 
 def _with_components(rows: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = nodes.join(roots, "node", "left").select("fingerprint", "precedence", F.coalesce("root", "node").alias("root"))
-    rooted = staged(rooted, "roots")
+    root = F.coalesce("root", "node").alias("root")
+    rooted = staged(nodes.join(roots, "node", "left").select("fingerprint", "precedence", root), "roots")
     firsts = rooted.groupBy("root").agg(F.min("precedence").alias("first"))
     classes = lookup_join(rooted, firsts, "root").select("fingerprint", "first")
     return lookup_join(rows, classes, "fingerprint").select(
@@ -241,18 +253,3 @@ def _with_components(rows: DataFrame, nodes: DataFrame, roots: DataFrame) -> Dat
         F.coalesce("first.doc_id", "row_key.doc_id").alias("component_id"),
         F.coalesce(F.col("first.node") == F.col("node"), F.lit(True)).alias("is_first"),
     )
-
-
-def _split_by_filter(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be listed and those whose key is not, told apart without a shuffle.
-
-    The filter is a bitmap of fixed size. A very long list fills it, and then all rows are suspects.
-    """
-    slot, bits = unused_name(rows, "filter_slot"), unused_name(rows, "filter_bits")
-    hashed = F.xxhash64(key)
-    place, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS)), F.pmod(hashed, F.lit(64)).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    bitmap = listed.groupBy(place.alias(slot)).agg(F.bit_or(mask).alias(bits))
-    marked = rows.join(F.broadcast(bitmap), place == F.col(slot), "left")
-    is_suspect = F.coalesce(F.col(bits).bitwiseAND(mask) != 0, F.lit(False))
-    return marked.where(is_suspect).drop(slot, bits), marked.where(~is_suspect).drop(slot, bits)
