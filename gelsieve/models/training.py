@@ -149,7 +149,7 @@ class Split:
 
     @contextmanager
     def _cached(self, degree: int) -> Iterator[TrainingData]:
-        """The training rows, held by the executors while any fit uses them. Lost parts are recomputed."""
+        """The training rows, held by the executors while any fit uses them."""
         with self._locks[degree]:
             if degree not in self._prepared:
                 self._prepared[degree] = self._prepare(degree)
@@ -167,15 +167,17 @@ class Split:
                     training.rows.unpersist()
 
     def _prepare(self, degree: int) -> TrainingData:
+        """The rows are checkpointed, since a fit runs many jobs and each would carry their whole lineage."""
         rows = self._ordered.in_partitions(self.partitions).where(self.in_training)
         if degree == 2:
             # Terms take over ten times the space of their features, so they are not stored.
+            rows = checkpointed(rows)
             return TrainingData(rows, self._preprocessing.at_degree_two(rows), self.n_rows)
         vectors = self._with_outcomes(self._preprocessing.with_inputs(rows))
         if self.n_rows == 1:
             # Trees refuse an input that is declared to have more values than there are rows.
             vectors = vectors.withMetadata(INPUTS, {})
-        return TrainingData(vectors, self._preprocessing, self.n_rows)
+        return TrainingData(checkpointed(vectors), self._preprocessing, self.n_rows)
 
     def _with_outcomes(self, inputs: DataFrame) -> DataFrame:
         if self.examples.task == REGRESSION:
