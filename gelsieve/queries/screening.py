@@ -16,18 +16,23 @@ from gelsieve.plans.enrichment import open_workbooks
 from gelsieve.plans.intervals import publish_intervals
 from gelsieve.plans.ranking import rank_table, rank_workbooks, screen_grid, shortlist_untested
 from gelsieve.queries.folder import DataFolder
-from gelsieve.schema import PROBABILITY, PROPERTY_NAMES, predicted
+from gelsieve.schema import PROBABILITY, predicted
 from gelsieve.settings import QUICK, Settings
 from gelsieve.sources.scratch import scratch_folder
 from gelsieve.sources.tables import read_table
 
-PREDICTION_COLUMNS = (*map(predicted, PROPERTY_NAMES), PROBABILITY, "score")
-RANKING_COLUMNS = ("sample_id", "formulation_id", *PREDICTION_COLUMNS, "rank_no")
-
 GRID_PROCESS = {"ratio": 0.5, "solids": 12, "crosslink_min": 30}
 SHORTLIST_LENGTH = 100
 
 
+def prediction_columns(settings: Settings) -> tuple[str, ...]:
+    return (*map(predicted, settings.targets), PROBABILITY, "score")
+
+
+def _ranking_columns(settings: Settings) -> tuple[str, ...]:
+    return ("sample_id", "formulation_id", *prediction_columns(settings), "rank_no")
+
+
 def fit_forests(data: DataFolder) -> Screen:
     """A forest classifier and regressor of the size in the folder's settings, fitted on the whole log."""
     return fit_screen(data.experiment_table, FOREST_CLASSIFIER, FOREST_REGRESSOR, data.settings)
@@ -40,7 +45,7 @@ def predict_and_rank(
     data, output = DataFolder(spark, data_dir, settings), output or scratch_folder(spark, "ranking")
     models = fit_forests(data).save(spark, scratch_folder(spark, "models"))
     ranking = rank_table(data.table("candidates"), data.libraries, *models, output, settings)
-    return ranking.rows.select("row_id", *RANKING_COLUMNS)
+    return ranking.rows.select("row_id", *_ranking_columns(settings))
 
 
 def rank_from_workbooks(
@@ -54,7 +59,7 @@ def rank_from_workbooks(
     screen = fit_screen(table, *forests, settings, logged_targets(sheets), row_key=SHEET_ROW)
     output = output or scratch_folder(spark, "ranking")
     ranking = rank_workbooks(workbooks, *screen.save(spark, saved), output, settings)
-    return ranking.rows.select(*SHEET_ROW, *RANKING_COLUMNS)
+    return ranking.rows.select(*SHEET_ROW, *_ranking_columns(settings))
 
 
 def model_save_load(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gelsieve.plans.enrichment import ENRICHED, publish_libraries
 from gelsieve.plans.ranking import PREDICTIONS
 from gelsieve.queries.folder import DataFolder
-from gelsieve.queries.screening import PREDICTION_COLUMNS, fit_forests
+from gelsieve.queries.screening import fit_forests, prediction_columns
 from gelsieve.queries.sql import WITH_EDITS, WITH_SAMPLES, each
 from gelsieve.schema import COMPUTED_COLUMNS, MATERIAL_KEYS
 from gelsieve.settings import QUICK, Settings
@@ -36,9 +36,9 @@ def stream_score_candidates(spark: SparkSession, data_dir: str, settings: Settin
     models = fit_forests(data).save(spark, output)
     libraries = publish_libraries(data.libraries, output)
     candidates = stream_table(spark, data_dir, "candidates")
-    wait_for(jobs.start_scoring(candidates, libraries, *models, output))
+    wait_for(jobs.start_scoring(candidates, libraries, *models, output, settings))
     predictions = read_appended(spark, output, PREDICTIONS)
-    return predictions.select("row_id", "formulation_id", *PREDICTION_COLUMNS)
+    return predictions.select("row_id", "formulation_id", *prediction_columns(settings))
 
 
 def stream_workbook_intake(spark: SparkSession, data_dir: str) -> DataFrame:
