@@ -32,7 +32,7 @@ _WORKING_FOREST = {"numTrees": 50, "maxDepth": 10}
 _WORKING_ROUNDS = {"maxIter": 30}
 
 # Rows remember their nodes, so the growing trees are not sent to the tasks again on every pass.
-_FOREST_EXECUTION = {"cacheNodeIds": True, "checkpointInterval": 20, "maxMemoryInMB": 512}
+_FOREST_EXECUTION = {"cacheNodeIds": True, "checkpointInterval": 20}
 
 
 class TrainingData(NamedTuple):
@@ -90,7 +90,7 @@ class Learner:
         if estimator.hasParam("seed"):
             estimator.setSeed(settings.seed)
         if self.is_forest:
-            estimator.setParams(**_FOREST_EXECUTION)
+            estimator.setParams(maxMemoryInMB=settings.forest_memory_mb, **_FOREST_EXECUTION)
         return estimator.fit(training.rows)
 
 

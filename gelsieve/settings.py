@@ -78,6 +78,8 @@ class Settings:
         learner_sizes: Sizes of single tree learners that override ``model_size``, as
             ``{name: {"trees": ..., "depth": ..., "leaf_rows": ...}}``. A boosting round is one tree.
         rows_per_fit_task: The most training rows that one task of a fit gets.
+        forest_memory_mb: What each task may spend on a forest's split statistics. More means fewer
+            passes over the rows, so raise it where executors have room.
         parallel_fits: The most fits of a task that share the cluster when one alone cannot fill it.
     """
 
@@ -100,6 +102,7 @@ class Settings:
     model_size: str = "full"
     learner_sizes: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
     rows_per_fit_task: int = 25_000
+    forest_memory_mb: int = 64
     parallel_fits: int = 24
 
     def __post_init__(self) -> None:
@@ -121,6 +124,7 @@ class Settings:
             ),
             f"extra_layout is one of {EXTRA_LAYOUTS}": self.extra_layout in EXTRA_LAYOUTS,
             "rows_per_fit_task must be at least 1": self.rows_per_fit_task >= 1,
+            "forest_memory_mb must be at least 1": self.forest_memory_mb >= 1,
             "parallel_fits must be at least 1": self.parallel_fits >= 1,
         }
         broken = [rule for rule, holds in rules.items() if not holds]
