@@ -128,7 +128,8 @@ def _shared_postings(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     shared = staged(postings.groupBy("token").count().where("count > 1"), "shared-tokens")
     postings = staged(only_listed(postings, shared, "token"), "postings")
 
-    # A near copy that lacks the most shared token of its kin follows the others with its own one.
+    # A node's anchor is its most shared token. Its family is the best anchor among that token's holders,
+    # so a near copy that happens to lack the anchor of the others still joins them.
     anchors = staged(postings.groupBy("node").agg(F.max(F.struct("count", "token")).alias("anchor")), "anchors")
     kin = postings.join(anchors, "node").groupBy("token").agg(F.max("anchor")["token"].alias("family"))
     families = lookup_join(anchors.select("node", "anchor.token"), kin, "token").drop("token")
