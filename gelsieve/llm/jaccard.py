@@ -187,18 +187,25 @@ def _restless(members: DataFrame, reach: DataFrame) -> DataFrame:
     return staged(members.join(outward, "node", "left").where("reaches_out OR parts > 1"), "restless")
 
 
+def _probes(placed: DataFrame) -> DataFrame:
+    """Each posting with the settled or unsettled half of every family in which its token is worth looking up.
+
+    A settled node does not look up the settled groups of its own family.
+    """
+    halves = placed.select("token", "home.settled", "home.family").distinct()
+    home, half = F.struct("home.settled", "home.family"), F.struct("settled", "family")
+    is_ahead = (home < half) | (home == half) & ~F.col("settled")
+    return lookup_join(placed, halves, "token", "inner").where(is_ahead).where("home.family != family OR parts > 1")
+
+
 def _visits(postings: DataFrame, reach: DataFrame, restless: DataFrame) -> DataFrame:
     """Each node with the qualifying groups that it has yet to meet. Of two groups the lower one visits."""
-    homes = restless.select("node", "weight", F.struct("settled", "family", "part").alias("home"))
+    homes = restless.select("node", "weight", "parts", F.struct("settled", "family", "part").alias("home"))
     placed = staged(only_listed(postings.select("token", "node"), homes, "node"), "group-postings")
     matrix = placed.select("token", "home.*").distinct()
 
-    # A settled node does not even look up the settled groups of its own family.
-    shelves = reach.select("node", "needed", F.col("target").alias("family"))
-    shelves = shelves.withColumn("settled", F.explode(F.lit([False, True])))
-    home, shelf = F.struct("home.settled", "home.family"), F.struct("settled", "family")
-    probes = placed.join(shelves, "node").where((home < shelf) | (home == shelf) & ~F.col("settled"))
-
+    qualifying = reach.select("node", "needed", F.col("target").alias("family"))
+    probes = _probes(placed).join(qualifying, ["node", "family"])
     met = lookup_join(probes, matrix, ["token", "family", "settled"], "inner")
     is_new = (F.col("home.family") != F.col("family")) | (F.col("home.part") != F.col("part"))
     met = met.where(is_new & (F.col("home") < F.struct("settled", "family", "part")))
