@@ -22,6 +22,7 @@ def all_queries() -> dict[str, Query]:
         for module in modules
         for name, member in vars(importlib.import_module(module.name)).items()
         if inspect.isfunction(member)
+        and member.__module__ == module.name
         and not name.startswith("_")
         and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
     }
