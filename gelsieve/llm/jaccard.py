@@ -2,8 +2,9 @@
 
 1. Texts with the same set of shingles collapse into one node. A node is represented by its rarest
    shingles, its *tokens*, of which any node it links to must share a known number.
-2. Similar nodes, those around the same widely shared token, form a *family*, and a family is cut
-   into *groups* of bounded size.
+2. The nodes that have a token are its *circle*. Near copies share many tokens with the same circle,
+   so such tokens are merged into one weighted column. Nodes around the same heavy circle form a
+   *family*, and a family is cut into *groups* of bounded size.
 3. The matrix stores the union of the tokens of each family and each group. Counting a node's tokens
    in a union bounds its overlap with every member. The bound is applied to families first, and
    nodes for which none qualifies are finished without their text ever moving.
@@ -89,8 +90,8 @@ def _classified(docs: DataFrame, similarity: Similarity, group_bytes: int) -> Da
     with scratch_scope(spark):
         rows = _signed_rows(texts, Rarity.from_counts(**counts), similarity)
         nodes = _nodes(rows)
-        postings = _shared_postings(rows, nodes)
-        reach = _qualifying_families(postings, nodes)
+        postings = _family_postings(_circles(rows, nodes))
+        reach = _qualifying_families(postings, similarity)
         members = _members(nodes, reach, group_bytes)
         contents = _with_text(members, texts)
         members = _with_settled(members, _open_own_groups(contents, similarity))
@@ -115,36 +116,63 @@ def _signed_rows(texts: DataFrame, rarity: Rarity, similarity: Similarity) -> Da
 def _nodes(rows: DataFrame) -> DataFrame:
     """Per distinct set, its row with the smallest ID. ``precedence`` orders such rows, null IDs last."""
     precedence = F.struct(F.isnull("row_key.doc_id").alias("lacks_id"), "row_key.*", "node")
-    first = F.min(F.struct(precedence.alias("precedence"), "node", "row_key", "needed", "weight"))
+    first = F.min(F.struct(precedence.alias("precedence"), "node", "row_key", "n_shingles", "needed", "weight"))
     sets = rows.where("n_shingles > 0").groupBy("fingerprint").agg(first.alias("first"))
     return staged(sets.select("fingerprint", "first.*"), "nodes")
 
 
-def _shared_postings(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``token``, ``node`` and ``family`` for the tokens that several nodes have."""
+def _circles(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes that share enough tokens for a link, each with its ``circles`` and the heaviest as ``anchor``.
+
+    A circle is named by a hash of its nodes. Should two get the same name, the bounds only loosen.
+    """
     copies = staged(rows.select("node").join(nodes, "node", "left_anti"), "copies")
     signatures = not_listed(rows.select("node", "tokens"), copies, "node")
     postings = signatures.select(F.explode("tokens").alias("token"), "node")
-    shared = staged(postings.groupBy("token").count().where("count > 1"), "shared-tokens")
-    postings = staged(only_listed(postings, shared, "token"), "postings")
-
-    # A node's anchor is its most shared token. Its family is the best anchor among that token's holders,
-    # so a near copy that happens to lack the anchor of the others still joins them.
-    anchors = staged(postings.groupBy("node").agg(F.max(F.struct("count", "token")).alias("anchor")), "anchors")
-    kin = postings.join(anchors, "node").groupBy("token").agg(F.max("anchor")["token"].alias("family"))
-    families = lookup_join(anchors.select("node", "anchor.token"), kin, "token").drop("token")
-    return staged(postings.join(families, "node"), "family-postings")
-
-
-def _qualifying_families(postings: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each node with every ``target`` family whose other members have enough of its tokens."""
-    matrix = postings.groupBy("token", F.col("family").alias("target")).agg(F.count("*").alias("holders"))
-    met = lookup_join(postings, matrix, "token", "inner").where("target != family OR holders > 1")
-    bounds = met.groupBy("node", "family", "target").agg(
-        F.count("*").alias("bound"), F.sum("holders").alias("centrality")
+    holders = postings.groupBy("token").agg(
+        (F.count("*") - 1).alias("others"), F.bit_xor(F.xxhash64("node")).alias("circle")
+    )
+    shared = staged(holders.where("others > 0"), "shared-tokens")
+
+    merged = only_listed(postings, shared, "token").groupBy("node", "circle")
+    merged = merged.agg(F.count("*").alias("n_tokens"), F.sum("others").alias("meetings"))
+    per_node = merged.groupBy("node").agg(
+        F.collect_list(F.struct("circle", "n_tokens")).alias("circles"),
+        F.sum("n_tokens").alias("n_shared"),
+        F.max(F.struct("meetings", "circle")).alias("anchor"),
+    )
+    sized = per_node.join(nodes.select("node", "n_shingles", "needed"), "node")
+    return staged(sized.where("n_shared >= needed"), "circles")
+
+
+def _family_postings(nodes: DataFrame) -> DataFrame:
+    """One row per node and ``circle``, with its ``n_tokens`` there and its ``family``.
+
+    The family is the heaviest anchor in the circle of the node's own anchor, so a near copy that
+    happens to lack the anchor of the others still joins them.
+    """
+    anchors = nodes.select(F.explode("circles.circle").alias("circle"), "anchor")
+    kin = anchors.groupBy("circle").agg(F.max("anchor")["circle"].alias("family"))
+    placed = lookup_join(nodes.withColumn("circle", F.col("anchor.circle")), kin, "circle")
+    return staged(placed.select("node", "family", "n_shingles", "needed", F.inline("circles")), "postings")
+
+
+def _qualifying_families(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node with every ``target`` family whose other members of a fitting size have enough of its tokens."""
+    size = F.col("n_shingles")
+    matrix = postings.groupBy("circle", F.col("family").alias("target")).agg(
+        F.count("*").alias("holders"), F.min(size).alias("smallest"), F.max(size).alias("largest")
+    )
+    met = (
+        lookup_join(postings, matrix, "circle", "inner")
+        .where("target != family OR holders > 1")
+        .where(100 * F.col("largest") >= similarity.percent * size)
+        .where(100 * size >= similarity.percent * F.col("smallest"))
+    )
+    bounds = met.groupBy("node", "needed", "family", "target").agg(
+        F.sum("n_tokens").alias("bound"), F.sum(F.col("n_tokens") * F.col("holders")).alias("centrality")
     )
-    qualifying = lookup_join(bounds, nodes.select("node", "needed"), "node").where("bound >= needed")
-    return staged(qualifying, "reach")
+    return staged(bounds.where("bound >= needed"), "reach")
 
 
 def _members(nodes: DataFrame, reach: DataFrame, group_bytes: int) -> DataFrame:
@@ -188,29 +216,29 @@ def _restless(members: DataFrame, reach: DataFrame) -> DataFrame:
 
 
 def _probes(placed: DataFrame) -> DataFrame:
-    """Each posting with the settled or unsettled half of every family in which its token is worth looking up.
+    """Each posting with the settled or unsettled half of every family in which its circle is worth looking up.
 
     A settled node does not look up the settled groups of its own family.
     """
-    halves = placed.select("token", "home.settled", "home.family").distinct()
+    halves = placed.select("circle", "home.settled", "home.family").distinct()
     home, half = F.struct("home.settled", "home.family"), F.struct("settled", "family")
     is_ahead = (home < half) | (home == half) & ~F.col("settled")
-    return lookup_join(placed, halves, "token", "inner").where(is_ahead).where("home.family != family OR parts > 1")
+    return lookup_join(placed, halves, "circle", "inner").where(is_ahead).where("home.family != family OR parts > 1")
 
 
 def _visits(postings: DataFrame, reach: DataFrame, restless: DataFrame) -> DataFrame:
     """Each node with the qualifying groups that it has yet to meet. Of two groups the lower one visits."""
     homes = restless.select("node", "weight", "parts", F.struct("settled", "family", "part").alias("home"))
-    placed = staged(only_listed(postings.select("token", "node"), homes, "node"), "group-postings")
-    matrix = placed.select("token", "home.*").distinct()
+    placed = staged(postings.select("node", "circle", "n_tokens").join(homes, "node"), "group-postings")
+    matrix = placed.select("circle", "home.*").distinct()
 
     qualifying = reach.select("node", "needed", F.col("target").alias("family"))
     probes = _probes(placed).join(qualifying, ["node", "family"])
-    met = lookup_join(probes, matrix, ["token", "family", "settled"], "inner")
+    met = lookup_join(probes, matrix, ["circle", "family", "settled"], "inner")
     is_new = (F.col("home.family") != F.col("family")) | (F.col("home.part") != F.col("part"))
     met = met.where(is_new & (F.col("home") < F.struct("settled", "family", "part")))
-    bounds = met.groupBy("node", "needed", "weight", *_GROUP).count()
-    return staged(bounds.where("count >= needed").select("node", "weight", *_GROUP), "visits")
+    bounds = met.groupBy("node", "needed", "weight", *_GROUP).agg(F.sum("n_tokens").alias("bound"))
+    return staged(bounds.where("bound >= needed").select("node", "weight", *_GROUP), "visits")
 
 
 def _open_visited_groups(
