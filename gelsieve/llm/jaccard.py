@@ -96,9 +96,12 @@ def _classified(docs: DataFrame, similarity: Similarity, group_bytes: int) -> Da
         contents = _with_text(members, texts)
         members = _with_settled(members, _open_own_groups(contents, similarity))
         restless = _restless(members, reach)
-        visits = _visits(postings, reach, restless)
-        outer_links = _open_visited_groups(contents, restless, visits, similarity, group_bytes)
-        return staged_in(_with_components(rows, nodes, _roots(members, outer_links)), folder)
+        if restless.isEmpty():
+            roots = members.select("node", F.col("label").alias("root"))
+        else:
+            visits = _visits(postings, reach, restless)
+            roots = _roots(members, _open_visited_groups(contents, restless, visits, similarity, group_bytes))
+        return staged_in(_with_components(rows, nodes, roots), folder)
 
 
 def _row_key() -> Column:
