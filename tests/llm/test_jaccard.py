@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from gelsieve.llm import jaccard
 from gelsieve.llm.components import connected_components
@@ -84,6 +85,27 @@ def test_a_flood_of_near_copies_is_settled_without_groups_visiting_each_other(sp
     assert visits[0] < len(texts) / 10
 
 
+def test_a_phrase_shared_by_chance_neither_splits_nor_merges_families(spark, monkeypatch):
+    families, find_members = [], jaccard._members
+
+    def recorded_members(*tables):
+        found = find_members(*tables)
+        families.extend(row.ids for row in found.groupBy("family").agg(ids).collect())
+        return found
+
+    ids = F.array_sort(F.collect_list("row_key.doc_id")).alias("ids")
+    monkeypatch.setattr(jaccard, "_members", recorded_members)
+    # Fifty pairs of near copies. One text of each pair ends in a rare phrase that four other pairs have too.
+    texts = []
+    for pair in range(50):
+        texts += [prose(pair, 300), f"{prose(pair, 300)} " + " ".join(f"w{pair // 5}{end}" for end in "abcde")]
+    # At this low threshold every shingle is a token, the phrase included.
+    similarity = Similarity(5, 1)
+    found = jaccard_components(documents(spark, list(enumerate(texts))), similarity)
+    assert tuples(found) == components_by_hand(texts, similarity)
+    assert sorted(families) == [[first, first + 1] for first in range(0, 100, 2)]
+
+
 def test_one_row_of_each_group_stays_whatever_its_id_and_other_columns(spark):
     long, other, third = prose(1, 150_000), prose(2, 50), prose(3, 50)
     half = long[: len(long) // 2]
