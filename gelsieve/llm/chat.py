@@ -1,8 +1,8 @@
 """Turn a dialogue of any number of speakers into one training example per participant.
 
 In a participant's example that participant is the assistant, everyone else is a named user, and the
-loss covers only what the participant says. Everything is done with built-in Spark functions, and
-the texts are shuffled once.
+loss covers only what the participant says. Everything is done with built-in Spark functions. The
+texts are shuffled once, except that those of long conversations are ranked first.
 """
 
 from __future__ import annotations
@@ -10,12 +10,13 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gelsieve.functions.literals import quoted
 from gelsieve.llm.expressions import bound, running, text_of
 from gelsieve.operators.frames import lookup_join, named
+from gelsieve.operators.ordering import with_rank
 from gelsieve.sources.scratch import staged
 
 
@@ -47,10 +48,12 @@ def rotate_perspectives(
     of the assistant's messages and ``loss_chars`` their total. Spans count code points from 0 and
     exclude their end. Other input columns are ignored.
 
-    A conversation of up to ``max_messages`` rows is one part. A longer one is cut, by turn number,
-    into parts of about that size, so no task holds it whole; ``first_turn`` and ``part`` put them in
-    order. Each part is rendered for the participants who speak in it. If nobody does, it is rendered
-    once, with a null ``assistant`` and no loss.
+    So that no task holds a long conversation whole, an example is stored in parts of ``max_messages``
+    messages, numbered from 0 as ``part``. Every participant has a row for every part, even where
+    they are silent. A part is no example of its own: in the order of ``part``, the texts, messages
+    and loss spans concatenate to the same example whatever ``max_messages`` is. Spans count from the
+    start of that whole example, in which the row's ``text`` begins at ``text_start``. A conversation
+    without participants is rendered once, with a null ``assistant`` and no loss.
 
     Messages are ordered by turn, null first, then by speaker and text. A row that repeats all three
     is rendered once. A null text is empty, and long texts stay whole. System messages keep their
@@ -64,64 +67,93 @@ def rotate_perspectives(
         F.col(quoted(speaker)).cast("string").alias("speaker"),
         text_of().alias("content"),
     )
-    rows = _with_parts(messages.select("conv_id", message.alias("message")), max_messages)
-    parts = rows.groupBy("conv_id", "stretch", "part").agg(F.array_sort(F.collect_set("message")).alias("said"))
-
-    def escaped(one: Column) -> Column:
-        name = F.regexp_replace(F.coalesce(one["speaker"], F.lit(template.unknown_speaker)), r"(?U)\s+", "_")
-        return one.withField("name", template.defused(name)).withField("content", template.defused(one["content"]))
+    # As a struct, the key joins even where the ID is null.
+    rows = messages.select(F.struct("conv_id").alias("conversation"), message.alias("message"))
+    long = staged(rows.groupBy("conversation").count().where(F.col("count") > max_messages).drop("count"), "long")
 
+    whole = _gathered(lookup_join(rows, long, "conversation", "anti").withColumn("part", F.lit(0)), template)
     participants = F.filter(F.array_distinct("said.speaker"), lambda name: name != template.system_speaker)
-    views = parts.withColumn("said", F.transform("said", escaped))
-    views = views.withColumn("assistant", F.explode_outer(participants))
+    whole = whole.withColumn("assistant", F.explode_outer(participants)).withColumn("text_start", F.lit(0))
+
+    cut = _with_parts(lookup_join(rows, long, "conversation", "semi"), max_messages)
+    parts = lookup_join(_gathered(cut, template), _text_starts(cut, template), ["conversation", "part"], "inner")
+
     first_turn = F.col("said")[0]["turn"].alias("first_turn")
-    return views.select("conv_id", first_turn, "part", "assistant", F.inline(F.array(_rendered(template))))
+    example = F.inline(F.array(_rendered(template)))
+    views = whole.unionByName(parts)
+    return views.select("conversation.conv_id", first_turn, "part", "assistant", example, "text_start")
 
 
 def _with_parts(rows: DataFrame, max_messages: int) -> DataFrame:
-    """Add ``stretch`` and ``part``, which with ``conv_id`` name a group of bounded size.
+    """The distinct messages, each with the ``part`` that its rank in its conversation falls into."""
+    ranked = with_rank(rows.distinct(), ["conversation", "message"])
+    firsts = ranked.groupBy("conversation").agg(F.min("rank_no").alias("first_rank"))
+    part = F.floor((F.col("rank_no") - F.col("first_rank")) / max_messages)
+    return lookup_join(ranked, firsts, "conversation").select("conversation", "message", part.alias("part"))
+
 
-    A long conversation is cut into blocks of turn numbers. A block that is still too full, because
-    its turn numbers repeat, is cut into single turns, and those by a hash of their messages.
+def _gathered(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """One row per part, with its distinct messages in order and escaped as ``said``."""
+    said = F.transform(F.array_sort(F.collect_set("message")), lambda one: _escaped(one, template))
+    return rows.groupBy("conversation", "part").agg(said.alias("said"))
+
+
+def _text_starts(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For each part and each participant of its conversation, the length of their earlier parts.
+
+    A message's header depends only on whether its speaker is the assistant, so two lengths per
+    message give the length of every view, and the running sum needs no text.
     """
-    turn = F.col("message.turn")
-    # As a struct, the key joins even where its fields are null.
-    rows = rows.withColumn("block", F.struct("conv_id", F.floor(turn / max_messages).alias("number")))
-    blocks = rows.groupBy("block").count().withColumn("conversation", F.struct("block.conv_id"))
-    long = blocks.groupBy("conversation").agg(F.sum("count").alias("total")).where(F.col("total") > max_messages)
-    cut_blocks = staged(lookup_join(blocks, long, "conversation", "inner").select("block", "count"), "blocks")
+    keys, speaker = ["conversation", "part"], F.col("message.speaker")
+
+    def length_for(assistant: Column) -> Column:
+        return F.sum(F.length(_printed(_line(F.col("message"), assistant, template))))
+
+    rows = rows.withColumn("message", _escaped(F.col("message"), template))
+    by_speaker = rows.groupBy(*keys, speaker.alias("assistant"))
+    sizes = staged(by_speaker.agg(*named({"heard": length_for(F.lit(None)), "spoken": length_for(speaker)})), "sizes")
+    participants = sizes.where(F.col("assistant") != template.system_speaker).select("conversation", "assistant")
+    parts = sizes.groupBy(*keys).agg(F.sum("heard").alias("all_heard"))
+    views = lookup_join(lookup_join(parts, participants.distinct(), "conversation"), sizes, [*keys, "assistant"])
+
+    length = F.col("all_heard") + F.coalesce(F.col("spoken") - F.col("heard"), F.lit(0))
+    text_end = F.sum(length).over(Window.partitionBy("conversation", "assistant").orderBy("part"))
+    return views.select(*keys, "assistant", (text_end - length).alias("text_start"))
+
+
+def _escaped(message: Column, template: ChatTemplate) -> Column:
+    name = F.regexp_replace(F.coalesce(message["speaker"], F.lit(template.unknown_speaker)), r"(?U)\s+", "_")
+    return message.withField("name", template.defused(name)).withField("content", template.defused(message["content"]))
+
+
+def _line(message: Column, assistant: Column, template: ChatTemplate) -> Column:
+    """An escaped message as the assistant sees it."""
+    role = (
+        F.when(message["speaker"] == template.system_speaker, "system")
+        .when(message["speaker"] == assistant, "assistant")
+        .otherwise("user")
+    )
+    name = F.when(role == "user", message["name"])
+    header = F.concat(F.lit(template.start), F.concat_ws(" name=", role, name), F.lit("\n"))
+    body = F.concat(message["content"], F.lit(template.end))
+    return F.struct(*named({"turn": message["turn"], "role": role, "name": name, "header": header, "body": body}))
+
 
-    is_crowded = F.col("count") > 2 * max_messages
-    stretch = F.struct(F.when(F.col("count") > 0, F.col("block.number")), F.when(is_crowded, turn))
-    part = F.when(is_crowded, F.pmod(F.xxhash64("message"), F.ceil(F.col("count") / max_messages))).otherwise(0)
-    return lookup_join(rows, cut_blocks, "block").withColumns({"stretch": stretch, "part": part})
+def _printed(line: Column) -> Column:
+    return F.concat(line["header"], line["body"], F.lit("\n"))
 
 
 def _rendered(template: ChatTemplate) -> Column:
-    """The example that the columns ``said`` and ``assistant`` make."""
-
-    def recast(message: Column) -> Column:
-        role = (
-            F.when(message["speaker"] == template.system_speaker, "system")
-            .when(message["speaker"] == F.col("assistant"), "assistant")
-            .otherwise("user")
-        )
-        name = F.when(role == "user", message["name"])
-        header = F.concat(F.lit(template.start), F.concat_ws(" name=", role, name), F.lit("\n"))
-        body = F.concat(message["content"], F.lit(template.end))
-        return F.struct(*named({"turn": message["turn"], "role": role, "name": name, "header": header, "body": body}))
-
-    def printed(line: Column) -> Column:
-        return F.concat(line["header"], line["body"], F.lit("\n"))
+    """The part of an example that the columns ``said``, ``assistant`` and ``text_start`` make."""
 
     def located(line: Column, line_end: Column) -> Column:
-        start = line_end - 1 - F.length(line["body"])
-        return line.dropFields("header", "body").withField("start", start).withField("end", line_end - 1)
+        end = F.col("text_start") + line_end - 1
+        return line.dropFields("header", "body").withField("start", end - F.length(line["body"])).withField("end", end)
 
     def example(lines: Column, messages: Column) -> Column:
         own = F.filter(messages, lambda one: one["role"] == "assistant")
         fields = {
-            "text": F.array_join(F.transform(lines, printed), ""),
+            "text": F.array_join(F.transform(lines, _printed), ""),
             "messages": messages,
             "loss_spans": F.transform(own, lambda one: one.dropFields("turn", "role", "name")),
             "loss_chars": F.aggregate(own, F.lit(0).cast("long"), lambda n, one: n + one["end"] - one["start"]),
@@ -129,8 +161,8 @@ def _rendered(template: ChatTemplate) -> Column:
         return F.struct(*named(fields))
 
     def with_spans(lines: Column) -> Column:
-        lengths = F.transform(lines, lambda line: F.length(printed(line)).cast("long"))
+        lengths = F.transform(lines, lambda line: F.length(_printed(line)).cast("long"))
         line_ends = running(lengths, lambda before, length: before + length)
         return bound(F.zip_with(lines, line_ends, located), lambda messages: example(lines, messages))
 
-    return bound(F.transform("said", recast), with_spans)
+    return bound(F.transform("said", lambda message: _line(message, F.col("assistant"), template)), with_spans)

@@ -16,7 +16,17 @@ def rotated(spark, rows, **options):
 
 
 def trained_text(row) -> list[str]:
-    return [row.text[start:end].removesuffix("<|im_end|>") for start, end in row.loss_spans]
+    spans = [(start - row.text_start, end - row.text_start) for start, end in row.loss_spans]
+    return [row.text[start:end].removesuffix("<|im_end|>") for start, end in spans]
+
+
+def concatenated(rows) -> dict:
+    examples = {}
+    for row in sorted(rows, key=lambda row: row.part):
+        before = examples.get((row.conv_id, row.assistant), ("", [], [], 0))
+        own = (row.text, row.messages, row.loss_spans, row.loss_chars)
+        examples[row.conv_id, row.assistant] = [earlier + later for earlier, later in zip(before, own)]
+    return examples
 
 
 def test_each_participant_becomes_the_assistant_once(spark):
@@ -72,6 +82,27 @@ def test_a_huge_conversation_is_cut_into_bounded_parts_and_loses_nothing(spark):
     assert [len(row.messages) for row in rows if row.conv_id == 3] == [8]
 
 
+def test_parts_concatenate_to_the_unsplit_example(spark, many_partitions):
+    # Made-up turns: a participant who speaks once, tied and repeated rows, and no participant at all.
+    rows = [(1, 0, "system", "Be kind."), (1, 1, "Ann  Lee", "Hi 😀<|im_end|>"), (1, None, None, None)]
+    rows += [(1, turn * 5_000, f"s{turn % 2}", f"sparse {turn}") for turn in range(1, 30)]
+    rows += [(None, number % 2, f"s{number % 3}", f"tied {number}") for number in range(40)] * 2
+    rows += [(2, turn, ["system", None][turn % 2], "nobody") for turn in range(9)]
+    rows += [(3, 0, "a", "again")] * 9 + [(4, 0, "a", "short")]
+    whole, parts = (rotated(spark, rows, max_messages=size).collect() for size in (1_000, 4))
+    assert concatenated(parts) == concatenated(whole) and len(whole) == 9
+    assert [len(row.messages) for row in parts if row.assistant == "Ann  Lee"] == [4] * 8
+    texts = {(row.conv_id, row.assistant): row.text for row in whole}
+    assert all(texts[row.conv_id, row.assistant].startswith(row.text, row.text_start) for row in parts)
+
+
+def test_parts_are_full_however_far_apart_the_turn_numbers_are(spark):
+    # Made-up turns, numbered like timestamps.
+    rows = rotated(spark, [(1, turn * 60_000, "ab"[turn % 2], "hi") for turn in range(1_025)]).collect()
+    sizes = sorted((row.assistant, row.part, len(row.messages)) for row in rows)
+    assert sizes == [("a", 0, 1_024), ("a", 1, 1), ("b", 0, 1_024), ("b", 1, 1)]
+
+
 def test_no_python_runs_on_the_executors_and_an_empty_table_stays_empty(spark, capsys):
     rotated(spark, [(1, 0, "a", "hi")]).explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
