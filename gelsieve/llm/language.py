@@ -1,9 +1,9 @@
 """Identify languages with hyperdimensional letter-trigram profiles.
 
 Each letter has a fixed random vector of +1 and -1. A trigram's vector is the product of its letters'
-vectors, each rotated by its place (binding). A text's profile is the sum over its distinct trigrams
-(bundling), and a language's prototype is the sum of its texts' profiles. A text gets the language
-whose prototype has the highest cosine with its profile.
+vectors, each rotated by its place (binding). A text's profile is the sum over its trigrams, each
+weighted by the square root of its count (bundling), and a language's prototype is the sum of its
+texts' profiles. A text gets the language whose prototype has the highest cosine with its profile.
 
 The model has one vector per language however many trigrams the corpus holds. Training and
 prediction are one scan each, and no text is shuffled.
@@ -127,11 +127,18 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def trigrams_of(text: str) -> np.ndarray:
-    """The distinct trigrams of lower-case letters. Whatever stands between words is one blank."""
+    """The trigrams of lower-case letters, each as often as the rounded square root of its count.
+
+    With the root, a passage adds to a profile's squared length in proportion to its size: a long
+    text outweighs a short quotation, and one much-repeated word cannot take over a prototype.
+    Whatever stands between words is one blank.
+    """
     letters = _letter_table().take(np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"))
     is_letter = letters > 0
     letters = letters[np.append(True, is_letter[1:] | is_letter[:-1])].astype(np.int64)
-    return distinct(letters[:-2] << _SHIFTS[0] | letters[1:-1] << _SHIFTS[1] | letters[2:])
+    occurrences = letters[:-2] << _SHIFTS[0] | letters[1:-1] << _SHIFTS[1] | letters[2:]
+    trigrams, counts = np.unique(occurrences, return_counts=True)
+    return trigrams.repeat(np.rint(np.sqrt(counts)).astype(np.int64))
 
 
 @cache

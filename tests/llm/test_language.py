@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 
 import numpy as np
 
@@ -30,8 +31,10 @@ def profile_by_hand(text: str, dimensions: int) -> np.ndarray:
         return 1 - 2 * np.unpackbits(np.frombuffer(random_bytes, np.uint8)).astype(int)
 
     letters = "\0".join(["", *re.findall(r"[^\W\d_]+", text.lower()), ""])
-    trigrams = set(zip(letters, letters[1:], letters[2:]))
-    return sum(np.roll(vector(a), 128) * np.roll(vector(b), 64) * vector(c) for a, b, c in trigrams)
+    return sum(
+        round(count**0.5) * np.roll(vector(a), 128) * np.roll(vector(b), 64) * vector(c)
+        for (a, b, c), count in Counter(zip(letters, letters[1:], letters[2:])).items()
+    )
 
 
 def test_a_profile_is_the_sum_of_the_products_of_rotated_letter_vectors():
@@ -61,6 +64,19 @@ def test_unseen_and_odd_texts_get_a_learned_language_or_none(spark):
         assert 0 <= row.score <= has_letter
 
 
+def test_a_short_foreign_passage_does_not_decide_the_language_of_a_long_text(spark):
+    model, sentences = fit_language_model(examples(spark, EXAMPLES)), dict(EXAMPLES)
+    for main, foreign in (("en", "de"), ("de", "en")):
+        assert model.predict(" ".join([sentences[main]] * 450 + [sentences[foreign]] * 50))[0] == main
+
+
+def test_a_much_repeated_word_does_not_take_over_a_prototype(spark):
+    rows = [("a", prose(seed, 300)) for seed in range(60)]
+    # Junk made up for the test.
+    clean, flooded = (fit_language_model(examples(spark, rows + junk)) for junk in ([], [("a", "spam " * 10_000)]))
+    assert clean.prototypes[0] @ flooded.prototypes[0] > 0.99
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     model = fit_language_model(examples(spark, []))
     assert model.predict("some words") == ("und", 0)
