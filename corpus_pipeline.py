@@ -16,13 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gelsieve.functions.literals import quoted
-from gelsieve.llm import jaccard, language, mixing, queries
+from gelsieve.llm import jaccard, language, language_filter, mixing, queries
 from gelsieve.sources.scratch import scratch_folder, scratch_scope, staged_in
 from gelsieve.sources.tables import read_table
 
-# The cosine of a text with an unrelated prototype scatters around 0 by less than a fifth of this.
-MIN_LANGUAGE_SCORE = 0.1
-
 _READ_COLUMNS = ("doc_id", "text", "lang", "source")
 
 
@@ -38,6 +35,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have no letter or resemble none of the languages that the corpus declares.
 
+    To resemble a language is to reach half the median score of its documents of similar length.
     A document with a null ``lang`` is judged like any other and stays unchanged. If no document
     declares a language, there is nothing to compare with and only those without a letter go.
     Repeated rows share their verdict.
@@ -45,8 +43,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    is_known = F.col("score") >= MIN_LANGUAGE_SCORE
-    return _with_same_columns(docs, lambda rows: language.identify_language(rows, model).where(is_known))
+    return _with_same_columns(docs, lambda rows: language_filter.drop_unknown_languages(rows, model))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

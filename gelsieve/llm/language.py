@@ -86,7 +86,9 @@ class LanguageModel:
     prototypes: np.ndarray
 
     def predict(self, text: str) -> tuple[str, float]:
-        trigrams = trigrams_of(text)
+        return self.closest(trigrams_of(text))
+
+    def closest(self, trigrams: np.ndarray) -> tuple[str, float]:
         if not len(trigrams) or not self.languages:
             return UNDETERMINED, 0.0
         profile = self.space.profile(trigrams).astype(float)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -132,6 +134,23 @@ def test_each_stage_takes_effect_and_copes_with_odd_rows(spark, small_data):
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == ids["mixing"]
 
 
+def test_an_undeclared_language_of_the_same_alphabet_goes_and_short_texts_stay(spark, medium_data):
+    texts, languages = column_by_id(medium_data, "text"), column_by_id(medium_data, "lang")
+    good = [key for key, quality in column_by_id(medium_data, "quality", "labels").items() if quality]
+    good = [key for key in good if len(texts[key].split()) >= 100]
+    known = [key for key in good if languages[key] != "fr"]
+    rows = [(key, texts[key], languages[key] if key in known else None) for key in good]
+    # Made up for the test: random letters under a false label, and a clipped text, once and repeated.
+    noise = "".join(random.Random(0).choices(string.ascii_lowercase + " " * 5, k=7_000))
+    short = " ".join(texts[known[0]].split()[:5])
+    rows += [(-1, noise, "en"), (-2, None, "en"), (-3, "123", None), (-4, short, None), (-5, f"{short} " * 500, None)]
+    docs = small_frame(spark, rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, medium_data).collect()
+    # French document 39 quotes a long English passage, so it does resemble a declared language.
+    assert sorted(row.doc_id for row in kept) == sorted([-5, -4, 39, *known])
+    assert len(good) - len(known) > 30
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, small_data, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(f"{small_data}/{name}").slice(0, 0), tmp_path / name)
