@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gelsieve.functions.score import best_scored
 from gelsieve.functions.solubility import distance, has_coordinates, pairwise_distances
-from gelsieve.operators.frames import named, stack
+from gelsieve.operators.frames import named, stack, with_absent_as_null
 from gelsieve.operators.libraries import Libraries
 from gelsieve.operators.ordering import top_per_group
 from gelsieve.operators.samples import with_formulation
-from gelsieve.schema import AXES, DISTANCES, MONOMER, POLYMER, PROBABILITY, SOLVENT, Material
+from gelsieve.schema import AXES, DISTANCES, MATERIAL_KEYS, MONOMER, POLYMER, PROBABILITY, SOLVENT, Material
 from gelsieve.settings import DEFAULTS, Settings
 from gelsieve.sources.scratch import checkpointed, staged
 
@@ -29,6 +29,11 @@ SALTS = 32
 
 TRIPLES_PER_TASK = 2_000_000
 
+# About how many materials of each kind make a tile: a million triples, whatever the libraries' sizes.
+TILE_EDGES = {MONOMER: 100, SOLVENT: 40, POLYMER: 250}
+
+TILES_PER_TASK = 8
+
 # Coordinates beyond this many grid cells from the origin share the outermost cell.
 _GRID_REACH = 1_000_000
 _CELL = [f"cell_{axis}" for axis in AXES]
@@ -211,10 +216,37 @@ class Grid:
         distances = pairwise_distances(self.settings.axis_weights)
         return with_formulation(triples.withColumns(self.process | distances), self.settings)
 
+    def tiles(self, describe: Callable[[DataFrame], DataFrame], widths: Mapping[str, int]) -> DataFrame:
+        """The triples in tiles: rows with an array per kind of material, sorted by ID, that stand for their product.
+
+        A material has its ID, its coordinates and the arrays that ``describe`` adds, whose names and
+        lengths are ``widths``. Polymers are described together with the process settings.
+        """
+        polymers = with_absent_as_null(self.polymers.where(has_coordinates(POLYMER)), MATERIAL_KEYS, "bigint")
+        partners = {MONOMER: self.monomers, SOLVENT: self.solvents}
+        counts = {POLYMER: polymers.count()} | {material: own.count for material, own in partners.items()}
+        blocks = {material: max(1, math.ceil(count / TILE_EDGES[material])) for material, count in counts.items()}
+
+        def packed(materials: DataFrame, material: Material) -> DataFrame:
+            block = F.pmod(F.xxhash64(material.key), F.lit(blocks[material])).cast("int")
+            members = F.sort_array(F.collect_list(F.struct(material.key, *material.coordinates, *widths)))
+            return describe(materials).groupBy(block.alias(material.column("block"))).agg(members.alias(material.kind))
+
+        tiles = packed(with_formulation(polymers.withColumns(self.process), self.settings), POLYMER)
+        for material in partners:
+            every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks[material] - 1)))
+            tiles = tiles.withColumn(material.column("block"), every_block)
+        cores = tiles.sparkSession.sparkContext.defaultParallelism
+        tiles = tiles.repartition(max(cores, math.ceil(math.prod(blocks.values()) / TILES_PER_TASK)))
+        for material, own in partners.items():
+            size = own.bytes + 8 * own.count * sum(widths.values())
+            tiles = _fan_out(tiles, packed(own.materials, material), [material.column("block")], size)
+        return tiles.select(*(material.kind for material in counts))
+
     def winners(self, formable: DataFrame) -> DataFrame:
-        """Per library polymer, the best of its scored `candidates` that are predicted to gel."""
+        """Per library polymer, the best of some scored triples, each the best of ``n_formable`` that should gel."""
         best = best_scored(F.col("score"), "a_id", "c_id", *DISTANCES, PROBABILITY)
-        found = formable.groupBy("b_id").agg(F.count("*").alias("n_formable"), best.alias("best"))
+        found = formable.groupBy("b_id").agg(F.sum("n_formable").alias("n_formable"), best.alias("best"))
         n_screened = F.when(has_coordinates(POLYMER), self.triples_per_polymer).otherwise(0)
         winners = self.polymers.join(found, "b_id", "left").select(
             "b_id",
