@@ -48,6 +48,16 @@ def test_ranked_files_in_name_order_list_the_best_first(small, tmp_path, many_pa
     assert scores[0] == -small.experiments.where(f"row_id = {rows[0]['row_id']}").first().vth
 
 
+def test_a_large_partition_is_exported_as_files_that_several_tasks_can_read(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    rows = spark.range(120_000, numPartitions=1).withColumn("notes", F.lit("two\nlines"))
+    path = outputs.publish_csv(rows, str(tmp_path))
+    parts = [part.read_text().splitlines(keepends=True) for part in sorted(Path(path).glob("*.csv"))]
+    assert [int(row["id"]) for part in parts for row in csv.DictReader(part)] == list(range(120_000))
+    by_task = outputs.read_csv_export(spark, path, rows.schema).groupBy(F.spark_partition_id(), "notes").count()
+    assert tuples(by_task, "count", "notes") == [(size, "two\nlines") for size in (20_000, 50_000, 50_000)]
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
