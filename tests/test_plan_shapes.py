@@ -8,9 +8,11 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
+from gelsieve.operators.formulations import replicate_spread
 from gelsieve.operators.frames import lookup_join
 from gelsieve.operators.samples import enrich, ml_table
 from gelsieve.queries import ranking
+from gelsieve.schema import PROPERTY_NAMES
 from tests.comparing import tuples
 
 
@@ -48,6 +50,14 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_data):
     assert re.search(r"WindowGroupLimit .* 50, Partial", plan)
 
 
+def test_replicates_are_gathered_before_they_are_split_by_property(spark):
+    readings = (f"double(nullif(id, 4)) AS {name}" for name in PROPERTY_NAMES)
+    spread = replicate_spread(spark.range(7).selectExpr("string(id % 4) AS formulation_key", *readings))
+    plan = explained(spread)
+    assert "Generate" not in plan[plan.index("collect_list") :]
+    assert tuples(spread.where("property = 'vth'")) == [("1", "vth", 2, 3, 3, 2, 1, 5), ("2", "vth", 2, 4, 4, 2, 2, 6)]
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, configure):
     configure(
         {
