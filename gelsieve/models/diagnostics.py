@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from gelsieve.concurrency import concurrently
 from gelsieve.functions.dates import half_year_start
 from gelsieve.functions.statistics import class_counts, softplus
+from gelsieve.models.batch_scoring import trees_of, with_scores
 from gelsieve.models.features import STANDARD_FEATURES, Features
 from gelsieve.models.learners import Learner
-from gelsieve.models.preprocessing import INPUTS
+from gelsieve.models.scorers import log_odds_by_round
 from gelsieve.models.training import Split, gelling_examples, make_splits
 from gelsieve.models.vocabulary import fit_vocabularies, slot_column
 from gelsieve.operators.frames import small_frame
@@ -70,15 +71,11 @@ def boosting_curve(
     fitted = split.fit(learner)
     (ensemble,) = fitted.by_target.values()
 
-    rows = split.predictions(fitted).select("label", "held_out", INPUTS)
-    log_odds = [F.lit(0.0)]
-    for index, (tree, weight) in enumerate(zip(ensemble.trees, ensemble.treeWeights)):
-        column = f"after_tree_{index}"
-        stepped = tree.setFeaturesCol(INPUTS).setPredictionCol(column).transform(rows)
-        # MLlib boosts half the log odds.
-        rows = stepped.withColumn(column, log_odds[-1] + F.col(column) * (2 * weight))
-        log_odds.append(F.col(column))
-    prefixes = F.posexplode(F.array(*log_odds[1:])).alias("tree", "score")
+    trees = trees_of(table.sparkSession, ensemble, fitted.preprocessing)
+    log_odds = [f"after_tree_{index}" for index in range(len(trees))]
+    examples = split.examples.rows.withColumn("held_out", held_out)
+    rows = with_scores(examples, fitted.preprocessing, partial(log_odds_by_round, trees), log_odds)
+    prefixes = F.posexplode(F.array(*log_odds)).alias("tree", "score")
     counts = checkpointed(score_counts(rows.select("label", "held_out", prefixes), ["tree", "held_out"]))
 
     positives, negatives, score = F.col("n_positive"), F.col("n_negative"), F.col("score")

@@ -6,10 +6,13 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import Transformer
 from pyspark.sql import functions as F
 
 from gelsieve.models import batch_scoring, learners
+from gelsieve.models.diagnostics import boosting_curve
 from gelsieve.models.training import gelling_examples, make_splits, property_examples
+from gelsieve.operators.folds import fixed_fold
 from gelsieve.plans.training import ALL_LEARNERS
 from gelsieve.settings import QUICK
 from tests import made_up_lab
@@ -39,3 +42,12 @@ def test_batches_get_the_predictions_of_mllib_without_its_call_per_row(splits, l
 
     monkeypatch.setattr(batch_scoring, "MAX_COPIED_NODES", 1)
     assert ("ArrowEvalPython" in explained(split.predictions(model))) != learner.has_trees
+
+
+def test_the_boosting_curve_does_not_transform_the_rows_once_per_tree(spark, monkeypatch):
+    applied, transform = [], Transformer.transform
+    monkeypatch.setattr(Transformer, "transform", lambda step, rows: applied.append(step) or transform(step, rows))
+    table, learner = made_up_lab.log_table(spark), learners.UNSAMPLED_BOOSTED_CLASSIFIER
+    first, second = boosting_curve(table, learner, 2, fixed_fold() == 0, QUICK).orderBy("round_no").collect()
+    assert (second.n_train, second.n_test) == (320, 80) and second.train_loss < first.train_loss
+    assert not any(step.hasParam("maxDepth") for step in applied)
