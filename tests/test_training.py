@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gelsieve.errors import TooFewRowsError
-from gelsieve.models import learners
+from gelsieve.models import learners, logistic
 from gelsieve.models.diagnostics import boosting_curve
 from gelsieve.models.features import Features
 from gelsieve.models.fitted import Screen
@@ -92,6 +92,20 @@ def test_both_logistic_solvers_find_the_same_model(small_table):
     assert newton.intercept == pytest.approx(wide.intercept, abs=0.01)
 
 
+def test_a_logistic_pass_sums_one_curvature_matrix_per_core(spark, monkeypatch):
+    cores, tasks, one_pass = spark.sparkContext.defaultParallelism, set(), logistic._loss_and_slopes
+
+    def counted(design, *rest):
+        tasks.add(design.rdd.getNumPartitions())
+        return one_pass(design, *rest)
+
+    monkeypatch.setattr(logistic, "_loss_and_slopes", counted)
+    table = spark.range(30 * cores).selectExpr("id AS row_id", "id % 10D AS solids", "int(id % 10 > id % 7) AS label")
+    examples = gelling_examples(table, Features(("solids",), ()))
+    fit_model(examples, learners.QUADRATIC_LOGISTIC, replace(QUICK, rows_per_fit_task=15))
+    assert tasks == {cores}
+
+
 def test_large_features_that_hardly_vary_do_not_upset_the_logistic_fit(small_table):
     one_batch = small_table.withColumns({"b_mw": F.lit(7e7), "a_mw": F.expr("1e9D + solids")})
     examples = gelling_examples(one_batch, Features(("b_mw", "a_mw", "hsp_dist_b_c"), ()))
