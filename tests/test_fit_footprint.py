@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
+from gelsieve.concurrency import concurrently
 from gelsieve.models import learners, training
 from gelsieve.models.features import Features
 from gelsieve.models.learners import FOREST_CLASSIFIER, FOREST_REGRESSOR, Learner
@@ -57,3 +60,20 @@ def test_small_forests_keep_only_their_binned_rows_in_memory(splits, learner, mo
     cached = splits[learner].fit(learner)
     assert all(each.getCacheNodeIds() for each in cached.by_target.values())
     assert trees(lean) == trees(cached)
+
+
+def test_fits_that_fill_the_cluster_take_turns_across_tasks(spark, splits, monkeypatch):
+    events, fit = [], Learner.fit
+
+    def logged(*arguments):
+        events.append("start")
+        model = fit(*arguments)
+        events.append("end")
+        return model
+
+    for learner, split in splits.items():
+        split.fit(learner)
+        monkeypatch.setattr(split, "partitions", 100 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(Learner, "fit", logged)
+    concurrently(spark, [partial(split.fit, learner) for learner, split in splits.items()])
+    assert events == ["start", "end"] * 3
