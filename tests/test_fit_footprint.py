@@ -38,6 +38,12 @@ def trees(model):
     return [each.toDebugString.partition("\n")[2] for each in model.by_target.values()]
 
 
+def with_read_counter(table):
+    """The table, and an accumulator of how many of its rows have been computed."""
+    reads = table.sparkSession.sparkContext.accumulator(0)
+    return table.withColumn("solids", F.udf(lambda value: reads.add(1) or value, "double")("solids")), reads
+
+
 def before_each_fit(monkeypatch, observe):
     fit = Learner.fit
 
@@ -77,3 +83,14 @@ def test_fits_that_fill_the_cluster_take_turns_across_tasks(spark, splits, monke
     monkeypatch.setattr(Learner, "fit", logged)
     concurrently(spark, [partial(split.fit, learner) for learner, split in splits.items()])
     assert events == ["start", "end"] * 3
+
+
+def test_both_models_of_a_screen_come_from_one_pass_over_the_log(table):
+    gaps = {"label": F.expr("if(row_id % 7 > 0, label, NULL)"), "vth": F.expr("if(row_id % 3 > 0, vth, NULL)")}
+    log, reads = with_read_counter(table.withColumns(gaps))
+    screen = training.fit_screen(log, FOREST_CLASSIFIER, FOREST_REGRESSOR, QUICK, TARGETS, FEATURES)
+    assert reads.value == table.count()
+
+    classifier = training.fit_model(training.gelling_examples(log, FEATURES), FOREST_CLASSIFIER, QUICK)
+    regressor = training.fit_model(training.property_examples(log, TARGETS, FEATURES), FOREST_REGRESSOR, QUICK)
+    assert (trees(screen.classifier), trees(screen.regressor)) == (trees(classifier), trees(regressor))
