@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -11,6 +12,7 @@ from gelsieve.concurrency import concurrently
 from gelsieve.models import learners, training
 from gelsieve.models.features import Features
 from gelsieve.models.learners import FOREST_CLASSIFIER, FOREST_REGRESSOR, Learner
+from gelsieve.plans.holdout import ModelRegistry, install_models
 from gelsieve.settings import QUICK
 from tests import made_up_lab
 
@@ -94,3 +96,12 @@ def test_both_models_of_a_screen_come_from_one_pass_over_the_log(table):
     classifier = training.fit_model(training.gelling_examples(log, FEATURES), FOREST_CLASSIFIER, QUICK)
     regressor = training.fit_model(training.property_examples(log, TARGETS, FEATURES), FOREST_REGRESSOR, QUICK)
     assert (trees(screen.classifier), trees(screen.regressor)) == (trees(classifier), trees(regressor))
+
+
+def test_the_first_models_of_a_registry_come_from_one_pass_over_the_log(spark, table, tmp_path):
+    settings = replace(QUICK, properties=tuple(each for each in QUICK.properties if each.name in TARGETS))
+    log, reads = with_read_counter(table.withColumn("vth", F.expr("if(row_id < 100, vth, NULL)")))
+    install_models(log, [FOREST_CLASSIFIER, FOREST_REGRESSOR], str(tmp_path), settings)
+    registries = [ModelRegistry(spark, str(tmp_path), task) for task in (learners.CLASSIFICATION, learners.REGRESSION)]
+    assert [each.facts(each.current())["n_train"] for each in registries] == [320, 80]
+    assert reads.value == 320
