@@ -105,3 +105,16 @@ def test_the_first_models_of_a_registry_come_from_one_pass_over_the_log(spark, t
     registries = [ModelRegistry(spark, str(tmp_path), task) for task in (learners.CLASSIFICATION, learners.REGRESSION)]
     assert [each.facts(each.current())["n_train"] for each in registries] == [320, 80]
     assert reads.value == 320
+
+
+def test_splits_of_different_sizes_store_only_their_own_rows(splits, monkeypatch):
+    stored, checkpointed = [], training.checkpointed
+    monkeypatch.setattr(training, "checkpointed", lambda rows: stored.append(rows.count()) or checkpointed(rows))
+    examples, settings = splits[FOREST_CLASSIFIER].examples, replace(QUICK, rows_per_fit_task=100)
+    early, later = F.col("row_id") < 100, F.col("row_id") < 200
+    alone = [split.fit(FOREST_CLASSIFIER) for split in training.make_splits(examples, [early, later], settings)]
+    assert stored == [100, 200]
+
+    shared = training.make_splits(examples, [later, ~later], settings)[0].fit(FOREST_CLASSIFIER)
+    assert stored == [100, 200, 400, 200]
+    assert trees(shared) == trees(alone[1])
