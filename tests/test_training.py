@@ -106,6 +106,31 @@ def test_a_logistic_pass_sums_one_curvature_matrix_per_core(spark, monkeypatch):
     assert tasks == {cores}
 
 
+def test_a_logistic_pass_is_exact_without_expanding_long_category_lists(spark, monkeypatch):
+    passes, one_pass = [], logistic._loss_and_slopes
+
+    def recorded(design, expand, is_dense, weights):
+        passes.append((is_dense, weights, one_pass(design, expand, is_dense, weights)))
+        return passes[-1][2]
+
+    monkeypatch.setattr(logistic, "_loss_and_slopes", recorded)
+    sizes = {"a_name": 40, "type_pn": 2, "b_name": 17, "c_name": 23}
+    names = (f"string(pmod(xxhash64(id, {size}), {size})) AS {name}" for name, size in sizes.items())
+    table = spark.range(2_500).selectExpr("id AS row_id", "id % 10D AS solids", "int(id % 10 > id % 7) label", *names)
+    examples = gelling_examples(table, Features(("solids",), tuple(sizes)))
+    fitted = fit_model(examples, learners.QUADRATIC_LOGISTIC, QUICK).preprocessing
+    vectors, labels = zip(*fitted.with_inputs(examples.rows).select(INPUTS, "label").collect())
+    inputs = np.array([[*vector.toArray(), 1] for vector in vectors])
+    inputs[:, :2] -= inputs[:, :2].mean(axis=0)
+
+    for is_dense, weights, (loss, gradient, curvature) in passes:
+        chances = 1 / (1 + np.exp(-inputs @ weights))
+        assert is_dense.sum() == 2 + sizes["type_pn"] + 1
+        assert loss == pytest.approx(-np.log(np.where(labels, chances, 1 - chances)).sum())
+        np.testing.assert_allclose(gradient, (chances - labels) @ inputs, atol=1e-9)
+        np.testing.assert_allclose(curvature, (inputs.T * chances * (1 - chances)) @ inputs, atol=1e-9)
+
+
 def test_large_features_that_hardly_vary_do_not_upset_the_logistic_fit(small_table):
     one_batch = small_table.withColumns({"b_mw": F.lit(7e7), "a_mw": F.expr("1e9D + solids")})
     examples = gelling_examples(one_batch, Features(("b_mw", "a_mw", "hsp_dist_b_c"), ()))
