@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import replace
 from functools import partial
 
@@ -12,6 +13,7 @@ from gelsieve.concurrency import concurrently
 from gelsieve.models import learners, training
 from gelsieve.models.features import Features
 from gelsieve.models.learners import FOREST_CLASSIFIER, FOREST_REGRESSOR, Learner
+from gelsieve.models.selection import CrossValidation
 from gelsieve.plans.holdout import ModelRegistry, install_models
 from gelsieve.settings import QUICK
 from tests import made_up_lab
@@ -118,3 +120,18 @@ def test_splits_of_different_sizes_store_only_their_own_rows(splits, monkeypatch
     shared = training.make_splits(examples, [later, ~later], settings)[0].fit(FOREST_CLASSIFIER)
     assert stored == [100, 200, 400, 200]
     assert trees(shared) == trees(alone[1])
+
+
+def test_the_next_fold_is_fitted_while_the_last_one_is_judged(splits, monkeypatch):
+    fits, all_started, overlapped = [], threading.Event(), []
+
+    def count_fit(data):
+        fits.append(data)
+        if len(fits) == 2 * len(TARGETS):
+            all_started.set()
+
+    before_each_fit(monkeypatch, count_fit)
+    monkeypatch.setattr(training, "PARTITIONS_PER_CORE", 0)
+    validation = CrossValidation(splits[FOREST_REGRESSOR].examples, [FOREST_REGRESSOR], replace(QUICK, folds=2))
+    results = validation.run(on_result=lambda _: overlapped.append(all_started.wait(120)))
+    assert overlapped == [True, True] and [result.fold for result in results] == [0, 1]
