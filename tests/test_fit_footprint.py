@@ -135,3 +135,15 @@ def test_the_next_fold_is_fitted_while_the_last_one_is_judged(splits, monkeypatc
     validation = CrossValidation(splits[FOREST_REGRESSOR].examples, [FOREST_REGRESSOR], replace(QUICK, folds=2))
     results = validation.run(on_result=lambda _: overlapped.append(all_started.wait(120)))
     assert overlapped == [True, True] and [result.fold for result in results] == [0, 1]
+
+
+def test_both_tasks_learn_their_own_preprocessing_from_the_same_passes(table, monkeypatch):
+    asked, fit_on_subsets = [], training.fit_on_subsets
+    monkeypatch.setattr(training, "fit_on_subsets", lambda *given: asked.append(given[2]) or fit_on_subsets(*given))
+    gaps = {"label": F.expr("if(solids > 8, label, NULL)"), "vth": F.expr("if(solids BETWEEN 7 AND 11, vth, NULL)")}
+    log = table.withColumns(gaps)
+    screen = training.fit_screen(log, FOREST_CLASSIFIER, FOREST_REGRESSOR, QUICK, ["vth"], FEATURES)
+    assert [len(subsets) for subsets in asked] == [2]
+    for model, outcome in ((screen.classifier, "label"), (screen.regressor, "vth")):
+        own = FEATURES.extract(log.dropna(subset=outcome))
+        assert [model.preprocessing] == fit_on_subsets(own, FEATURES, [F.lit(True)])
