@@ -147,3 +147,17 @@ def test_both_tasks_learn_their_own_preprocessing_from_the_same_passes(table, mo
     for model, outcome in ((screen.classifier, "label"), (screen.regressor, "vth")):
         own = FEATURES.extract(log.dropna(subset=outcome))
         assert [model.preprocessing] == fit_on_subsets(own, FEATURES, [F.lit(True)])
+
+
+def test_two_large_fits_run_together_only_if_both_have_room_in_memory(splits, monkeypatch):
+    split, both_started, loads = splits[FOREST_REGRESSOR], threading.Barrier(2), []
+    monkeypatch.setattr(training, "PARTITIONS_PER_CORE", 0)
+    with monkeypatch.context() as roomy:
+        before_each_fit(roomy, lambda data: both_started.wait(60))
+        together = split.fit(FOREST_REGRESSOR)
+
+    one_fit = split.n_rows * FOREST_REGRESSOR.binned_row_bytes(together.preprocessing.size, QUICK)
+    monkeypatch.setattr(training, "storage_bytes", lambda spark: 2 * one_fit)
+    before_each_fit(monkeypatch, lambda data: loads.append(training._partitions_in_fits._size))
+    assert trees(split.fit(FOREST_REGRESSOR)) == trees(together)
+    assert loads == [split.partitions] * len(TARGETS)
