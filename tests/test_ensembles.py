@@ -71,3 +71,12 @@ def test_shared_passes_give_the_models_of_mllib_without_a_fit_per_target(splits,
         assert (type(own), own.totalNumNodes, own.treeWeights) == (type(other), other.totalNumNodes, other.treeWeights)
         assert parameters(own) == parameters(other)
         np.testing.assert_allclose(own.featureImportances.toArray(), other.featureImportances.toArray(), atol=1e-9)
+
+
+def test_models_that_grow_from_few_blocks_share_the_cluster(spark, splits, monkeypatch):
+    split, learner = splits[learners.REGRESSION], learners.DEEP_BOOSTED_REGRESSOR
+    monkeypatch.setattr(split, "partitions", 5 * spark.sparkContext.defaultParallelism)
+    assert split.parallel_fits == 1 and split.parallel_fits_of(learner) > training.PARTITIONS_PER_CORE
+
+    monkeypatch.setattr(split, "n_rows", split.partitions * ensembles.MAX_BLOCK_ROWS)
+    assert split.parallel_fits_of(learner) == 1
